@@ -51,3 +51,34 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """One input table of the data folder, read as Parquet (columns pruned and filters pushed)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+_SHIPPED = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas UDFs and ``mapInPandas``).
+
+    Zips the package once per Spark context and adds it with ``addPyFile``; Spark
+    then distributes it to every executor. The zip goes to the shared folder when
+    that is a file path, else to a driver-local file that Spark itself serves.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = new_path(spark, "pyfiles")
+    local = base[len("file:"):] if base.startswith("file:") else (base if "://" not in base else None)
+    folder = local or tempfile.mkdtemp(prefix="stationlake-pyfiles-")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "stationlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

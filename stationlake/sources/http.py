@@ -20,6 +20,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from stationlake.session import ship_package
+
 RESPONSE_SCHEMA = "status int, reason string, body string, attempts int, error string"
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
@@ -87,6 +89,7 @@ def fetch(requests: DataFrame, transport, parallelism: int | None = None, retrie
     """
     fields = [f for f in requests.schema.fields]
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", " + RESPONSE_SCHEMA
+    ship_package(requests.sparkSession)
     source = requests.repartition(parallelism) if parallelism else requests
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
