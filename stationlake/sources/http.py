@@ -60,8 +60,10 @@ class RecordedTransport:
             raise ConnectionError(f"no recorded answer for {url}")
         i = self._attempt.get(url, 0)
         self._attempt[url] = i + 1
-        status, reason, body = answers[min(i, len(answers) - 1)]
-        return status, reason, body
+        answer = answers[min(i, len(answers) - 1)]
+        if isinstance(answer, dict):
+            return answer["status"], answer["reason"], answer["body"]
+        return tuple(answer)
 
 
 def _send(transport, url: str, row: dict, retries: int, backoff: float):
@@ -83,11 +85,15 @@ def _send(transport, url: str, row: dict, retries: int, backoff: float):
 
 def fetch(requests: DataFrame, transport, parallelism: int | None = None, retries: int = 2,
           backoff: float = 0.0, url: str = "url") -> DataFrame:
-    """Send one GET per row of ``requests`` and append status, reason, body, attempts, error.
+    """Send one GET per row of ``requests``; returns its plain columns plus status, reason,
+    body, attempts and error. Nested request columns (such as recorded answers) reach the
+    transport but are not returned.
 
     ``parallelism`` is the number of partitions, i.e. the cap on concurrent requests.
     """
-    fields = [f for f in requests.schema.fields]
+    fields = [f for f in requests.schema.fields
+              if f.dataType.typeName() not in ("array", "struct", "map")]
+    keep = [f.name for f in fields]
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", " + RESPONSE_SCHEMA
     ship_package(requests.sparkSession)
     source = requests.repartition(parallelism) if parallelism else requests
@@ -98,7 +104,7 @@ def fetch(requests: DataFrame, transport, parallelism: int | None = None, retrie
             answer = pd.DataFrame(results, columns=["status", "reason", "body", "attempts", "error"])
             answer["status"] = answer["status"].astype("Int32")
             answer["attempts"] = answer["attempts"].astype("int32")
-            yield pd.concat([batch.reset_index(drop=True), answer], axis=1)
+            yield pd.concat([batch[keep].reset_index(drop=True), answer], axis=1)
 
     return source.mapInPandas(run, out_schema)
 
