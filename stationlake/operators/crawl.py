@@ -66,14 +66,12 @@ def observation_records(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def encoded_observation_cells(responses: DataFrame) -> DataFrame:
-    """Observation records flattened for landing: nested values as JSON text with null fields kept."""
+    """Observation records flattened for landing: each nested value as its own JSON text,
+    fields, null fields and key order as the record holds them (an absent object gives null)."""
     items = items_of_kind(responses, "observations", unwrapped_only=True)
-    schema = "station string, timestamp string, " + ", ".join(
-        f"{k} struct<{s.replace(' string', ': string').replace(' double', ': double')}>"
-        for k, s in OBSERVATION_NESTED.items())
-    rec = items.select("response_id", F.col("pos").cast("int").alias("pos"), F.from_json("item", schema).alias("r"))
-    return rec.select("response_id", "pos", "r.station", "r.timestamp", *[
-        F.to_json(F.col(f"r.{k}"), {"ignoreNullFields": "false"}).alias(k) for k in OBSERVATION_NESTED])
+    names = ["station", "timestamp", *OBSERVATION_NESTED]
+    return items.select("response_id", F.col("pos").cast("int").alias("pos"),
+                        F.json_tuple("item", *names).alias(*names))
 
 
 def rejects(responses: DataFrame) -> DataFrame:

@@ -174,3 +174,44 @@ def fetch_api_responses(spark: SparkSession, data_dir: str, retries: int = 2, pa
                         F.transform("_answers", lambda x: x["a"]).alias("recorded")))
     fetched = fetch(requests, RecordedTransport("recorded"), parallelism=parallelism, retries=retries)
     return fetched.select("target_day", "kind", "request_key", "url", "status", "reason", "body", "attempts", "error")
+
+
+# Reference SQL (DuckDB) stating what the crawl bookkeeping jobs return.
+REJECT_NON_OK_RESPONSES_SQL = """
+SELECT response_id, run_id, kind, request_key, status, reason FROM api_responses WHERE status IS DISTINCT FROM 200"""
+
+BUILD_REQUEST_URLS_SQL = """
+SELECT run_id, 'https://wxapi.example.test/stations?state='
+       || replace(replace(states, ' ', '%20'), ',', '&state=') || '&limit=' || station_limit AS url
+FROM crawl_runs"""
+
+PREVIOUS_DAY_WINDOW_SQL = """
+SELECT run_id, s AS start, s + INTERVAL 86399 SECOND AS "end",
+       strftime(timezone('UTC', s), '%Y-%m-%dT%H:%M:%SZ') AS start_text,
+       strftime(timezone('UTC', s + INTERVAL 86399 SECOND), '%Y-%m-%dT%H:%M:%SZ') AS end_text,
+       strftime(timezone('UTC', s), '%Y%m%d') AS day_label,
+       strftime(timezone('UTC', run_ts), '%Y-%m-%d %H:%M:%S') AS stamp
+FROM (SELECT *, timezone('UTC', date_trunc('day', timezone('UTC', run_ts)) - INTERVAL 1 DAY) AS s FROM crawl_runs)"""
+
+RETRY_FAILED_REQUESTS_SQL = """
+SELECT target_day, kind, request_key, attempts, last_status, last_run_id FROM (
+  SELECT CAST(run_id // 100 AS VARCHAR) AS target_day, kind, request_key,
+         count(*) OVER g AS attempts,
+         count(*) FILTER (WHERE status = 200) OVER g AS ok,
+         status AS last_status, run_id AS last_run_id,
+         row_number() OVER (PARTITION BY run_id // 100, kind, request_key
+                            ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM api_responses
+  WINDOW g AS (PARTITION BY run_id // 100, kind, request_key))
+WHERE rn = 1 AND ok = 0"""
+
+SOURCE_COUNTIES_SQL = """
+SELECT response_id,
+       json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.name') AS name,
+       json_extract_string(rec, '$.state') AS state, json_extract_string(rec, '$.forecastOffice') AS forecastOffice
+FROM (SELECT response_id,
+             CASE WHEN json_type(body, '$.properties') = 'OBJECT'
+                       AND len(json_keys(json_extract(body, '$.properties'))) > 0
+                  THEN json_extract(body, '$.properties') ELSE body::JSON END AS rec
+      FROM api_responses WHERE status = 200 AND kind = 'county' AND json_valid(body)
+        AND NOT json_exists(body, '$.features'))"""

@@ -11,7 +11,17 @@ from stationlake.functions.urls import last_segment, url_suffix
 from stationlake.operators import dimensions, entities
 from stationlake.operators.entities import OBSERVATION_COLUMNS, READING_KEY
 from stationlake.operators.sinks import load, new_readings_only
-from stationlake.plans.common import projected_observations, table, tables
+from stationlake.plans.common import (
+    GEOGRAPHY_SQL,
+    LATEST_STATION_SQL,
+    PROJECTED_OBSERVATION_SQL,
+    projected_observations,
+    sql_segment,
+    sql_stamp,
+    sql_text_field,
+    table,
+    tables,
+)
 from stationlake.session import new_path
 from stationlake.sources.catalog import scan_table
 
@@ -144,3 +154,77 @@ def process_landing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                              names, paths)
     rows = [(e, int(counts[e])) for e in ("station", "county", "office", "observation")]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB) stating what the curation jobs return.
+PROJECT_STATION_SQL = f"""
+SELECT stationIdentifier AS id, name, {sql_stamp('ingestionDatetime')} AS ingestionDatetime FROM station_landing"""
+
+PROJECT_COUNTY_SQL = f"""
+SELECT id, name, state, right(forecastOffice, 3) AS forecastOfficeId,
+       {sql_stamp('ingestionDatetime')} AS ingestionDatetime
+FROM county_landing"""
+
+PROJECT_OFFICE_SQL = f"""
+SELECT id, name, {sql_text_field('address', 'streetAddress')} AS streetAddress,
+       {sql_text_field('address', 'addressLocality')} AS addressLocality,
+       {sql_text_field('address', 'addressRegion')} AS addressRegion,
+       {sql_text_field('address', 'postalCode')} AS postalCode,
+       {sql_stamp('ingestionDatetime')} AS ingestionDatetime
+FROM office_landing"""
+
+PROJECT_OBSERVATION_SQL = f"""
+SELECT * EXCLUDE (source_file) FROM ({PROJECTED_OBSERVATION_SQL})"""
+
+STATION_ID_FROM_URL_SQL = f"""
+SELECT DISTINCT station, {sql_segment('station')} AS segment_id, right(station, 5) AS suffix_id
+FROM observation_landing"""
+
+SCAN_CURATED_TABLE_SQL = "SELECT * FROM observation_curated"
+
+LATEST_STATION_SNAPSHOT_SQL = LATEST_STATION_SQL
+
+STATION_VERSION_HISTORY_SQL = f"""
+WITH snaps AS (
+  SELECT DISTINCT stationIdentifier, name, {sql_segment('county')} AS county_id,
+         {sql_stamp('ingestionDatetime')} AS ts
+  FROM station_landing WHERE stationIdentifier IS NOT NULL),
+ordered AS (
+  SELECT *, row_number() OVER w AS rn, lag(name) OVER w AS prev_name, lag(county_id) OVER w AS prev_county
+  FROM snaps
+  WINDOW w AS (PARTITION BY stationIdentifier ORDER BY ts ASC NULLS LAST, name ASC NULLS LAST,
+                                                      county_id ASC NULLS LAST)),
+starts AS (
+  SELECT * FROM ordered
+  WHERE rn = 1 OR name IS DISTINCT FROM prev_name OR county_id IS DISTINCT FROM prev_county)
+SELECT stationIdentifier, CAST(row_number() OVER w AS INT) AS version, name, county_id,
+       ts AS valid_from, lead(ts) OVER w AS valid_to,
+       row_number() OVER w = count(*) OVER (PARTITION BY stationIdentifier) AS is_current
+FROM starts
+WINDOW w AS (PARTITION BY stationIdentifier ORDER BY ts ASC NULLS LAST, name ASC NULLS LAST,
+                                                  county_id ASC NULLS LAST)"""
+
+ENRICH_OBSERVATIONS_WITH_GEOGRAPHY_SQL = f"""
+SELECT p.observationTime, p.stationId, p.tempInDegC, g.county_id, g.state, g.office_id, g.office_name
+FROM ({PROJECTED_OBSERVATION_SQL}) p LEFT JOIN ({GEOGRAPHY_SQL}) g ON p.stationId = g.stationId"""
+
+APPEND_OBSERVATIONS_WITHOUT_REPEATS_SQL = f"""
+WITH fresh AS (
+  SELECT observationTime, stationId, elevationInMeter, tempInDegC, windSpeedInKmpH, relHumidityInPct,
+         min(ingestionDatetime) AS ingestionDatetime
+  FROM ({PROJECTED_OBSERVATION_SQL}) GROUP BY ALL)
+SELECT * FROM observation_curated
+UNION ALL
+SELECT * FROM fresh f
+WHERE NOT EXISTS (
+  SELECT 1 FROM observation_curated c
+  WHERE c.observationTime IS NOT DISTINCT FROM f.observationTime AND c.stationId IS NOT DISTINCT FROM f.stationId
+    AND c.elevationInMeter IS NOT DISTINCT FROM f.elevationInMeter AND c.tempInDegC IS NOT DISTINCT FROM f.tempInDegC
+    AND c.windSpeedInKmpH IS NOT DISTINCT FROM f.windSpeedInKmpH
+    AND c.relHumidityInPct IS NOT DISTINCT FROM f.relHumidityInPct)"""
+
+PROCESS_LANDING_TO_TABLES_SQL = f"""
+SELECT 'station' AS table_name, count(*) AS row_count FROM station_landing
+UNION ALL SELECT 'county', count(*) FROM county_landing
+UNION ALL SELECT 'office', count(*) FROM office_landing
+UNION ALL SELECT 'observation', count(*) FROM ({APPEND_OBSERVATIONS_WITHOUT_REPEATS_SQL})"""

@@ -11,7 +11,12 @@ from stationlake.operators import entities
 from stationlake.operators.selection import in_utc_day
 from stationlake.operators.sinks import land_append, land_days, land_snapshot, load
 from stationlake.plans.common import table, tables
-from stationlake.plans.curation import _seed_table
+from stationlake.plans.curation import (
+    PROJECT_COUNTY_SQL,
+    PROJECT_OBSERVATION_SQL,
+    PROJECT_STATION_SQL,
+    _seed_table,
+)
 from stationlake.session import new_path
 from stationlake.sources.catalog import scan_table
 from stationlake.sources.landing import read_landing
@@ -88,3 +93,36 @@ def skip_empty_load(spark: SparkSession, data_dir: str, day: str = "2030-01-01")
     rows = in_utc_day(entities.project_observation(landing), "observationTime", dt.date.fromisoformat(day))
     load(rows, name, "overwrite")
     return scan_table(spark, name)
+
+
+# Reference SQL (DuckDB) stating what the landing and load jobs read back.
+def _as_landed(table_name: str, columns: list[str]) -> str:
+    return "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in columns) + f" FROM {table_name}"
+
+
+_STATION_LANDING = ["stationIdentifier", "name", "elevation", "timeZone", "forecast", "county", "fireWeatherZone",
+                    "ingestionDatetime"]
+_COUNTY_LANDING = ["id", "name", "state", "forecastOffice", "type", "timeZone", "cwa", "geometry", "ingestionDatetime"]
+_OBSERVATION_LANDING = ["source_file", "timestamp", "station", "elevation", "temperature", "dewpoint", "windSpeed",
+                        "windDirection", "relativeHumidity", "textDescription", "rawMessage", "ingestionDatetime"]
+
+LAND_STATION_SNAPSHOT_SQL = _as_landed("station_landing", _STATION_LANDING)
+
+LAND_OBSERVATION_DAYS_SQL = (
+    _as_landed("observation_landing", _OBSERVATION_LANDING) + " WHERE left(source_file, 8) <> '20260315'"
+    + "\nUNION ALL\n"
+    + _as_landed("(SELECT DISTINCT * FROM observation_landing WHERE left(source_file, 8) = '20260315')",
+                 _OBSERVATION_LANDING))
+
+APPEND_LANDING_ROWS_SQL = (_as_landed("county_landing", _COUNTY_LANDING) + "\nUNION ALL\n"
+                           + _as_landed("county_landing", _COUNTY_LANDING))
+
+LOAD_TABLE_OVERWRITE_SQL = PROJECT_COUNTY_SQL
+
+LOAD_TABLE_APPEND_SQL = f"SELECT * FROM observation_curated UNION ALL {PROJECT_OBSERVATION_SQL}"
+
+LOAD_CREATE_IF_ABSENT_SQL = f"{PROJECT_STATION_SQL} UNION ALL {PROJECT_STATION_SQL}"
+
+LOAD_TRUNCATE_RELOAD_SQL = PROJECT_OBSERVATION_SQL
+
+SKIP_EMPTY_LOAD_SQL = "SELECT * FROM observation_curated"

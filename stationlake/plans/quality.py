@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from stationlake.operators import quality
 from stationlake.operators.entities import OBSERVATION_COLUMNS, READING_KEY, project_observation
 from stationlake.operators.sinks import load
-from stationlake.plans.common import table, tables
+from stationlake.plans.common import (
+    PROJECTED_OBSERVATION_SQL,
+    sql_is_object,
+    sql_iso_ts,
+    sql_segment,
+    sql_text_field,
+    sql_utc_day,
+    sql_value,
+    table,
+    tables,
+)
 from stationlake.session import new_path
 
 
@@ -80,3 +90,75 @@ def repair_literal_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of reported weather conditions with case and spacing variants merged."""
     return quality.condition_counts(table(spark, data_dir, "observation_landing"))
+
+
+# Reference SQL (DuckDB) stating what the quality jobs return.
+def _cell_state_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'empty' WHEN NOT {sql_is_object(c)} THEN 'unparsable' "
+            f"WHEN {sql_value(c)} IS NULL THEN 'null_value' ELSE 'usable' END")
+
+
+_FILE_DAY = "(try_strptime(left(source_file, 8), '%Y%m%d') AT TIME ZONE 'UTC')"
+
+LANDED_ROW_COUNTS_SQL = "SELECT source_file, count(*) AS rows FROM observation_landing GROUP BY 1"
+
+DUPLICATE_ROWS_REPORT_SQL = """
+WITH r AS (SELECT source_file, count(*) AS rows FROM observation_landing GROUP BY 1),
+d AS (SELECT source_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM observation_landing) GROUP BY 1),
+c AS (SELECT source_file, count(*) AS content
+      FROM (SELECT DISTINCT * EXCLUDE (ingestionDatetime) FROM observation_landing) GROUP BY 1)
+SELECT source_file, rows, distinct_rows, rows - distinct_rows AS exact_repeats, distinct_rows - content AS reloaded
+FROM r JOIN d USING (source_file) JOIN c USING (source_file)"""
+
+LATE_ROWS_REPORT_SQL = f"""
+SELECT source_file, count(*) AS late_rows, max(epoch_us(day_start) - epoch_us(ts)) / 3.6e9 AS max_lateness_hours
+FROM (SELECT source_file, {sql_iso_ts('timestamp')} AS ts, {_FILE_DAY} AS day_start FROM observation_landing)
+WHERE ts < day_start GROUP BY 1"""
+
+CELL_PARSE_REPORT_SQL = "\nUNION ALL\n".join(f"""
+SELECT source_file, '{m}' AS measurement,
+       count(*) FILTER (WHERE s = 'empty') AS empty, count(*) FILTER (WHERE s = 'unparsable') AS unparsable,
+       count(*) FILTER (WHERE s = 'null_value') AS null_value, count(*) FILTER (WHERE s = 'usable') AS usable
+FROM (SELECT source_file, {_cell_state_sql(m)} AS s FROM observation_landing) GROUP BY 1"""
+                                             for m in quality.MEASUREMENTS)
+
+QUALITY_CODE_COUNTS_SQL = f"""
+SELECT {sql_segment('station')} AS stationId, {sql_text_field('temperature', 'qualityControl')} AS qc,
+       count(*) AS rows, count(*) FILTER (WHERE {sql_value('temperature')} IS NULL) AS null_values
+FROM observation_landing GROUP BY 1, 2"""
+
+_BAD_CELL = " OR ".join(f"({m} IS NOT NULL AND {m} <> '' AND NOT {sql_is_object(m)})" for m in quality.MEASUREMENTS)
+
+VALIDATE_OBSERVATION_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT source_file, timestamp, station,
+         CASE WHEN {sql_iso_ts('timestamp')} IS NULL THEN 'bad_timestamp'
+              WHEN {sql_segment('station')} IS NULL THEN 'no_station'
+              WHEN {_BAD_CELL} THEN 'bad_cell' END AS reason
+  FROM observation_landing)
+WHERE reason IS NOT NULL"""
+
+CURATED_VS_LANDING_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT DISTINCT observationTime, stationId, elevationInMeter, tempInDegC, windSpeedInKmpH, relHumidityInPct
+           FROM ({PROJECTED_OBSERVATION_SQL})),
+c AS (SELECT DISTINCT observationTime, stationId, elevationInMeter, tempInDegC, windSpeedInKmpH, relHumidityInPct
+      FROM observation_curated),
+g AS (SELECT observationTime, stationId, elevationInMeter, tempInDegC, windSpeedInKmpH, relHumidityInPct,
+             max(il) AS il, max(ic) AS ic
+      FROM (SELECT *, 1 AS il, 0 AS ic FROM l UNION ALL SELECT *, 0, 1 FROM c) GROUP BY ALL)
+SELECT {sql_utc_day('observationTime')} AS day, sum(il) AS landed, sum(ic) AS curated,
+       count(*) FILTER (WHERE il = 1 AND ic = 0) AS only_landed, count(*) FILTER (WHERE il = 0 AND ic = 1) AS only_curated
+FROM g GROUP BY 1"""
+
+OBSERVATION_DAY_FILE_MISMATCH_SQL = f"""
+SELECT source_file, {sql_utc_day(sql_iso_ts('timestamp'))} AS obs_day, count(*) AS rows
+FROM observation_landing
+WHERE {sql_iso_ts('timestamp')} IS NOT NULL
+  AND {sql_utc_day(sql_iso_ts('timestamp'))} <> CAST(try_strptime(left(source_file, 8), '%Y%m%d') AS DATE)
+GROUP BY 1, 2"""
+
+CONDITION_COUNTS_SQL = f"""
+SELECT {sql_utc_day(sql_iso_ts('timestamp'))} AS day,
+       nullif(lower(regexp_replace(textDescription, '^\\s+|\\s+$', '', 'g')), '') AS condition, count(*) AS rows
+FROM (SELECT DISTINCT * FROM observation_landing)
+WHERE {sql_iso_ts('timestamp')} IS NOT NULL GROUP BY 1, 2"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import selection
 from stationlake.operators.entities import project_observation
-from stationlake.plans.common import projected_observations, table, tables
+from stationlake.plans.common import PROJECTED_OBSERVATION_SQL, projected_observations, sql_segment, table, tables
 
 
 def stations_in_states(spark: SparkSession, data_dir: str, states: str = "CA,AZ") -> DataFrame:
@@ -76,3 +76,64 @@ def counties_with_unlanded_office(spark: SparkSession, data_dir: str) -> DataFra
     """Counties whose forecast office is missing or was never landed."""
     co, of = tables(spark, data_dir, "county_landing", "office_landing")
     return selection.counties_with_unlanded_office(co, of)
+
+
+# Reference SQL (DuckDB) stating what the selection jobs return (default parameters).
+_STATE_OF_COUNTY = f"upper(left({sql_segment('county')}, 2))"
+
+STATIONS_IN_STATES_SQL = f"""
+SELECT DISTINCT stationIdentifier, {_STATE_OF_COUNTY} AS state FROM station_landing
+WHERE stationIdentifier IS NOT NULL AND {_STATE_OF_COUNTY} IN ('CA', 'AZ')"""
+
+OBSERVATIONS_IN_DAY_SQL = f"""
+SELECT source_file, observationTime, stationId, tempInDegC, ingestionDatetime
+FROM ({PROJECTED_OBSERVATION_SQL})
+WHERE observationTime >= TIMESTAMPTZ '2026-03-15 00:00:00+00' AND observationTime < TIMESTAMPTZ '2026-03-16 00:00:00+00'"""
+
+FIRST_N_STATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY stationIdentifier) AS INT) AS rank, stationIdentifier
+FROM (SELECT DISTINCT stationIdentifier FROM station_landing WHERE stationIdentifier IS NOT NULL
+      ORDER BY stationIdentifier LIMIT 10)"""
+
+LATEST_N_PER_STATION_SQL = f"""
+SELECT stationId, rank, observationTime, tempInDegC FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY stationId
+                                    ORDER BY observationTime DESC, tempInDegC DESC NULLS LAST) AS INT) AS rank
+  FROM (SELECT DISTINCT observationTime, stationId, elevationInMeter, tempInDegC, windSpeedInKmpH, relHumidityInPct
+        FROM ({PROJECTED_OBSERVATION_SQL})
+        WHERE observationTime >= TIMESTAMPTZ '2026-03-15 00:00:00+00'
+          AND observationTime < TIMESTAMPTZ '2026-03-16 00:00:00+00'))
+WHERE rank <= 2"""
+
+DISTINCT_STATION_IDS_SQL = """
+SELECT DISTINCT stationIdentifier FROM station_landing WHERE stationIdentifier IS NOT NULL"""
+
+COUNTY_IDS_OF_STATIONS_SQL = """
+SELECT DISTINCT right(county, 6) AS county_id FROM station_landing WHERE county IS NOT NULL"""
+
+OFFICE_IDS_OF_COUNTIES_SQL = """
+SELECT DISTINCT right(forecastOffice, 3) AS office_id FROM county_landing WHERE forecastOffice IS NOT NULL"""
+
+OBSERVATIONS_OF_LISTED_STATIONS_SQL = f"""
+SELECT observationTime, stationId, tempInDegC, windSpeedInKmpH, relHumidityInPct, ingestionDatetime
+FROM ({PROJECTED_OBSERVATION_SQL})
+WHERE stationId IN (SELECT stationIdentifier FROM (SELECT DISTINCT stationIdentifier FROM ({STATIONS_IN_STATES_SQL}))
+                    ORDER BY stationIdentifier LIMIT 50)"""
+
+STATIONS_WITHOUT_READINGS_SQL = f"""
+SELECT DISTINCT stationIdentifier FROM station_landing
+WHERE stationIdentifier IS NOT NULL
+  AND stationIdentifier NOT IN (SELECT {sql_segment('station')} FROM observation_landing
+                                WHERE {sql_segment('station')} IS NOT NULL)"""
+
+OBSERVATIONS_OF_UNKNOWN_STATIONS_SQL = f"""
+SELECT {sql_segment('station')} AS stationId, count(*) AS rows FROM observation_landing
+WHERE {sql_segment('station')} IS NOT NULL
+  AND {sql_segment('station')} NOT IN (SELECT stationIdentifier FROM station_landing
+                                       WHERE stationIdentifier IS NOT NULL)
+GROUP BY 1"""
+
+COUNTIES_WITH_UNLANDED_OFFICE_SQL = """
+SELECT DISTINCT id, right(forecastOffice, 3) AS office_id FROM county_landing
+WHERE right(forecastOffice, 3) IS NULL
+   OR right(forecastOffice, 3) NOT IN (SELECT id FROM office_landing WHERE id IS NOT NULL)"""
