@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.cells import ADDRESS, MEASUREMENT, QUANTITY, cell_value, decode_cell
+from stationlake.functions.cells import ADDRESS, MEASUREMENT, QUANTITY, decode_cell, finite
 from stationlake.functions.times import parse_iso_utc, parse_stamp
 from stationlake.functions.urls import last_segment, url_id, url_suffix
 
@@ -61,18 +61,23 @@ def project_office(landing: DataFrame, repair: bool = True) -> DataFrame:
 
 def project_observation(landing: DataFrame, id_mode: str = "segment", repair: bool = True,
                         keep: list[str] | None = None) -> DataFrame:
-    """Curated observation rows. ``id_mode='suffix'`` keeps the legacy five-character station id."""
+    """Curated observation rows. ``id_mode='suffix'`` keeps the legacy five-character station id.
+
+    Each nested cell is parsed once, in its own projection; the checks on the
+    parsed value (finite numbers only) run in the next one.
+    """
     keep = keep or []
-    return landing.select(
+    cells = {"elevationInMeter": ("elevation", QUANTITY), "tempInDegC": ("temperature", MEASUREMENT),
+             "windSpeedInKmpH": ("windSpeed", MEASUREMENT), "relHumidityInPct": ("relativeHumidity", MEASUREMENT)}
+    parsed = landing.select(
         *keep,
         parse_iso_utc("timestamp").alias("observationTime"),
         url_id("station", 5, id_mode).alias("stationId"),
-        cell_value("elevation", QUANTITY, repair).alias("elevationInMeter"),
-        cell_value("temperature", MEASUREMENT, repair).alias("tempInDegC"),
-        cell_value("windSpeed", MEASUREMENT, repair).alias("windSpeedInKmpH"),
-        cell_value("relativeHumidity", MEASUREMENT, repair).alias("relHumidityInPct"),
+        *[decode_cell(src, schema, repair)["value"].alias(name) for name, (src, schema) in cells.items()],
         parse_stamp("ingestionDatetime").alias("ingestionDatetime"),
     )
+    return parsed.select(*keep, "observationTime", "stationId",
+                         *[finite(F.col(name)).alias(name) for name in cells], "ingestionDatetime")
 
 
 def readings(landing: DataFrame) -> DataFrame:

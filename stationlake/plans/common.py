@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators.entities import project_observation, readings
-from stationlake.session import read_table, use_utc
+from stationlake.session import read_table, spread, use_utc
+
+
+# Inputs whose rows carry nested text to decode (CPU-bound per row).
+DECODED_INPUTS = {"observation_landing", "api_responses"}
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     use_utc(spark)
-    return [read_table(spark, data_dir, n) for n in names]
+    return [spread(read_table(spark, data_dir, n)) if n in DECODED_INPUTS else read_table(spark, data_dir, n)
+            for n in names]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -53,6 +53,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when its input comes in fewer splits.
+
+    Decoding landed cells is CPU-bound; a table stored as a few large row groups
+    would otherwise be decoded by a few tasks. Inputs with at least as many
+    splits as cores (the normal case for large data) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 _SHIPPED = set()
 
 
