@@ -44,3 +44,19 @@ def previous_day_bounds(run_ts) -> tuple[Column, Column]:
     start = F.date_trunc("day", _col(run_ts)) - F.expr("INTERVAL 1 DAY")
     end = start + F.expr("INTERVAL 86399 SECONDS")
     return start, end
+
+
+def iso_text_near_day(c, day) -> Column:
+    """A filter on raw ISO-8601 text that keeps every reading of UTC ``day`` (and some neighbours).
+
+    Offsets lie within +-14 hours, so a reading of ``day`` is written with a
+    local date from the day before to the day after. The text range compares
+    strings, so the scan can push it down and skip row groups; the exact UTC
+    test runs after parsing.
+    """
+    import datetime as dt
+
+    d = dt.date.fromisoformat(str(day))
+    lo, hi = (d - dt.timedelta(days=1)).isoformat(), (d + dt.timedelta(days=2)).isoformat()
+    c = _col(c)
+    return (c >= F.lit(lo)) & (c < F.lit(hi))

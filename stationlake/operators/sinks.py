@@ -92,18 +92,34 @@ def load(df: DataFrame, table: str, mode: str, truncate: bool = False, path: str
     return True
 
 
-def new_readings_only(df: DataFrame, existing: DataFrame, key: list[str], order: str = "ingestionDatetime") -> DataFrame:
+def new_readings_only(df: DataFrame, existing: DataFrame, key: list[str], order: str = "ingestionDatetime",
+                      range_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` (null-safe) is not in ``existing``, one per key (earliest ``order``).
 
     The per-key pick is a mergeable min, and the null-safe anti-join shuffles
     both sides on the key, so a hot station does not concentrate in one task.
+
+    With ``range_column`` (a key column), only existing rows inside the range of
+    that column among the new rows (or with it null, when new rows have nulls)
+    take part: a filter the scan pushes down, so a load reads the slice of the
+    table it can collide with instead of the whole table.
     """
     payload = [c for c in df.columns if c not in key]
     first = (df.groupBy(*key).agg(F.min(F.struct(F.col(order).isNull(), F.col(order),
                                                  *[F.col(c) for c in payload if c != order])).alias("_m")))
     first = first.select(*key, *[F.col(f"_m.{c}").alias(c) for c in payload])
+    old_rows = existing.select(*key)
+    if range_column is not None:
+        bounds = df.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi"),
+                        F.max(F.col(range_column).isNull()).alias("nulls")).first()
+        within = F.lit(False)
+        if bounds["lo"] is not None:
+            within = (F.col(range_column) >= F.lit(bounds["lo"])) & (F.col(range_column) <= F.lit(bounds["hi"]))
+        if bounds["nulls"]:
+            within = within | F.col(range_column).isNull()
+        old_rows = old_rows.where(within)
     new = first.alias("_new")
-    old = existing.select(*key).alias("_old")
+    old = old_rows.alias("_old")
     cond = None
     for k in key:
         term = F.col(f"_new.`{k}`").eqNullSafe(F.col(f"_old.`{k}`"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.urls import last_segment, url_suffix
@@ -89,7 +89,9 @@ def append_new_observations(observations: DataFrame, table_name: str, path: str
     """
     spark = observations.sparkSession
     if spark.catalog.tableExists(table_name):
-        fresh = new_readings_only(observations, spark.table(table_name), READING_KEY)
+        spark.catalog.refreshTable(table_name)
+        fresh = new_readings_only(observations, spark.table(table_name), READING_KEY,
+                                  range_column="observationTime")
     else:
         fresh = new_readings_only(observations, observations.limit(0), READING_KEY)
     return load(fresh.select(*OBSERVATION_COLUMNS), table_name, "append", path=path)
@@ -117,28 +119,35 @@ def process_landing(spark: SparkSession, landings: dict[str, DataFrame], tables_
 
     Station, county and office tables are replaced by their projections; new
     observation rows are appended without repeating rows already loaded. A
-    landing with no rows leaves its table as it was. Rows read per landing are
-    logged. Returns the row count of each table after the load.
+    landing with no rows leaves its table as it was. Rows read per snapshot
+    landing are logged from the load itself (``observe``), and each table's
+    size after the load. Returns the row count of each table after the load.
     """
     paths = paths or {}
     projections = {"station": entities.project_station, "county": entities.project_county,
                    "office": entities.project_office}
-    counts = {}
     for entity, landing in landings.items():
         entities.require_columns(landing, entity)
     for entity in ("station", "county", "office"):
         landing = landings[entity]
-        rows = landing.count()
-        log.info("read %d %s landing rows", rows, entity)
-        if rows:
-            load(projections[entity](landing), tables_by_entity[entity], "overwrite",
-                 path=paths.get(entity), skip_empty=False)
-    obs = landings["observation"]
-    log.info("read %d observation landing rows", obs.count())
-    append_new_observations(entities.project_observation(obs), tables_by_entity["observation"],
+        if landing.isEmpty():
+            log.warning("%s landing is empty; table %s kept", entity, tables_by_entity[entity])
+            continue
+        seen = Observation(f"{entity}_landing")
+        counted = landing.observe(seen, F.count(F.lit(1)).alias("rows"))
+        load(projections[entity](counted), tables_by_entity[entity], "overwrite", path=paths.get(entity),
+             skip_empty=False)
+        log.info("read %s %s landing rows", seen.get.get("rows"), entity)
+    append_new_observations(entities.project_observation(landings["observation"]), tables_by_entity["observation"],
                             paths.get("observation"))
+    counts = {}
     for entity, name in tables_by_entity.items():
-        counts[entity] = spark.table(name).count() if spark.catalog.tableExists(name) else 0
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+            counts[entity] = spark.table(name).count()
+        else:
+            counts[entity] = 0
+        log.info("table %s holds %d rows", name, counts[entity])
     return counts
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.functions.times import iso_text_near_day
 from stationlake.operators import entities
 from stationlake.operators.selection import in_utc_day
 from stationlake.operators.sinks import land_append, land_days, land_snapshot, load
@@ -90,7 +91,8 @@ def skip_empty_load(spark: SparkSession, data_dir: str, day: str = "2030-01-01")
     """Overwrite-load one day's observations; a day without rows leaves the table untouched."""
     landing, curated = tables(spark, data_dir, "observation_landing", "observation_curated")
     name = _seed_table(spark, curated, "guarded")
-    rows = in_utc_day(entities.project_observation(landing), "observationTime", dt.date.fromisoformat(day))
+    near = landing.where(iso_text_near_day("timestamp", day))
+    rows = in_utc_day(entities.project_observation(near), "observationTime", dt.date.fromisoformat(day))
     load(rows, name, "overwrite")
     return scan_table(spark, name)
 

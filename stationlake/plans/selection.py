@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.times import iso_text_near_day
 from stationlake.operators import selection
 from stationlake.operators.entities import project_observation
 from stationlake.plans.common import PROJECTED_OBSERVATION_SQL, projected_observations, sql_segment, table, tables
@@ -17,7 +18,7 @@ def stations_in_states(spark: SparkSession, data_dir: str, states: str = "CA,AZ"
 
 def observations_in_day(spark: SparkSession, data_dir: str, day: str = "2026-03-15") -> DataFrame:
     """Landed observations whose own timestamp falls in the UTC day, whatever file they landed in."""
-    obs = table(spark, data_dir, "observation_landing")
+    obs = table(spark, data_dir, "observation_landing").where(iso_text_near_day("timestamp", day))
     rows = selection.in_utc_day(project_observation(obs, keep=["source_file"]), "observationTime", day)
     return rows.select("source_file", "observationTime", "stationId", "tempInDegC", "ingestionDatetime")
 
@@ -29,7 +30,8 @@ def first_n_stations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
 
 def latest_n_per_station(spark: SparkSession, data_dir: str, day: str = "2026-03-15", n: int = 2) -> DataFrame:
     """At most ``n`` newest readings per station on one UTC day."""
-    obs = selection.in_utc_day(projected_observations(spark, data_dir), "observationTime", day)
+    landing = table(spark, data_dir, "observation_landing").where(iso_text_near_day("timestamp", day))
+    obs = selection.in_utc_day(project_observation(landing), "observationTime", day)
     return selection.latest_n_per_key(obs, n)
 
 
