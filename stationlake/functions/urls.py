@@ -21,7 +21,7 @@ def last_segment(c) -> Column:
 def url_suffix(c, width: int) -> Column:
     """The last ``width`` characters of a URL (the whole text when shorter).
 
-    This is the fixed-width id the original loader cut from URLs: five characters
+    Fixed-width ids are how legacy loaders cut ids from URLs: five characters
     for stations, six for counties and three for offices.
     """
     return F.substring(_col(c), -width, width)

@@ -169,3 +169,51 @@ def repair_literal_cells(landing: DataFrame, column: str = "temperature") -> Dat
     ship_package(landing.sparkSession)
     cells = landing.select(F.col(column).alias("cell")).where(F.col("cell").isNotNull()).distinct()
     return cells.select("cell", literal_to_json("cell").alias("json"))
+
+
+# Unit each landed measurement is expected to carry (values are never converted).
+EXPECTED_UNITS = {
+    "elevation": "wmoUnit:m",
+    "temperature": "wmoUnit:degC",
+    "dewpoint": "wmoUnit:degC",
+    "windSpeed": "wmoUnit:km_h-1",
+    "windDirection": "wmoUnit:degree_(angle)",
+    "relativeHumidity": "wmoUnit:percent",
+}
+
+
+def unit_code_report(landing: DataFrame) -> DataFrame:
+    """Per measurement and unit code: parsed object cells whose unit is not the expected one.
+
+    Each row contributes one small (measurement, unit) pair per measurement; the
+    counts combine map-side before the shuffle.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measurement"),
+                 F.when(is_object_cell(m), F.lit(True)).alias("parsed"),
+                 cell_field(m, "unitCode").alias("unit_code"))
+        for m in EXPECTED_UNITS]))
+    expected = F.create_map(*[x for m, u in EXPECTED_UNITS.items() for x in (F.lit(m), F.lit(u))])
+    cells = landing.select(pairs.alias("p")).select("p.*").where(F.col("parsed"))
+    cells = cells.withColumn("expected_unit", expected[F.col("measurement")])
+    return (cells.where(~F.col("unit_code").eqNullSafe(F.col("expected_unit")))
+            .groupBy("measurement", "unit_code", "expected_unit").agg(F.count("*").alias("rows")))
+
+
+def station_last_seen(landing: DataFrame) -> DataFrame:
+    """Per station: its latest reading, the file that carried it, and the landing days since.
+
+    ``silent_days`` counts from the reading's UTC day to the latest landing day of
+    the whole landing. The latest reading per station is a mergeable max.
+    """
+    rows = landing.select(last_segment("station").alias("stationId"),
+                          parse_iso_utc("timestamp").alias("ts"), "source_file",
+                          F.to_date(day_start_of_label("source_file")).alias("file_day"))
+    last_day = rows.agg(F.max("file_day")).first()[0]
+    latest = (rows.where(F.col("stationId").isNotNull() & F.col("ts").isNotNull())
+              .groupBy("stationId").agg(F.max(F.struct("ts", "source_file")).alias("m"))
+              .select("stationId", F.col("m.ts").alias("last_reading"), F.col("m.source_file").alias("source_file")))
+    return latest.select("stationId", "last_reading", "source_file",
+                         F.lit(last_day).cast("date").alias("last_landing_day"),
+                         F.date_diff(F.lit(last_day).cast("date"), utc_day("last_reading")).cast("int")
+                         .alias("silent_days"))

@@ -162,3 +162,31 @@ SELECT {sql_utc_day(sql_iso_ts('timestamp'))} AS day,
        nullif(lower(regexp_replace(textDescription, '^\\s+|\\s+$', '', 'g')), '') AS condition, count(*) AS rows
 FROM (SELECT DISTINCT * FROM observation_landing)
 WHERE {sql_iso_ts('timestamp')} IS NOT NULL GROUP BY 1, 2"""
+
+
+def unit_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed measurement cells whose unit code is not the measurement's expected unit."""
+    return quality.unit_code_report(table(spark, data_dir, "observation_landing"))
+
+
+def station_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: latest reading, the file that carried it, and landing days of silence since."""
+    return quality.station_last_seen(table(spark, data_dir, "observation_landing"))
+
+
+UNIT_CODE_REPORT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{m}' AS measurement, {sql_text_field(m, 'unitCode')} AS unit_code, '{u}' AS expected_unit, count(*) AS rows
+FROM observation_landing
+WHERE {sql_is_object(m)} AND {sql_text_field(m, 'unitCode')} IS DISTINCT FROM '{u}'
+GROUP BY 1, 2, 3""" for m, u in quality.EXPECTED_UNITS.items())
+
+STATION_LAST_SEEN_SQL = f"""
+WITH r AS (SELECT {sql_segment('station')} AS stationId, {sql_iso_ts('timestamp')} AS ts, source_file
+           FROM observation_landing),
+d AS (SELECT max(CAST(try_strptime(left(source_file, 8), '%Y%m%d') AS DATE)) AS last_landing_day
+      FROM observation_landing)
+SELECT stationId, arg_max(ts, (ts, source_file)) AS last_reading,
+       arg_max(source_file, (ts, source_file)) AS source_file,
+       any_value(d.last_landing_day) AS last_landing_day,
+       CAST(date_diff('day', {sql_utc_day('max(ts)')}, any_value(d.last_landing_day)) AS INT) AS silent_days
+FROM r, d WHERE stationId IS NOT NULL AND ts IS NOT NULL GROUP BY stationId"""
