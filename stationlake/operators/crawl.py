@@ -143,3 +143,28 @@ def never_succeeded(responses: DataFrame) -> DataFrame:
     return grouped.where(~F.col("_ok")).select(
         "target_day", "kind", "request_key", "attempts", F.col("_last.status").alias("last_status"),
         F.col("_last.run_id").alias("last_run_id"))
+
+
+def station_id_frame(spark, station_ids) -> DataFrame:
+    """Station ids as a one-column frame (``stationId``) from a string, a list or a DataFrame.
+
+    A single string is one id, not a sequence of characters. Null ids are dropped
+    and repeats collapsed. Fails when no id is left: there is nothing to fetch.
+    """
+    if isinstance(station_ids, DataFrame):
+        frame = station_ids.select(F.col(station_ids.columns[0]).cast("string").alias("stationId"))
+    else:
+        ids = [station_ids] if isinstance(station_ids, str) else list(station_ids)
+        frame = spark.createDataFrame([(i,) for i in ids], "stationId string")
+    frame = frame.where(F.col("stationId").isNotNull()).distinct()
+    if frame.isEmpty():
+        raise ValueError("no station ids to fetch observations for")
+    return frame
+
+
+def observation_requests(spark, station_ids, run_ts, limit: int, host: str = API_HOST) -> DataFrame:
+    """One observation request per station for the UTC day before ``run_ts``."""
+    start, end = previous_day_bounds(F.lit(run_ts))
+    return station_id_frame(spark, station_ids).select(
+        F.lit("observations").alias("kind"), F.col("stationId").alias("request_key"),
+        observation_request_url(F.col("stationId"), start, end, F.lit(limit), host).alias("url"))

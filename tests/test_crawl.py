@@ -139,3 +139,39 @@ def test_fetch_retries_server_errors_then_succeeds(spark):
     assert (out["https://h/b"].status, out["https://h/b"].attempts) == (404, 1)
     assert (out["https://h/c"].status, out["https://h/c"].attempts) == (503, 3)
     assert out["https://h/d"].status is None and "ConnectionError" in out["https://h/d"].error
+
+
+def test_observation_requests_accept_string_list_or_frame(spark):
+    import datetime as dt
+
+    from stationlake.operators.crawl import observation_requests
+
+    run_ts = dt.datetime(2026, 3, 25, 0, 30, tzinfo=dt.timezone.utc)
+    one = observation_requests(spark, "S0001", run_ts, 100).collect()
+    assert len(one) == 1 and one[0].url == ("https://wxapi.example.test/stations/S0001/observations?"
+                                            "start=2026-03-24T00%3A00%3A00Z&end=2026-03-24T23%3A59%3A59Z&limit=100")
+    assert observation_requests(spark, ["S1", "S2", "S1", None], run_ts, 5).count() == 2
+    frame = spark.createDataFrame([("S9",)], "id string")
+    assert observation_requests(spark, frame, run_ts, 5).first().request_key == "S9"
+    with pytest.raises(ValueError):
+        observation_requests(spark, [], run_ts, 5)
+
+
+def test_processing_twice_adds_nothing(spark, sf001):
+    from stationlake.plans.curation import _seed_table, process_landing
+    from stationlake.session import new_path
+
+    def t(name):
+        return spark.read.parquet(f"{sf001}/{name}.parquet")
+
+    landings = {"station": t("station_landing"), "county": t("county_landing"), "office": t("office_landing"),
+                "observation": t("observation_landing")}
+    names = {"observation": _seed_table(spark, t("observation_curated"), "observation")}
+    for entity in ("station", "county", "office"):
+        names[entity] = f"{entity}_{new_path(spark, entity).rsplit('-', 1)[-1]}"
+    paths = {e: new_path(spark, e) for e in ("station", "county", "office")}
+    first = process_landing(spark, landings, names, paths)
+    second = process_landing(spark, landings, names, paths)
+    assert first == second and first["observation"] > t("observation_curated").count()
+    with pytest.raises(ValueError, match="lacks column"):
+        process_landing(spark, dict(landings, county=t("county_landing").drop("forecastOffice")), names, paths)
