@@ -51,17 +51,33 @@ def landing_rows(records: DataFrame, stamp_col, columns: list[str] | None = None
     return rows.withColumn("ingestionDatetime", F.date_format(F.date_trunc("second", stamp_col), STAMP))
 
 
-def land_entity(staged: DataFrame, kind: str, path: str, run_ts, day_label: str | None = None) -> bool:
-    """Land one entity of a run: a replaced snapshot, or the day's partition for observations."""
+def first_keys_by_kind(staged: DataFrame) -> dict[str, list[str]]:
+    """Per kind, the keys of its first kept record by (response_id, pos), in one small aggregation.
+
+    Only one key list per kind reaches the driver; kinds without records are absent.
+    """
+    kept = staged.where(~F.col("rejected") & F.col("item").isNotNull())
+    firsts = kept.groupBy("kind").agg(
+        F.min_by(F.json_object_keys("item"), F.struct("response_id", "pos")).alias("keys")).collect()
+    return {r["kind"]: list(r["keys"]) for r in firsts if r["keys"]}
+
+
+def land_entity(staged: DataFrame, kind: str, path: str, run_ts, day_label: str | None = None,
+                columns: list[str] | None = None) -> bool:
+    """Land one entity of a run: a replaced snapshot, or the day's partition for observations.
+
+    ``columns`` is the landing header (the first record's keys); without it, it is
+    looked up. No columns means no records, and the previous landing is kept.
+    """
     records = entity_records(staged, kind)
-    cols = first_record_keys(records, ["response_id", "pos"])
+    cols = columns if columns is not None else first_record_keys(records, ["response_id", "pos"])
     if not cols:
         log.warning("no %s records; previous landing kept", kind)
         return False
     rows = landing_rows(records, F.lit(run_ts), cols).drop("run_id")
     if day_label is None:
-        return land_snapshot(rows, path)
-    return land_days(rows.withColumn("day", F.lit(day_label)), path)
+        return land_snapshot(rows, path, skip_empty=False)
+    return land_days(rows.withColumn("day", F.lit(day_label)), path, skip_empty=False)
 
 
 def write_rejects(staged: DataFrame, path: str) -> bool:

@@ -125,3 +125,16 @@ def new_readings_only(df: DataFrame, existing: DataFrame, key: list[str], order:
         term = F.col(f"_new.`{k}`").eqNullSafe(F.col(f"_old.`{k}`"))
         cond = term if cond is None else cond & term
     return new.join(old, cond, "left_anti").select(*[F.col(f"_new.`{c}`").alias(c) for c in df.columns])
+
+
+def replace_table_location(spark: SparkSession, table: str, df: DataFrame, path: str) -> None:
+    """Point ``table`` at a new version of its rows written to ``path``.
+
+    Spark cannot overwrite a table while reading it, so a table rebuilt from its
+    own rows (an upsert) is written to a fresh path first; the catalog entry is
+    then replaced. Earlier versions stay where they were written.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")

@@ -104,11 +104,12 @@ def ingest_run(spark: SparkSession, responses: DataFrame, runs: DataFrame, run_i
     if run is None:
         raise ValueError(f"unknown crawl run {run_id}")
     staged = ingest.stage_items(responses.where(F.col("run_id") == run_id), new_path(spark, "staged-items"))
-    if ingest.entity_records(staged, "stations").isEmpty():
+    headers = ingest.first_keys_by_kind(staged)
+    if "stations" not in headers:
         raise ValueError(f"crawl run {run_id} has no station ids")
     for kind, folder in LANDING_FOLDERS.items():
         day = run["target_day"] if kind == "observations" else None
-        ingest.land_entity(staged, kind, f"{root}/{folder}", run["run_ts"], day)
+        ingest.land_entity(staged, kind, f"{root}/{folder}", run["run_ts"], day, headers.get(kind, []))
     ingest.write_rejects(staged, f"{root}/rejects")
     return ingest.entity_counts(staged)
 

@@ -62,8 +62,11 @@ def scan_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current station dimension: one row per station from its most recent snapshot."""
-    return dimensions.upsert_station_dimension(None, table(spark, data_dir, "station_landing"))
+    """Current station dimension: one row per station from its most recent snapshot, upserted
+    into a station dimension table."""
+    path = new_path(spark, "station_dimension")
+    name = "station_dimension_" + path.rsplit("-", 1)[-1]
+    return dimensions.upsert_station_table(spark, name, table(spark, data_dir, "station_landing"), path)
 
 
 def station_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +141,7 @@ def process_landing(spark: SparkSession, landings: dict[str, DataFrame], tables_
         load(projections[entity](counted), tables_by_entity[entity], "overwrite", path=paths.get(entity),
              skip_empty=False)
         log.info("read %s %s landing rows", seen.get.get("rows"), entity)
+    log.info("read %d observation landing rows", landings["observation"].count())
     append_new_observations(entities.project_observation(landings["observation"]), tables_by_entity["observation"],
                             paths.get("observation"))
     counts = {}

@@ -13,6 +13,7 @@ allowed delay. Rows older than their batch's watermark are dropped.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,15 +59,19 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def watermark_before(spark: SparkSession, marks_path: str, batch_id: int, delay_hours: float):
-    """Latest event time of batches before ``batch_id`` minus the delay; None for the first batch."""
-    marks = _read_or_none(spark, marks_path)
-    if marks is None:
+def watermark_before(state: DataFrame | None, batch_id: int, delay_hours: float):
+    """Latest event time of batches before ``batch_id`` minus the delay; None before any event.
+
+    Batch outputs carry the event times they were built from. Rows a batch dropped
+    as late lie below the running maximum, and a suppressed repeat has the event
+    time of its emitted copy, so the maximum over the outputs is the maximum over
+    everything earlier batches read.
+    """
+    if state is None:
         return None
-    latest = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+    latest = state.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
     if latest is None:
         return None
-    import datetime as dt
     return latest - dt.timedelta(hours=delay_hours)
 
 
@@ -79,18 +84,14 @@ def hourly_temperature_handler(state_dir: str, delay_hours: float = 6) -> Callab
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = with_event_time(batch).cache()
-        try:
-            mark = watermark_before(spark, f"{state_dir}/marks", batch_id, delay_hours)
-            kept = events if mark is None else events.where(F.col("_event") >= F.lit(mark))
-            projected = project_observation(kept, keep=["_event"])
-            partial = (projected.groupBy("stationId", F.date_trunc("hour", "_event").alias("window_start"))
-                       .agg(F.count("*").alias("readings"), F.sum("tempInDegC").alias("temp_sum"),
-                            F.count("tempInDegC").alias("temp_n")))
-            _write_batch(partial, f"{state_dir}/partials", batch_id)
-            _write_batch(events.agg(F.max("_event").alias("max_event")), f"{state_dir}/marks", batch_id)
-        finally:
-            events.unpersist()
+        mark = watermark_before(_read_or_none(spark, f"{state_dir}/partials"), batch_id, delay_hours)
+        events = with_event_time(batch)
+        kept = events if mark is None else events.where(F.col("_event") >= F.lit(mark))
+        projected = project_observation(kept, keep=["_event"])
+        partial = (projected.groupBy("stationId", F.date_trunc("hour", "_event").alias("window_start"))
+                   .agg(F.count("*").alias("readings"), F.sum("tempInDegC").alias("temp_sum"),
+                        F.count("tempInDegC").alias("temp_n"), F.max("_event").alias("max_event")))
+        _write_batch(partial, f"{state_dir}/partials", batch_id)
 
     return handle
 
@@ -116,28 +117,24 @@ def dedupe_handler(state_dir: str, delay_hours: float = 48,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = with_event_time(batch).cache()
-        try:
-            mark = watermark_before(spark, f"{state_dir}/marks", batch_id, delay_hours)
-            kept = events if mark is None else events.where(F.col("_event") >= F.lit(mark))
-            order = F.struct(F.col("ingestionDatetime").isNull(), "ingestionDatetime", "source_file", "_event")
-            first = (kept.groupBy(*key).agg(F.min(order).alias("_o"))
-                     .select(*key, "_o.ingestionDatetime", "_o.source_file", "_o._event"))
-            emitted = _read_or_none(spark, f"{state_dir}/emitted")
-            if emitted is not None:
-                earlier = emitted.where(F.col("batch_id") < batch_id)
-                if mark is not None:
-                    earlier = earlier.where(F.col("_event") >= F.lit(mark))
-                cond = None
-                for k in key:
-                    term = F.col(f"n.`{k}`").eqNullSafe(F.col(f"e.`{k}`"))
-                    cond = term if cond is None else cond & term
-                first = (first.alias("n").join(earlier.select(*key).alias("e"), cond, "left_anti")
-                         .select(*[F.col(f"n.`{c}`").alias(c) for c in first.columns]))
-            _write_batch(first.select(*columns, "_event"), f"{state_dir}/emitted", batch_id)
-            _write_batch(events.agg(F.max("_event").alias("max_event")), f"{state_dir}/marks", batch_id)
-        finally:
-            events.unpersist()
+        emitted = _read_or_none(spark, f"{state_dir}/emitted")
+        mark = watermark_before(emitted, batch_id, delay_hours)
+        events = with_event_time(batch)
+        kept = events if mark is None else events.where(F.col("_event") >= F.lit(mark))
+        order = F.struct(F.col("ingestionDatetime").isNull(), "ingestionDatetime", "source_file", "_event")
+        first = (kept.groupBy(*key).agg(F.min(order).alias("_o"))
+                 .select(*key, "_o.ingestionDatetime", "_o.source_file", "_o._event"))
+        if emitted is not None:
+            earlier = emitted.where(F.col("batch_id") < batch_id)
+            if mark is not None:
+                earlier = earlier.where(F.col("max_event") >= F.lit(mark))
+            cond = None
+            for k in key:
+                term = F.col(f"n.`{k}`").eqNullSafe(F.col(f"e.`{k}`"))
+                cond = term if cond is None else cond & term
+            first = (first.alias("n").join(earlier.select(*key).alias("e"), cond, "left_anti")
+                     .select(*[F.col(f"n.`{c}`").alias(c) for c in first.columns]))
+        _write_batch(first.select(*columns, F.col("_event").alias("max_event")), f"{state_dir}/emitted", batch_id)
 
     return handle
 

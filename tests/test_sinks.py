@@ -97,3 +97,46 @@ def test_new_readings_only_is_null_safe_and_keeps_earliest(spark):
                                      "k string, v double, t double")
     out = new_readings_only(incoming, existing, ["k", "v"], order="t").collect()
     assert [tuple(r) for r in out] == [("S", 2.0, 3.0)]
+
+
+def test_station_dimension_upsert(spark, scratch):
+    from stationlake.operators.dimensions import upsert_station_table
+
+    cols = "stationIdentifier string, name string, county string, elevation string, ingestionDatetime string"
+    # Made-up station snapshots.
+    day1 = spark.createDataFrame([("S1", "One", "https://h/zones/county/CAC001", "{'value': 1.0}",
+                                   "2026-02-01 00:30:00"),
+                                  ("S2", "Two", None, "junk", "2026-02-01 00:30:00")], cols)
+    day2 = spark.createDataFrame([("S1", "One renamed", "https://h/zones/county/CAC002", '{"value": 2}',
+                                   "2026-02-02 00:30:00"),
+                                  ("S3", "Three", "https://h/zones/county/NVC001/", None, "2026-02-02 00:30:00")],
+                                 cols)
+    name = "dim_" + scratch.rsplit("-", 1)[-1]
+    upsert_station_table(spark, name, day1, f"{scratch}/v1")
+    out = {r.stationIdentifier: r for r in upsert_station_table(spark, name, day2, f"{scratch}/v2").collect()}
+    assert set(out) == {"S1", "S2", "S3"}
+    assert (out["S1"].name, out["S1"].county_id, out["S1"].elevation) == ("One renamed", "CAC002", 2.0)
+    assert (out["S2"].name, out["S2"].county_id, out["S2"].elevation) == ("Two", None, None)
+    assert out["S3"].county_id is None
+    again = upsert_station_table(spark, name, day1, f"{scratch}/v3").collect()
+    assert {r.stationIdentifier: r.name for r in again}["S1"] == "One renamed"  # an older snapshot loses
+
+
+def test_backfill_twice_leaves_partitions_as_after_one_run(spark, sf001, scratch):
+    from stationlake.plans.crawl import backfill_days
+
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    runs = spark.read.parquet(f"{sf001}/crawl_runs.parquet")
+    counts = {r.target_day: r.records for r in
+              backfill_days(spark, responses, runs, scratch, "20260320", "20260325").collect()}
+    backfill_days(spark, responses, runs, scratch, "20260320", "20260325")
+    landed = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
+        f"{scratch}/observations")
+    per_day = {str(r.day): r["count"] for r in landed.groupBy("day").count().collect()}
+    assert per_day == {d: n for d, n in counts.items() if n}
+    day = next(d for d, n in sorted(counts.items()) if n)
+    stamps = {r.ingestionDatetime for r in landed.where(F.col("day") == int(day)).select("ingestionDatetime")
+              .distinct().collect()}
+    run_ts = runs.where((F.col("target_day") == day) & (F.col("status") == "success")).orderBy(
+        F.desc("run_ts")).first().run_ts
+    assert stamps == {run_ts.strftime("%Y-%m-%d %H:%M:%S")}
