@@ -78,14 +78,17 @@ def load(df: DataFrame, table: str, mode: str, truncate: bool = False, path: str
     """
     _check_mode(mode)
     spark = df.sparkSession
-    if skip_empty and not has_rows(df):
+    exists = spark.catalog.tableExists(table)
+    # Only a write that replaces rows or creates the table needs to know about empty input;
+    # appending nothing to an existing table changes nothing, so it skips the probe.
+    if skip_empty and (mode == "overwrite" or truncate or not exists) and not has_rows(df):
         log.warning("no rows to load into %s; table left unchanged", table)
         return False
     writer_opts = {"path": path} if path else {}
     if mode == "overwrite":
         df.write.mode("overwrite").options(**writer_opts).saveAsTable(table)
         return True
-    if spark.catalog.tableExists(table):
+    if exists:
         cast_to_table(df, spark, table).write.insertInto(table, overwrite=truncate)
     else:
         df.write.mode("errorifexists").options(**writer_opts).saveAsTable(table)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -80,18 +80,33 @@ def with_event_time(batch: DataFrame) -> DataFrame:
 
 
 def hourly_temperature_handler(state_dir: str, delay_hours: float = 6) -> Callable[[DataFrame, int], None]:
-    """Batch handler keeping per-batch partial hourly sums of the rows within the watermark."""
+    """Batch handler keeping per-batch partial hourly sums of the rows within the watermark.
+
+    The latest event time seen so far is held between batches; it is read from
+    the committed outputs once, on the first batch a run handles (so a batch
+    replayed after a restart sees only earlier batches). Each batch then runs a
+    single job: its write, which also reports the batch's latest event time.
+    """
+    latest = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        mark = watermark_before(_read_or_none(spark, f"{state_dir}/partials"), batch_id, delay_hours)
+        if "value" not in latest:
+            state = _read_or_none(spark, f"{state_dir}/partials")
+            latest["value"] = (None if state is None else
+                               state.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0])
+        mark = None if latest["value"] is None else latest["value"] - dt.timedelta(hours=delay_hours)
         events = with_event_time(batch)
         kept = events if mark is None else events.where(F.col("_event") >= F.lit(mark))
         projected = project_observation(kept, keep=["_event"])
         partial = (projected.groupBy("stationId", F.date_trunc("hour", "_event").alias("window_start"))
                    .agg(F.count("*").alias("readings"), F.sum("tempInDegC").alias("temp_sum"),
                         F.count("tempInDegC").alias("temp_n"), F.max("_event").alias("max_event")))
-        _write_batch(partial, f"{state_dir}/partials", batch_id)
+        seen = Observation(f"hourly_batch_{batch_id}")
+        _write_batch(partial.observe(seen, F.max("max_event").alias("m")), f"{state_dir}/partials", batch_id)
+        batch_max = seen.get.get("m")
+        if batch_max is not None and (latest["value"] is None or batch_max > latest["value"]):
+            latest["value"] = batch_max
 
     return handle
 
