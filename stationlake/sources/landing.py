@@ -22,13 +22,15 @@ def empty_text_frame(spark: SparkSession, columns: list[str]) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, path: str, columns: list[str], width: int | None = None,
-                 partition_columns: list[str] | None = None) -> DataFrame:
+                 partition_columns: list[str] | None = None, infer: bool = False) -> DataFrame:
     """Rows of every CSV file under ``path`` as text columns ``columns``, matched by header name.
 
     * A file whose header names are not exactly ``columns`` (in any order) fails the read.
     * A missing folder gives an empty frame, without error.
     * Empty text and null both come back as null.
     * ``partition_columns`` (``name=value`` folders) are returned as text after ``columns``.
+    * ``infer`` casts each column to the narrowest type all its values convert to
+      (see :func:`infer_types`); by default every column stays text.
     """
     partition_columns = partition_columns or []
     width = width or len(columns)
@@ -58,4 +60,28 @@ def read_landing(spark: SparkSession, path: str, columns: list[str], width: int
         value = F.nullif(F.get("_v", pos - 1), F.lit(""))
         out.append(F.when(F.col("_ok"), value).otherwise(failure).alias(name))
     out += [F.col(p).cast("string").alias(p) for p in partition_columns]
-    return data.select(*out)
+    result = data.select(*out)
+    return infer_types(result) if infer else result
+
+
+# Types tried, narrowest first, when inferring column types of landed text.
+_INFERRED_TYPES = ["bigint", "double", "boolean", "timestamp"]
+
+
+def infer_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cast text columns to the narrowest type every non-null value converts to.
+
+    One aggregation counts, per column and type, the values that convert; the
+    small result picks the casts. Text that is numeric, such as an id ``00123``,
+    becomes a number, so ids should be excluded through ``columns``.
+    """
+    columns = columns if columns is not None else df.columns
+    aggs = [F.count(F.col(f"`{c}`")).alias(f"{c}__n") for c in columns]
+    aggs += [F.count(F.col(f"`{c}`").try_cast(t)).alias(f"{c}__{t}") for c in columns for t in _INFERRED_TYPES]
+    counts = df.agg(*aggs).first()
+    chosen = {}
+    for c in columns:
+        n = counts[f"{c}__n"]
+        chosen[c] = next((t for t in _INFERRED_TYPES if n and counts[f"{c}__{t}"] == n), "string")
+    return df.select(*[F.col(f"`{c}`").try_cast(chosen[c]).alias(c) if chosen.get(c, "string") != "string"
+                       else F.col(f"`{c}`") for c in df.columns])

@@ -140,3 +140,15 @@ def test_backfill_twice_leaves_partitions_as_after_one_run(spark, sf001, scratch
     run_ts = runs.where((F.col("target_day") == day) & (F.col("status") == "success")).orderBy(
         F.desc("run_ts")).first().run_ts
     assert stamps == {run_ts.strftime("%Y-%m-%d %H:%M:%S")}
+
+
+def test_inferred_types_are_optional(spark, scratch):
+    path = f"{scratch}/typed"
+    # Made-up landed rows: a numeric-looking id, a measure, a flag and a stamp.
+    rows = [("00123", "1.5", "true", "2026-02-01 00:30:00"), ("00124", "2", "false", None)]
+    land_snapshot(spark.createDataFrame(rows, "id string, v string, f string, ts string"), path)
+    text = read_landing(spark, path, ["id", "v", "f", "ts"])
+    assert [t for _, t in text.dtypes] == ["string"] * 4 and text.orderBy("id").first().id == "00123"
+    typed = read_landing(spark, path, ["id", "v", "f", "ts"], infer=True)
+    assert [t for _, t in typed.dtypes] == ["bigint", "double", "boolean", "timestamp"]
+    assert sorted(r.id for r in typed.collect()) == [123, 124]
