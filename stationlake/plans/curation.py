@@ -155,6 +155,30 @@ def process_landing(spark: SparkSession, landings: dict[str, DataFrame], tables_
     return counts
 
 
+# Landing folders of each entity, as an ingest run writes them.
+LANDING_FOLDERS = {"station": "stations", "county": "counties", "office": "offices", "observation": "observations"}
+
+
+def process_landing_folders(spark: SparkSession, root: str, tables_by_entity: dict[str, str],
+                            paths: dict[str, str] | None = None) -> dict[str, int]:
+    """Process a landing zone of CSV folders under ``root`` into the curated tables.
+
+    Each folder is read as text by header name, taking the columns its projection
+    needs; a header lacking one of them fails the job, a missing folder reads as
+    empty (and its table is kept).
+    """
+    from stationlake.sources.landing import read_landing
+
+    landings = {}
+    for entity, folder in LANDING_FOLDERS.items():
+        parts = ["day"] if entity == "observation" else []
+        landings[entity] = read_landing(spark, f"{root}/{folder}", entities.REQUIRED_LANDING[entity],
+                                        partition_columns=parts, allow_extra=True)
+        if parts:
+            landings[entity] = landings[entity].drop(*parts)
+    return process_landing(spark, landings, tables_by_entity, paths)
+
+
 def process_landing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each curated table after processing the landing zone once."""
     st, co, of, obs, curated = tables(spark, data_dir, "station_landing", "county_landing", "office_landing",

@@ -22,10 +22,12 @@ def empty_text_frame(spark: SparkSession, columns: list[str]) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, path: str, columns: list[str], width: int | None = None,
-                 partition_columns: list[str] | None = None, infer: bool = False) -> DataFrame:
+                 partition_columns: list[str] | None = None, infer: bool = False,
+                 allow_extra: bool = False) -> DataFrame:
     """Rows of every CSV file under ``path`` as text columns ``columns``, matched by header name.
 
-    * A file whose header names are not exactly ``columns`` (in any order) fails the read.
+    * A file whose header names are not exactly ``columns`` (in any order) fails the read;
+      with ``allow_extra`` a header only has to contain them (other columns are dropped).
     * A missing folder gives an empty frame, without error.
     * Empty text and null both come back as null.
     * ``partition_columns`` (``name=value`` folders) are returned as text after ``columns``.
@@ -33,7 +35,7 @@ def read_landing(spark: SparkSession, path: str, columns: list[str], width: int
       (see :func:`infer_types`); by default every column stays text.
     """
     partition_columns = partition_columns or []
-    width = width or len(columns)
+    width = width or (len(columns) if not allow_extra else max(len(columns), 64))
     positional = ", ".join(f"_c{i} string" for i in range(width))
     try:
         raw = (spark.read.options(**CSV_READ_OPTIONS).schema(positional).csv(path)
@@ -50,7 +52,10 @@ def read_landing(spark: SparkSession, path: str, columns: list[str], width: int
                .select("_file", F.col("_h._row").alias("_hrow"),
                        F.filter(F.col("_h._v"), lambda x: x.isNotNull()).alias("_header")))
     expected = F.array_sort(F.array(*[F.lit(c) for c in columns]))
-    headers = headers.withColumn("_ok", F.array_sort("_header") == expected)
+    if allow_extra:
+        headers = headers.withColumn("_ok", F.size(F.array_except(expected, "_header")) == 0)
+    else:
+        headers = headers.withColumn("_ok", F.array_sort("_header") == expected)
     data = rows.join(headers, "_file").where(F.col("_row") > F.col("_hrow"))
     # A file whose header names differ from ``columns`` fails the job when it is read.
     failure = F.raise_error(F.concat(F.lit(f"landed header does not match {columns}: "), F.col("_file")))

@@ -71,12 +71,15 @@ def _run_rows():
     station_list = {"features": [_feature({"stationIdentifier": "S0001", "name": "One",
                                            "county": "https://h/zones/county/CAC001",
                                            "elevation": {"unitCode": "wmoUnit:m", "value": 1.0}})]}
+    missing = {"unitCode": "wmoUnit:degC", "value": None, "qualityControl": "Z"}
     obs = {"features": [_feature({"station": "https://h/stations/S0001", "timestamp": "2026-03-24T01:53:00+00:00",
-                                  "temperature": {"unitCode": "wmoUnit:degC", "value": None, "qualityControl": "Z"}}),
+                                  "elevation": {"unitCode": "wmoUnit:m", "value": 1.0}, "temperature": missing,
+                                  "windSpeed": missing, "relativeHumidity": missing}),
                         _feature(None)]}
     return [
         (1, 2026032401, "stations", "state=CA", 200, "OK", json.dumps(station_list)),
-        (2, 2026032401, "county", "CAC001", 200, "OK", json.dumps(_feature({"id": "CAC001", "name": "Coral"}))),
+        (2, 2026032401, "county", "CAC001", 200, "OK", json.dumps(_feature({
+            "id": "CAC001", "name": "Coral", "state": "CA", "forecastOffice": "https://h/offices/AHO"}))),
         (3, 2026032401, "office", "AHO", 503, "Service Unavailable", json.dumps({"title": "down"})),
         (4, 2026032401, "observations", "S0001", 200, "OK", json.dumps(obs)),
         (5, 2026032401, "observations", "S0001", 200, "OK", json.dumps(obs)),  # replayed request
@@ -175,3 +178,32 @@ def test_processing_twice_adds_nothing(spark, sf001):
     assert first == second and first["observation"] > t("observation_curated").count()
     with pytest.raises(ValueError, match="lacks column"):
         process_landing(spark, dict(landings, county=t("county_landing").drop("forecastOffice")), names, paths)
+
+
+def test_daily_flow_from_responses_to_tables(spark, scratch):
+    from stationlake.plans.curation import process_landing_folders
+
+    responses = _bodies(spark, _run_rows())
+    ingest_run(spark, responses, _runs(spark), 2026032401, f"{scratch}/landing")
+    names = {e: f"{e}_{scratch.rsplit('-', 1)[-1]}" for e in ("station", "county", "office", "observation")}
+    paths = {e: f"{scratch}/tables/{e}" for e in names}
+    counts = process_landing_folders(spark, f"{scratch}/landing", names, paths)
+    # no office landed (503), so no office table; both observation records are one reading
+    assert counts == {"station": 1, "county": 1, "office": 0, "observation": 1}
+    again = process_landing_folders(spark, f"{scratch}/landing", names, paths)
+    assert again == counts
+    obs = spark.table(names["observation"]).first()
+    assert obs.stationId == "S0001" and obs.tempInDegC is None
+
+
+def test_processing_fails_on_a_header_lacking_a_needed_column(spark, scratch):
+    from stationlake.operators.sinks import land_snapshot
+    from stationlake.plans.curation import process_landing_folders
+
+    # Made-up county landing without its forecastOffice column.
+    land_snapshot(spark.createDataFrame([("CAC001", "Coral", "CA", "2026-02-01 00:30:00")],
+                                        "id string, name string, state string, ingestionDatetime string"),
+                  f"{scratch}/landing/counties")
+    names = {e: f"{e}_{scratch.rsplit('-', 1)[-1]}" for e in ("station", "county", "office", "observation")}
+    with pytest.raises(Exception, match="landed header does not match"):
+        process_landing_folders(spark, f"{scratch}/landing", names)
