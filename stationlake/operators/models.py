@@ -41,27 +41,75 @@ def magnus_temperature(dewpoint: Column, rh: Column) -> Column:
 
 def _features(df: DataFrame) -> DataFrame:
     hour = F.hour("observationTime") + F.minute("observationTime") / 60.0
+    days = (F.unix_micros("observationTime") / 86_400_000_000.0)
     return (df.withColumn("magnus", magnus_temperature(F.col("dewpointInDegC"), F.col("relHumidityInPct")))
+            .withColumn("hod", F.hour("observationTime"))
             .withColumn("hour_sin", F.sin(hour * (2 * math.pi / 24)))
-            .withColumn("hour_cos", F.cos(hour * (2 * math.pi / 24))))
+            .withColumn("hour_cos", F.cos(hour * (2 * math.pi / 24)))
+            .withColumn("rh_known", F.col("relHumidityInPct").isNotNull().cast("double"))
+            .withColumn("rh", F.coalesce(F.col("relHumidityInPct"), F.lit(0.0)))
+            .withColumn("days", days))
 
 
-def fit_imputer(train: DataFrame):
-    """Linear model of temperature on the Magnus estimate, dew point, humidity, hour and a station offset."""
-    rows = _features(train).where(F.col("magnus").isNotNull() & F.col("tempInDegC").isNotNull())
-    offsets = rows.groupBy("stationId").agg(F.avg(F.col("tempInDegC") - F.col("magnus")).alias("station_offset"))
-    cols = ["magnus", "dewpointInDegC", "relHumidityInPct", "hour_sin", "hour_cos", "station_offset"]
-    data = rows.join(offsets, "stationId")
-    model = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"),
-                             LinearRegression(featuresCol="features", labelCol="tempInDegC", regParam=1e-6)]).fit(data)
-    return model, offsets
+_MAGNUS_FEATURES = ["magnus", "dewpointInDegC", "relHumidityInPct", "hour_sin", "hour_cos", "station_offset"]
+_PROFILE_FEATURES = ["profile", "rh", "rh_known", "hour_sin", "hour_cos", "days"]
 
 
-def impute(readings: DataFrame, model, offsets: DataFrame) -> DataFrame:
-    """Predicted temperature for readings that have dew point and humidity."""
-    rows = _features(readings).where(F.col("magnus").isNotNull())
-    rows = rows.join(offsets, "stationId", "left").fillna({"station_offset": 0.0})
-    return model.transform(rows).withColumnRenamed("prediction", "predicted_temp")
+class Imputer:
+    """Two linear models of temperature, fitted on readings that have one.
+
+    * ``magnus``: from the temperature the dew point and humidity imply, plus hour
+      and a per-station offset; used where both are known.
+    * ``profile``: from the station's mean at that hour of day (falling back to the
+      station mean, then the overall mean), humidity, hour and time; used otherwise,
+      since a sensor that loses temperature usually loses the dew point with it.
+    """
+
+    def __init__(self, magnus, profile, offsets, station_hour, station_mean, overall):
+        self.magnus, self.profile_model = magnus, profile
+        self.offsets, self.station_hour, self.station_mean, self.overall = offsets, station_hour, station_mean, overall
+
+    def _with_profile(self, rows: DataFrame) -> DataFrame:
+        return (rows.join(self.station_hour, ["stationId", "hod"], "left")
+                .join(self.station_mean, "stationId", "left")
+                .withColumn("profile", F.coalesce("station_hour_mean", "station_mean", F.lit(self.overall))))
+
+    def transform(self, readings: DataFrame) -> DataFrame:
+        rows = self._with_profile(_features(readings))
+        rows = rows.join(self.offsets, "stationId", "left").fillna({"station_offset": 0.0})
+        with_magnus = rows.where(F.col("magnus").isNotNull())
+        without = rows.where(F.col("magnus").isNull())
+        a = (self.magnus.transform(with_magnus).withColumn("method", F.lit("magnus")) if self.magnus is not None
+             else None)
+        b = self.profile_model.transform(without).withColumn("method", F.lit("profile"))
+        out = b if a is None else a.drop("features").unionByName(b.drop("features"))
+        return out.withColumnRenamed("prediction", "predicted_temp")
+
+
+def fit_imputer(train: DataFrame) -> Imputer:
+    rows = _features(train).where(F.col("tempInDegC").isNotNull())
+    station_hour = rows.groupBy("stationId", "hod").agg(F.avg("tempInDegC").alias("station_hour_mean"))
+    station_mean = rows.groupBy("stationId").agg(F.avg("tempInDegC").alias("station_mean"))
+    overall = rows.agg(F.avg("tempInDegC")).first()[0] or 0.0
+    magnus_rows = rows.where(F.col("magnus").isNotNull())
+    offsets = magnus_rows.groupBy("stationId").agg(
+        F.avg(F.col("tempInDegC") - F.col("magnus")).alias("station_offset"))
+    magnus = None
+    if not magnus_rows.isEmpty():
+        magnus = Pipeline(stages=[VectorAssembler(inputCols=_MAGNUS_FEATURES, outputCol="features"),
+                                  LinearRegression(featuresCol="features", labelCol="tempInDegC", regParam=1e-6)]
+                          ).fit(magnus_rows.join(offsets, "stationId"))
+    imputer = Imputer(magnus, None, offsets, station_hour, station_mean, overall)
+    profile_rows = imputer._with_profile(rows)
+    imputer.profile_model = Pipeline(stages=[
+        VectorAssembler(inputCols=_PROFILE_FEATURES, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="tempInDegC", regParam=1e-3)]).fit(profile_rows)
+    return imputer
+
+
+def impute(readings: DataFrame, imputer: Imputer) -> DataFrame:
+    """Predicted temperature for each reading, with the model that made it."""
+    return imputer.transform(readings)
 
 
 def anomalies(readings: DataFrame, z_limit: float = 5.0, jump_limit: float = 15.0,

@@ -17,10 +17,10 @@ def impute_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is fitted on readings that have a temperature.
     """
     rows = models.readings_with_dewpoint(table(spark, data_dir, "observation_landing"))
-    model, offsets = models.fit_imputer(rows.where(F.col("tempInDegC").isNotNull()))
+    imputer = models.fit_imputer(rows.where(F.col("tempInDegC").isNotNull()))
     missing = rows.where(F.col("tempInDegC").isNull())
-    return models.impute(missing, model, offsets).select(
-        "stationId", "observationTime", "dewpointInDegC", "relHumidityInPct", "predicted_temp")
+    return models.impute(missing, imputer).select(
+        "stationId", "observationTime", "dewpointInDegC", "relHumidityInPct", "predicted_temp", "method")
 
 
 def detect_anomalous_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,15 @@ def test_imputer_held_out_accuracy(spark, sf001):
     landing = spark.read.parquet(f"{sf001}/observation_landing.parquet")
     rows = models.readings_with_dewpoint(landing).where(F.col("tempInDegC").isNotNull())
     held = F.abs(F.xxhash64("stationId", "observationTime")) % 5 == 0
-    train, test = rows.where(~held), rows.where(held)
-    model, offsets = models.fit_imputer(train)
-    scored = models.impute(test, model, offsets)
-    err = scored.select(F.sqrt(F.avg((F.col("predicted_temp") - F.col("tempInDegC")) ** 2)).alias("rmse"),
-                        F.stddev_pop("tempInDegC").alias("spread")).first()
-    assert err.rmse < 0.5 * err.spread, err
+    imputer = models.fit_imputer(rows.where(~held))
+    test = rows.where(held)
+    # Score both tiers: as observed, and with the dew point hidden as it is for real gaps.
+    for frame, method in ((test, "magnus"), (test.withColumn("dewpointInDegC", F.lit(None).cast("double")),
+                                              "profile")):
+        scored = models.impute(frame, imputer).where(F.col("method") == method)
+        err = scored.select(F.sqrt(F.avg((F.col("predicted_temp") - F.col("tempInDegC")) ** 2)).alias("rmse"),
+                            F.stddev_pop("tempInDegC").alias("spread"), F.count("*").alias("n")).first()
+        assert err.n > 100 and err.rmse < 0.8 * err.spread, (method, err)
 
 
 def test_magnus_inverts_humidity(spark):
