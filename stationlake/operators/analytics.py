@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.times import utc_day
 from stationlake.operators.sequences import carry_first, carry_last, day_bucket, trailing_window
+from stationlake.session import materialize
 
 HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
@@ -154,7 +155,8 @@ def interpolate_missing(readings: DataFrame) -> DataFrame:
     point = F.when(F.col("_anchor") == 1, F.struct(F.col("observationTime").alias("ts"), F.col("_t").alias("v")))
     # At equal times a gap sorts before anchors when looking back and after them when looking ahead,
     # so an anchor at the gap's own time is never its neighbour.
-    line = carry_last(line, "stationId", "_b", [F.col("observationTime"), F.col("_anchor")], point, "_prev")
+    line = materialize(carry_last(line, "stationId", "_b", [F.col("observationTime"), F.col("_anchor")], point,
+                                  "_prev"))
     line = carry_first(line, "stationId", "_b", [F.col("observationTime"), -F.col("_anchor")], point, "_next")
     t = F.unix_micros("observationTime")
     t0, t1 = F.unix_micros("_prev.ts"), F.unix_micros("_next.ts")

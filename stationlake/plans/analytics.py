@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators import analytics, dimensions
 from stationlake.operators.entities import readings
+from stationlake.session import materialize
 from stationlake.plans.common import (
     GEOGRAPHY_SQL,
     READINGS_SQL,
@@ -21,9 +22,10 @@ from stationlake.plans.common import (
 TREND_ORIGIN = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
 
-def _readings_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def _readings_with_state(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
     obs, st = tables(spark, data_dir, "observation_landing", "station_landing")
-    return analytics.with_state(readings(obs), dimensions.station_states(st))
+    rows = analytics.with_state(readings(obs), dimensions.station_states(st))
+    return materialize(rows) if reused else rows
 
 
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +53,12 @@ def hourly_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, data_dir: str, hours: float = 3) -> DataFrame:
     """Outages: gaps longer than ``hours`` between consecutive readings of a station."""
-    return analytics.reading_gaps(observation_readings(spark, data_dir), hours)
+    return analytics.reading_gaps(observation_readings(spark, data_dir, reused=True), hours)
 
 
 def largest_temperature_jumps(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` largest temperature changes between consecutive readings of one station."""
-    return analytics.largest_jumps(observation_readings(spark, data_dir), k)
+    return analytics.largest_jumps(observation_readings(spark, data_dir, reused=True), k)
 
 
 def top_stations_by_readings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -66,7 +68,7 @@ def top_stations_by_readings(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def hottest_station_per_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each state and day, the station or stations with the highest temperature."""
-    return analytics.hottest_stations(_readings_with_state(spark, data_dir))
+    return analytics.hottest_stations(_readings_with_state(spark, data_dir, reused=True))
 
 
 def rolling_24h_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def station_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing temperatures filled by linear interpolation in time within a station."""
-    return analytics.interpolate_missing(observation_readings(spark, data_dir))
+    return analytics.interpolate_missing(observation_readings(spark, data_dir, reused=True))
 
 
 def approx_distinct_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

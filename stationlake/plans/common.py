@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators.entities import project_observation, readings
-from stationlake.session import read_table, spread, use_utc
+from stationlake.session import materialize, read_table, spread, use_utc
 
 
 # Inputs whose rows carry nested text to decode (CPU-bound per row).
@@ -26,9 +26,14 @@ def projected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_observation(table(spark, data_dir, "observation_landing"))
 
 
-def observation_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct readings of the observation landing (see ``operators.entities.readings``)."""
-    return readings(table(spark, data_dir, "observation_landing"))
+def observation_readings(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """Distinct readings of the observation landing (see ``operators.entities.readings``).
+
+    ``reused``: the job reads the readings more than once, so they are written
+    once to the shared checkpoint folder first.
+    """
+    rows = readings(table(spark, data_dir, "observation_landing"))
+    return materialize(rows) if reused else rows
 
 
 # Reference SQL (DuckDB dialect) building blocks, used to state what the jobs return.

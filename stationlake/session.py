@@ -95,3 +95,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    For inputs a job reads several times (self-joins, model fitting): later reads
+    come from the written rows instead of repeating the scan and cell decoding,
+    and the lineage is cut, so a lost executor does not recompute from the landing.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
