@@ -100,7 +100,7 @@ def append_new_observations(observations: DataFrame, table_name: str, path: str
     return load(fresh.select(*OBSERVATION_COLUMNS), table_name, "append", path=path)
 
 
-def _seed_table(spark: SparkSession, df: DataFrame, label: str) -> str:
+def seed_table(spark: SparkSession, df: DataFrame, label: str) -> str:
     """Create a fresh catalog table holding ``df`` under the shared folder; returns its name."""
     path = new_path(spark, label)
     name = f"{label}_{path.rsplit('-', 1)[-1]}"
@@ -111,7 +111,7 @@ def _seed_table(spark: SparkSession, df: DataFrame, label: str) -> str:
 def append_observations_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation table after appending landed observations it does not hold yet."""
     landing, curated = tables(spark, data_dir, "observation_landing", "observation_curated")
-    target = _seed_table(spark, curated, "observation")
+    target = seed_table(spark, curated, "observation")
     append_new_observations(entities.project_observation(landing), target)
     return scan_table(spark, target)
 
@@ -183,7 +183,7 @@ def process_landing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each curated table after processing the landing zone once."""
     st, co, of, obs, curated = tables(spark, data_dir, "station_landing", "county_landing", "office_landing",
                                       "observation_landing", "observation_curated")
-    names = {"observation": _seed_table(spark, curated, "observation")}
+    names = {"observation": seed_table(spark, curated, "observation")}
     for entity in ("station", "county", "office"):
         names[entity] = f"{entity}_{new_path(spark, entity).rsplit('-', 1)[-1]}"
     paths = {e: new_path(spark, e) for e in ("station", "county", "office")}

@@ -16,7 +16,7 @@ from stationlake.plans.curation import (
     PROJECT_COUNTY_SQL,
     PROJECT_OBSERVATION_SQL,
     PROJECT_STATION_SQL,
-    _seed_table,
+    seed_table,
 )
 from stationlake.session import new_path
 from stationlake.sources.catalog import scan_table
@@ -55,7 +55,7 @@ def append_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a table holding curated observations with the county projection (rows and schema)."""
     county, curated = tables(spark, data_dir, "county_landing", "observation_curated")
-    name = _seed_table(spark, curated, "overwritten")
+    name = seed_table(spark, curated, "overwritten")
     load(entities.project_county(county), name, "overwrite")
     return scan_table(spark, name)
 
@@ -63,7 +63,7 @@ def load_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert projected observations by position into a table holding the curated observations."""
     landing, curated = tables(spark, data_dir, "observation_landing", "observation_curated")
-    name = _seed_table(spark, curated, "appended")
+    name = seed_table(spark, curated, "appended")
     load(entities.project_observation(landing), name, "append")
     return scan_table(spark, name)
 
@@ -82,7 +82,7 @@ def load_create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty a table holding curated observations and refill it, keeping its schema."""
     landing, curated = tables(spark, data_dir, "observation_landing", "observation_curated")
-    name = _seed_table(spark, curated, "reloaded")
+    name = seed_table(spark, curated, "reloaded")
     load(entities.project_observation(landing), name, "append", truncate=True)
     return scan_table(spark, name)
 
@@ -90,7 +90,7 @@ def load_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_empty_load(spark: SparkSession, data_dir: str, day: str = "2030-01-01") -> DataFrame:
     """Overwrite-load one day's observations; a day without rows leaves the table untouched."""
     landing, curated = tables(spark, data_dir, "observation_landing", "observation_curated")
-    name = _seed_table(spark, curated, "guarded")
+    name = seed_table(spark, curated, "guarded")
     near = landing.where(iso_text_near_day("timestamp", day))
     rows = in_utc_day(entities.project_observation(near), "observationTime", dt.date.fromisoformat(day))
     load(rows, name, "overwrite")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import iso_text_near_day
 from stationlake.operators import selection
 from stationlake.operators.entities import project_observation
-from stationlake.plans.common import PROJECTED_OBSERVATION_SQL, projected_observations, sql_segment, table, tables
+from stationlake.plans.common import PROJECTED_OBSERVATION_SQL, sql_segment, table, tables
 
 
 def stations_in_states(spark: SparkSession, data_dir: str, states: str = "CA,AZ") -> DataFrame:

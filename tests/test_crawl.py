@@ -161,7 +161,7 @@ def test_observation_requests_accept_string_list_or_frame(spark):
 
 
 def test_processing_twice_adds_nothing(spark, sf001):
-    from stationlake.plans.curation import _seed_table, process_landing
+    from stationlake.plans.curation import seed_table, process_landing
     from stationlake.session import new_path
 
     def t(name):
@@ -169,7 +169,7 @@ def test_processing_twice_adds_nothing(spark, sf001):
 
     landings = {"station": t("station_landing"), "county": t("county_landing"), "office": t("office_landing"),
                 "observation": t("observation_landing")}
-    names = {"observation": _seed_table(spark, t("observation_curated"), "observation")}
+    names = {"observation": seed_table(spark, t("observation_curated"), "observation")}
     for entity in ("station", "county", "office"):
         names[entity] = f"{entity}_{new_path(spark, entity).rsplit('-', 1)[-1]}"
     paths = {e: new_path(spark, e) for e in ("station", "county", "office")}
