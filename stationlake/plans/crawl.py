@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators import crawl, ingest
@@ -165,11 +165,15 @@ def fetch_api_responses(spark: SparkSession, data_dir: str, retries: int = 2, pa
     failed with a 5xx and later succeeded is retried and ends with its success.
     """
     responses = table(spark, data_dir, "api_responses")
+    key = [(F.col("run_id") / 100).cast("bigint").alias("target_day"), "kind", "request_key", "url"]
+    keyed = responses.select(*key, "fetched_at", "response_id", "status", "reason", "body")
+    # A request is sent at most retries + 1 times, so only its first retries + 1 answers can be
+    # replayed; keeping those bounds what each request carries, however often a key was fetched.
+    order = Window.partitionBy("target_day", "kind", "request_key", "url").orderBy("fetched_at", "response_id")
+    first_answers = keyed.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= retries + 1)
     answer = F.struct(F.col("status"), F.col("reason"), F.col("body"))
-    requests = (responses.groupBy((F.col("run_id") / 100).cast("bigint").alias("target_day"), "kind",
-                                  "request_key", "url")
-                .agg(F.sort_array(F.collect_list(F.struct("fetched_at", "response_id", answer.alias("a"))))
-                     .alias("_answers"))
+    requests = (first_answers.groupBy("target_day", "kind", "request_key", "url")
+                .agg(F.sort_array(F.collect_list(F.struct("_n", answer.alias("a")))).alias("_answers"))
                 .select("target_day", "kind", "request_key", "url",
                         F.transform("_answers", lambda x: x["a"]).alias("recorded")))
     fetched = fetch(requests, RecordedTransport("recorded"), parallelism=parallelism, retries=retries)

@@ -207,3 +207,23 @@ def test_processing_fails_on_a_header_lacking_a_needed_column(spark, scratch):
     names = {e: f"{e}_{scratch.rsplit('-', 1)[-1]}" for e in ("station", "county", "office", "observation")}
     with pytest.raises(Exception, match="landed header does not match"):
         process_landing_folders(spark, f"{scratch}/landing", names)
+
+
+def test_replayed_fetch_uses_at_most_the_attempts_it_can_make(spark, scratch):
+    import datetime as dt
+
+    from stationlake.plans.crawl import fetch_api_responses
+
+    t0 = dt.datetime(2026, 3, 25, 1, 0, tzinfo=dt.timezone.utc)
+    # Made-up recorded responses: key A failed four times before succeeding; key B succeeded at once.
+    rows = [(i, 2026032401, "county", "A", "https://h/zones/county/A", 503, "Busy", "{}", t0 + dt.timedelta(minutes=i))
+            for i in range(4)]
+    rows += [(4, 2026032401, "county", "A", "https://h/zones/county/A", 200, "OK", "{}", t0 + dt.timedelta(minutes=9)),
+             (5, 2026032401, "county", "B", "https://h/zones/county/B", 200, "OK", "{}", t0)]
+    cols = ("response_id bigint, run_id bigint, kind string, request_key string, url string, status int, "
+            "reason string, body string, fetched_at timestamp")
+    spark.createDataFrame(rows, cols).write.parquet(f"{scratch}/api_responses.parquet")
+    out = {r.request_key: (r.status, r.attempts) for r in fetch_api_responses(spark, scratch, retries=2).collect()}
+    assert out == {"A": (503, 3), "B": (200, 1)}
+    out = {r.request_key: (r.status, r.attempts) for r in fetch_api_responses(spark, scratch, retries=4).collect()}
+    assert out == {"A": (200, 5), "B": (200, 1)}
