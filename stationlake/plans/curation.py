@@ -97,7 +97,10 @@ def append_new_observations(observations: DataFrame, table_name: str, path: str
                                   range_column="observationTime")
     else:
         fresh = new_readings_only(observations, observations.limit(0), READING_KEY)
-    return load(fresh.select(*OBSERVATION_COLUMNS), table_name, "append", path=path)
+    # Sorting each written file by time keeps its Parquet statistics narrow, so the time-range
+    # filter of later loads skips the row groups they cannot collide with.
+    return load(fresh.select(*OBSERVATION_COLUMNS).sortWithinPartitions("observationTime"), table_name,
+                "append", path=path)
 
 
 def seed_table(spark: SparkSession, df: DataFrame, label: str) -> str:
