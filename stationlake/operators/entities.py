@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.cells import ADDRESS, MEASUREMENT, QUANTITY, decode_cell, finite
 from stationlake.functions.times import parse_iso_utc, parse_stamp
-from stationlake.functions.urls import last_segment, url_id, url_suffix
+from stationlake.functions.urls import url_id, url_suffix
 
 # Columns of the curated tables, in order.
 STATION_COLUMNS = ["id", "name", "ingestionDatetime"]
@@ -91,8 +91,3 @@ def readings(landing: DataFrame) -> DataFrame:
     projected = project_observation(landing).where(
         F.col("stationId").isNotNull() & F.col("observationTime").isNotNull())
     return projected.groupBy(*READING_KEY).agg(F.min("ingestionDatetime").alias("ingestionDatetime"))
-
-
-def station_county_id(county_url) -> "F.Column":
-    """County id of a station: the text after the last '/' of its county URL."""
-    return last_segment(county_url)

@@ -12,9 +12,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import STAMP
 from stationlake.operators.crawl import ENTITY_OF_KIND
-from stationlake.operators.records import align, first_record_keys, ok_responses, rejected_responses, unwrap
+from stationlake.operators.records import align, first_record_keys, ok_responses, rejected_responses, stamp, unwrap
 from stationlake.operators.sinks import CSV_WRITE_OPTIONS, land_days, land_snapshot
 
 log = logging.getLogger("stationlake")
@@ -47,8 +46,7 @@ def entity_records(staged: DataFrame, kind: str) -> DataFrame:
 def landing_rows(records: DataFrame, stamp_col, columns: list[str] | None = None) -> DataFrame:
     """Records aligned to the first record's keys (or ``columns``), with ``ingestionDatetime`` last."""
     cols = columns if columns is not None else first_record_keys(records, ["response_id", "pos"])
-    rows = align(records, cols, keep=["run_id"])
-    return rows.withColumn("ingestionDatetime", F.date_format(F.date_trunc("second", stamp_col), STAMP))
+    return stamp(align(records, cols, keep=["run_id"]), stamp_col)
 
 
 def first_keys_by_kind(staged: DataFrame) -> dict[str, list[str]]:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators import crawl, ingest
-from stationlake.operators.records import ok_responses, unwrap
+from stationlake.operators.records import align, first_record_keys, ok_responses, stamp, unwrap
+from stationlake.operators.sinks import land_days
 from stationlake.plans.common import table, tables
 from stationlake.session import new_path
 from stationlake.sources.http import RecordedTransport, fetch
@@ -138,11 +139,10 @@ def backfill_days(spark: SparkSession, responses: DataFrame, runs: DataFrame, ro
     staged = ingest.stage_items(picked, new_path(spark, "staged-backfill"))
     records = (ingest.entity_records(staged, "observations")
                .join(chosen.select("run_id", "run_ts", "target_day"), "run_id"))
-    cols = ingest.first_record_keys(records, ["response_id", "pos"])
+    cols = first_record_keys(records, ["response_id", "pos"])
     if cols:
-        rows = ingest.align(records, cols, keep=["run_ts", "target_day"])
-        rows = rows.withColumn("ingestionDatetime", F.date_format(F.date_trunc("second", "run_ts"), "yyyy-MM-dd HH:mm:ss"))
-        ingest.land_days(rows.drop("run_ts").withColumnRenamed("target_day", "day"), f"{root}/observations")
+        rows = stamp(align(records, cols, keep=["run_ts", "target_day"]), F.col("run_ts"))
+        land_days(rows.drop("run_ts").withColumnRenamed("target_day", "day"), f"{root}/observations")
     counts = records.groupBy("target_day").agg(F.count("*").alias("records"))
     return (in_range.select("target_day").distinct()
             .join(chosen.select("target_day", "run_id"), "target_day", "left")
