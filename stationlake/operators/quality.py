@@ -217,3 +217,12 @@ def station_last_seen(landing: DataFrame) -> DataFrame:
                          F.lit(last_day).cast("date").alias("last_landing_day"),
                          F.date_diff(F.lit(last_day).cast("date"), utc_day("last_reading")).cast("int")
                          .alias("silent_days"))
+
+
+def dewpoint_consistency(readings_with_dewpoint: DataFrame) -> DataFrame:
+    """Per station and UTC day: readings with both temperature and dew point, and how many put the
+    dew point above the air temperature (physically implausible; a sensor or transcription fault)."""
+    both = F.col("tempInDegC").isNotNull() & F.col("dewpointInDegC").isNotNull()
+    return (readings_with_dewpoint.groupBy("stationId", utc_day("observationTime").alias("day"))
+            .agg(F.count(F.when(both, 1)).alias("checked"),
+                 F.count(F.when(both & (F.col("dewpointInDegC") > F.col("tempInDegC")), 1)).alias("dew_above_air")))

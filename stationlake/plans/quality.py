@@ -190,3 +190,22 @@ SELECT stationId, arg_max(ts, (ts, source_file)) AS last_reading,
        any_value(d.last_landing_day) AS last_landing_day,
        CAST(date_diff('day', {sql_utc_day('max(ts)')}, any_value(d.last_landing_day)) AS INT) AS silent_days
 FROM r, d WHERE stationId IS NOT NULL AND ts IS NOT NULL GROUP BY stationId"""
+
+
+def dewpoint_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day: readings whose dew point exceeds the air temperature."""
+    from stationlake.operators.models import readings_with_dewpoint
+
+    return quality.dewpoint_consistency(readings_with_dewpoint(table(spark, data_dir, "observation_landing")))
+
+
+DEWPOINT_CONSISTENCY_SQL = f"""
+SELECT stationId, {sql_utc_day('observationTime')} AS day,
+       count(*) FILTER (WHERE t IS NOT NULL AND d IS NOT NULL) AS checked,
+       count(*) FILTER (WHERE d > t) AS dew_above_air
+FROM (SELECT DISTINCT {sql_iso_ts('timestamp')} AS observationTime, {sql_segment('station')} AS stationId,
+             {sql_value('elevation')} AS e, {sql_value('temperature')} AS t, {sql_value('windSpeed')} AS w,
+             {sql_value('relativeHumidity')} AS h, {sql_value('dewpoint')} AS d
+      FROM observation_landing)
+WHERE stationId IS NOT NULL AND observationTime IS NOT NULL
+GROUP BY 1, 2"""
