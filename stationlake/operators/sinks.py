@@ -114,7 +114,9 @@ def new_readings_only(df: DataFrame, existing: DataFrame, key: list[str], order:
     old_rows = existing.select(*key)
     if range_column is not None:
         bounds = df.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi"),
-                        F.max(F.col(range_column).isNull()).alias("nulls")).first()
+                        F.max(F.col(range_column).isNull()).alias("nulls"), F.count(F.lit(1)).alias("rows")).first()
+        log.info("checking %d incoming rows against existing rows between %s and %s",
+                 bounds["rows"], bounds["lo"], bounds["hi"])
         within = F.lit(False)
         if bounds["lo"] is not None:
             within = (F.col(range_column) >= F.lit(bounds["lo"])) & (F.col(range_column) <= F.lit(bounds["hi"]))

@@ -126,8 +126,8 @@ def process_landing(spark: SparkSession, landings: dict[str, DataFrame], tables_
     Station, county and office tables are replaced by their projections; new
     observation rows are appended without repeating rows already loaded. A
     landing with no rows leaves its table as it was. Rows read per snapshot
-    landing are logged from the load itself (``observe``), and each table's
-    size after the load. Returns the row count of each table after the load.
+    landing are logged from the load itself (``observe``), observation rows from
+    the pass that bounds the append, and each table's size after the load. Returns the row count of each table after the load.
     """
     paths = paths or {}
     projections = {"station": entities.project_station, "county": entities.project_county,
@@ -144,7 +144,6 @@ def process_landing(spark: SparkSession, landings: dict[str, DataFrame], tables_
         load(projections[entity](counted), tables_by_entity[entity], "overwrite", path=paths.get(entity),
              skip_empty=False)
         log.info("read %s %s landing rows", seen.get.get("rows"), entity)
-    log.info("read %d observation landing rows", landings["observation"].count())
     append_new_observations(entities.project_observation(landings["observation"]), tables_by_entity["observation"],
                             paths.get("observation"))
     counts = {}
