@@ -152,3 +152,28 @@ def test_inferred_types_are_optional(spark, scratch):
     typed = read_landing(spark, path, ["id", "v", "f", "ts"], infer=True)
     assert [t for _, t in typed.dtypes] == ["bigint", "double", "boolean", "timestamp"]
     assert sorted(r.id for r in typed.collect()) == [123, 124]
+
+
+def test_quarantine_and_load_split(spark, scratch):
+    from stationlake.plans.quality import quarantine_and_load
+    from stationlake.streaming.files import OBSERVATION_LANDING_COLUMNS
+
+    good = '{"unitCode": "wmoUnit:degC", "value": 1.5, "qualityControl": "V"}'
+    empty = '{"unitCode": "wmoUnit:degC", "value": null, "qualityControl": "Z"}'
+
+    def row(ts, station, temp):
+        # Made-up landed observation row.
+        return ("20260301_observations.csv", ts, station, good, temp, good, good, good, good, "Clear", "",
+                "2026-03-02 00:30:00")
+
+    rows = [row("2026-03-01T10:53:00+00:00", "https://h/stations/S1", good),
+            row("2026-03-01T11:53:00+00:00", "https://h/stations/S1", empty),        # null value passes
+            row("2026-03-01 12:53", "https://h/stations/S1", good),                  # bad_timestamp
+            row("2026-03-01T13:53:00+00:00", "https://h/stations/", "junk"),         # no_station first
+            row("2026-03-01T14:53:00+00:00", "https://h/stations/S2", "{'value': ")]  # bad_cell
+    landing = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in OBSERVATION_LANDING_COLUMNS))
+    name = "validated_" + scratch.rsplit("-", 1)[-1]
+    quarantined = quarantine_and_load(landing, f"{scratch}/quarantine", name, f"{scratch}/table")
+    assert sorted(r.reason for r in quarantined.collect()) == ["bad_cell", "bad_timestamp", "no_station"]
+    loaded = spark.table(name)
+    assert loaded.count() == 2 and loaded.where("tempInDegC IS NULL").count() == 1
