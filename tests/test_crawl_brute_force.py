@@ -156,3 +156,18 @@ def test_backfill_days(spark, data_dir):
         want[day] = (run_id, sum(1 for b in mine.body for _, item, _ in _items(b) if item is not None))
     got = {r.target_day: (r.run_id, r.records) for r in crawl.backfill_observation_days(spark, data_dir).collect()}
     assert got == want
+
+
+def test_union_of_station_batches(spark, data_dir):
+    landing = pd.read_parquet(f"{data_dir}/station_landing.parquet")
+    want = Counter(("landing", r.stationIdentifier, r.name, r.county, r.elevation, None)
+                   for r in landing.itertuples())
+    for r in _responses(data_dir).itertuples():
+        if r.status != 200 or r.kind != "stations":
+            continue
+        for _, item, _ in _items(r.body):
+            if item is not None:
+                want[("api", item.get("stationIdentifier"), item.get("name"), item.get("county"), None,
+                      r.response_id)] += 1
+    got = Counter(tuple(x) for x in crawl.union_station_batches(spark, data_dir).collect())
+    assert got == want
