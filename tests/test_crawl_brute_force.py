@@ -7,7 +7,7 @@ from collections import Counter, OrderedDict
 import pandas as pd
 import pytest
 
-from stationlake.plans import crawl
+from stationlake.plans import crawl, models
 
 
 def _items(body):
@@ -171,3 +171,27 @@ def test_union_of_station_batches(spark, data_dir):
                       r.response_id)] += 1
     got = Counter(tuple(x) for x in crawl.union_station_batches(spark, data_dir).collect())
     assert got == want
+
+
+def test_align_to_first_record(spark, data_dir):
+    items = []
+    for r in _responses(data_dir).sort_values("response_id").itertuples():
+        if r.status == 200 and r.kind == "stations":
+            items += [(r.response_id, pos, item) for pos, item, _ in _items(r.body) if item is not None]
+    items.sort(key=lambda x: (x[0], x[1]))
+    keys = list(items[0][2].keys())
+    got = models.align_records_to_first(spark, data_dir)
+    assert got.columns == ["response_id", "pos", *keys]
+    rows = {(r["response_id"], r["pos"]): r for r in got.collect()}
+    assert len(rows) == len(items)
+    for rid, pos, item in items:
+        for k in keys:
+            cell = rows[(rid, pos)][k]
+            if k not in item or item[k] is None:
+                assert cell is None
+            elif isinstance(item[k], (dict, list)):
+                assert json.loads(cell) == json.loads(json.dumps(item[k]))
+            elif isinstance(item[k], str):
+                assert cell == item[k]
+            else:
+                assert float(cell) == float(item[k])
