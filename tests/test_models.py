@@ -51,3 +51,20 @@ def test_forecast_and_clusters_cover_stations(spark, sf001):
     assert fc.groupBy("stationId").count().where("count > 24").count() == 0
     clusters = models.cluster_profiles(models.climate_profiles(r), k=3)
     assert clusters.select("cluster").distinct().count() == 3
+
+
+def test_forecast_matches_its_formula(spark, sf001):
+    r = readings(spark.read.parquet(f"{sf001}/observation_landing.parquet"))
+    pdf = r.where("tempInDegC IS NOT NULL").select("stationId", "observationTime", "tempInDegC").toPandas()
+    pdf["day"] = pdf.observationTime.dt.date
+    pdf["hod"] = pdf.observationTime.dt.hour
+    got = {(x.stationId, x.forecast_time.replace(tzinfo=None)): x.forecast_temp
+           for x in models.next_day_forecast(r).collect()}
+    import datetime as dt
+    for station, g in pdf.groupby("stationId"):
+        last = g.day.max()
+        recent = g[g.day > last - dt.timedelta(days=7)]
+        shift = recent[recent.day == last].tempInDegC.mean() - recent.tempInDegC.mean()
+        for hod, h in recent.groupby("hod"):
+            when = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(hod))
+            assert math.isclose(got[(station, when)], h.tempInDegC.mean() + shift, abs_tol=1e-9)
