@@ -1,9 +1,9 @@
 """Link graphs between landed stations, counties and offices.
 
-Both jobs iterate joins until nothing changes; each round's result is
-checkpointed to the shared checkpoint folder so the lineage stays one round deep.
-The number of rounds is the graph's depth (station -> county -> office -> parent
-offices), not its size.
+Both jobs iterate joins until nothing changes, however many rounds that takes; each
+round's result is written to the shared folder so the lineage stays one round deep.
+The closure takes as many rounds as the longest chain of links. Components contract
+the graph instead, so their rounds grow with the logarithm of its size.
 """
 
 from __future__ import annotations
@@ -12,12 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.urls import API_HOST, last_segment, url_suffix
-from stationlake.session import shared_dir
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from stationlake.session import materialize
 
 
 def link_edges(station_landing: DataFrame, county_landing: DataFrame, office_landing: DataFrame,
@@ -42,22 +37,18 @@ def landed_urls(station_landing: DataFrame, county_landing: DataFrame, office_la
             .where(F.col("url").isNotNull()).distinct())
 
 
-def link_closure(seeds: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def link_closure(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first closure: every URL reachable from ``seeds`` with its fewest-link depth."""
-    visited = _checkpointed(seeds.select("url").distinct().withColumn("depth", F.lit(0)))
-    frontier = visited
+    edges = materialize(edges.select("src", "dst"))
+    frontier = visited = materialize(seeds.select("url").distinct().withColumn("depth", F.lit(0)))
     depth = 0
-    while depth < max_rounds:
+    while not frontier.isEmpty():
         depth += 1
         reached = (frontier.join(edges, frontier["url"] == edges["src"])
                    .select(F.col("dst").alias("url")).distinct())
-        new = reached.join(visited, "url", "left_anti").withColumn("depth", F.lit(depth))
-        new = _checkpointed(new)
-        if new.isEmpty():
-            break
-        visited = _checkpointed(visited.unionByName(new))
-        frontier = new
-    return visited.withColumn("depth", F.col("depth").cast("int"))
+        frontier = materialize(reached.join(visited, "url", "left_anti").withColumn("depth", F.lit(depth)))
+        visited = visited.unionByName(frontier)
+    return visited
 
 
 def component_edges(station_landing: DataFrame, county_landing: DataFrame, office_landing: DataFrame) -> DataFrame:
@@ -74,25 +65,43 @@ def component_edges(station_landing: DataFrame, county_landing: DataFrame, offic
     return station.unionByName(county).unionByName(office).distinct()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components by min-label propagation; the label is the smallest node of the component.
+def connected(edges: DataFrame) -> DataFrame:
+    """Connected components of undirected ``edges`` (a, b): one row (node, component) per linked node.
 
-    Each round a node takes the smallest label among itself and its neighbours;
-    rounds stop when no label changes.
+    The component is its smallest node. Each round every node joins the neighbour that
+    comes first in a random order, drawn anew for the round, and the graph shrinks to the
+    nodes that were joined. Its edges fall by a constant factor a round, whatever the
+    graph's shape, and a node with very many links is only ever aggregated or looked up.
+    Rows with a null end, loops and repeated edges have no effect.
     """
-    both = (edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
-    both = _checkpointed(both)
-    labels = _checkpointed(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                   .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                           (F.col("_offer") < F.col("component")).alias("_changed")))
-        updated = _checkpointed(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    return labels
+    left = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    rounds = []
+    while not left.isEmpty():
+        seed = len(rounds)
+
+        def place(node):
+            return F.struct(F.xxhash64(node, F.lit(seed)).alias("place"), F.col(node).alias("node"))
+
+        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        joined = materialize(both.groupBy("a").agg(F.min(place("b")).alias("first"))
+                             .select(F.col("a").alias("node"), F.least(place("a"), "first")["node"].alias("root")))
+        rounds.append(joined)
+        left = materialize(left.join(joined.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
+                           .join(joined.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b")
+                           .where("_a != _b").select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct())
+    if not rounds:
+        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = rounds.pop()
+    while rounds:
+        later = roots.select(F.col("node").alias("root"), F.col("root").alias("_later"))
+        roots = (rounds.pop().join(later, "root", "left")
+                 .select("node", F.coalesce("_later", "root").alias("root")))
+    roots = materialize(roots)
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+    return roots.join(smallest, "root").select("node", "component")
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component of every node, linked or not; the label is the smallest node of the component."""
+    return (nodes.select("node").distinct().join(connected(edges), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))

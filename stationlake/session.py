@@ -100,11 +100,13 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+    """Write ``df`` once as Parquet to the shared folder and continue from that copy.
 
-    For inputs a job reads several times (self-joins, model fitting): later reads
-    come from the written rows instead of repeating the scan and cell decoding,
-    and the lineage is cut, so a lost executor does not recompute from the landing.
+    For inputs a job reads several times (self-joins, graph rounds, model fitting):
+    later reads come from the written rows instead of repeating the work, with columns
+    pruned and statistics known. The lineage is cut, so a lost executor recomputes
+    from the copy.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
