@@ -70,9 +70,9 @@ def _signals(matcher: ahocorasick.Automaton, text: str) -> tuple[float, float]:
 def learn_lexicon(sample: DataFrame, least_share: float = 0.05, candidates: int = 2000) -> dict[str, float]:
     """Terms that mark the toxic texts of ``sample`` (text, label), with log-odds as weights.
 
-    Terms much likelier in toxic texts are taken one by one, each time the one that covers most
-    of what earlier terms explain least. So a term has to occur in unrelated texts; the private
-    vocabulary of a few copied texts never reaches ``least_share``.
+    Terms much likelier in toxic texts are taken one by one, each time the surest one that covers
+    most of what earlier terms explain least. So a term has to occur in unrelated texts; the
+    private vocabulary of a few copied texts never reaches ``least_share``.
     """
     def count(batches):
         found = {0: Counter(), 1: Counter()}
@@ -85,10 +85,10 @@ def learn_lexicon(sample: DataFrame, least_share: float = 0.05, candidates: int
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if not sizes.get(1):
         return {}
-    ratio = (F.col("toxic") + 0.5) / sizes[1] / ((F.col("clean") + 0.5) / max(1, sizes.get(0, 0)))
+    ratio = F.col("toxic") / sizes[1] / ((F.col("clean") + 1) / max(1, sizes.get(0, 0)))
     counted = map_batches(sample, count, "term string, clean long, toxic long").groupBy("term")
     best = (counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where((F.col("toxic") >= max(3, 0.01 * sizes[1])) & (ratio >= 8))
+            .where((F.col("toxic") >= max(4, 0.02 * sizes[1])) & (ratio >= 20))
             .select("term", "toxic", F.log(ratio).alias("weight")).orderBy(F.desc("toxic"), F.length("term"), "term")
             .limit(candidates).toPandas())
     weight = dict(zip(best["term"], best["weight"]))
@@ -107,9 +107,10 @@ def learn_lexicon(sample: DataFrame, least_share: float = 0.05, candidates: int
     for i, found in enumerate(rows):
         has[i, found] = 1
     left, lexicon, names = np.ones(len(rows), np.float32), {}, list(place)
+    sure = np.array(list(weight.values()))
     while True:
         share = left @ has / left.sum()
-        at = int(share.argmax())
+        at = int((share * sure).argmax())
         if share[at] < least_share:
             return lexicon
         lexicon[names[at]] = float(weight[names[at]])
