@@ -196,11 +196,12 @@ def _span_batch(spans: list[tuple]) -> pa.RecordBatch:
     return batch(row=pa.array(row, pa.int64()), start=pa.array(start, pa.int32()), end=pa.array(end, pa.int32()))
 
 
-def repeated_spans(texts: DataFrame, length: int, max_blocks: int = 256) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, max_blocks: int = 8192) -> DataFrame:
     """(row, start, end) whose union covers exactly the strings of ``length`` bytes that also start elsewhere.
 
     ``texts`` has (row, text) as ``texts_of`` returns them. Spans may overlap. First digits
-    under which more than ``max_blocks`` different blocks meet are not ordered in one task.
+    under which more than ``max_blocks`` different blocks meet, some megabytes, are not ordered
+    in one task.
     """
     long_enough = texts.where(F.octet_length("text") >= length).select("row", "text")
     found = materialize(map_batches(long_enough, _block_rows(length),
