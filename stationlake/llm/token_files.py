@@ -22,12 +22,12 @@ from stationlake.llm.words import WordCache, token_ids
 _caches: dict[int, WordCache] = {}
 
 
-def encode(docs: DataFrame, tokenizer: str, end_id: int | None = None) -> DataFrame:
+def encode(docs: DataFrame, definition_file: str, end_id: int | None = None) -> DataFrame:
     """(doc_id, start, ids) of every row of ``docs``: the tokenizer library's ids of the whole text, then ``end_id``.
 
     ``start`` counts the ids of the rows before it in its partition.
     """
-    definition = read_text(tokenizer)
+    definition = read_text(definition_file)
     specials = specials_of(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     tail = [] if end_id is None else [end_id]
