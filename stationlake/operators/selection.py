@@ -84,7 +84,7 @@ def observation_station_ids(observation_landing: DataFrame) -> DataFrame:
 
 def stations_without_readings(station_landing: DataFrame, observation_landing: DataFrame) -> DataFrame:
     """Distinct station ids with no observation whose URL's last segment equals them."""
-    seen = observation_station_ids(observation_landing).where(F.col("stationId").isNotNull())
+    seen = observation_station_ids(observation_landing).where(F.col("stationId").isNotNull()).distinct()
     return (distinct_ids(station_landing, "stationIdentifier")
             .join(seen, F.col("stationIdentifier") == F.col("stationId"), "left_anti"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators import crawl, ingest
-from stationlake.operators.records import align, first_record_keys, ok_responses, stamp, unwrap
+from stationlake.operators.records import align, ok_responses, stamp, unwrap
 from stationlake.operators.sinks import land_days
 from stationlake.plans.common import table, tables
 from stationlake.session import new_path
@@ -139,10 +139,17 @@ def backfill_days(spark: SparkSession, responses: DataFrame, runs: DataFrame, ro
     staged = ingest.stage_items(picked, new_path(spark, "staged-backfill"))
     records = (ingest.entity_records(staged, "observations")
                .join(chosen.select("run_id", "run_ts", "target_day"), "run_id"))
-    cols = first_record_keys(records, ["response_id", "pos"])
-    if cols:
-        rows = stamp(align(records, cols, keep=["run_ts", "target_day"]), F.col("run_ts"))
-        land_days(rows.drop("run_ts").withColumnRenamed("target_day", "day"), f"{root}/observations")
+    # Each day has the columns of its own run's first record; days with the same header land together.
+    days: dict[tuple, list[str]] = {}
+    firsts = (records.where(F.col("record").isNotNull()).groupBy("target_day")
+              .agg(F.min_by(F.json_object_keys("record"), F.struct("response_id", "pos")).alias("keys")))
+    for row in firsts.collect():  # one short row per day
+        days.setdefault(tuple(row["keys"] or ()), []).append(row["target_day"])
+    for cols, same in days.items():
+        if cols:
+            part = records.where(F.col("target_day").isin(same))
+            rows = stamp(align(part, list(cols), keep=["run_ts", "target_day"]), F.col("run_ts"))
+            land_days(rows.drop("run_ts").withColumnRenamed("target_day", "day"), f"{root}/observations")
     counts = records.groupBy("target_day").agg(F.count("*").alias("records"))
     return (in_range.select("target_day").distinct()
             .join(chosen.select("target_day", "run_id"), "target_day", "left")
@@ -157,7 +164,7 @@ def backfill_observation_days(spark: SparkSession, data_dir: str, first_day: str
     return backfill_days(spark, responses, runs, new_path(spark, "backfill"), first_day, last_day)
 
 
-def fetch_api_responses(spark: SparkSession, data_dir: str, retries: int = 2, parallelism: int = 8) -> DataFrame:
+def fetch_api_responses(spark: SparkSession, data_dir: str, retries: int = 2, parallelism: int | None = None) -> DataFrame:
     """Replay every recorded request through the executor-side fetcher with bounded retries.
 
     Requests are the distinct (target day, kind, key, url) of the recorded

@@ -33,7 +33,7 @@ class UrlTransport:
         self.timeout = timeout
         self.headers = headers or {"Accept": "application/geo+json"}
 
-    def get(self, url: str, row: dict) -> tuple[int, str, str]:
+    def get(self, url: str, row: dict, attempt: int = 1) -> tuple[int, str, str]:
         request = urllib.request.Request(url, headers=self.headers)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as resp:
@@ -52,15 +52,12 @@ class RecordedTransport:
 
     def __init__(self, column: str = "recorded"):
         self.column = column
-        self._attempt: dict[str, int] = {}
 
-    def get(self, url: str, row: dict) -> tuple[int, str, str]:
+    def get(self, url: str, row: dict, attempt: int = 1) -> tuple[int, str, str]:
         answers = row.get(self.column)
         if answers is None or len(answers) == 0:
             raise ConnectionError(f"no recorded answer for {url}")
-        i = self._attempt.get(url, 0)
-        self._attempt[url] = i + 1
-        answer = answers[min(i, len(answers) - 1)]
+        answer = answers[min(attempt, len(answers)) - 1]
         if isinstance(answer, dict):
             return answer["status"], answer["reason"], answer["body"]
         return tuple(answer)
@@ -70,7 +67,7 @@ def _send(transport, url: str, row: dict, retries: int, backoff: float):
     error = None
     for attempt in range(1, retries + 2):
         try:
-            status, reason, body = transport.get(url, row)
+            status, reason, body = transport.get(url, row, attempt)
         except Exception as exc:  # network error: retry, then report
             error = f"{type(exc).__name__}: {exc}"
             status, reason, body = None, None, None

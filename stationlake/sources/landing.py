@@ -21,6 +21,15 @@ def empty_text_frame(spark: SparkSession, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
 
 
+def _header_width(spark: SparkSession, path: str) -> int:
+    """Columns of the widest header under ``path``, counted in the first line of each file."""
+    lines = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_file"),
+                                          F.col("_metadata.file_block_start").alias("_block"),
+                                          F.monotonically_increasing_id().alias("_row")))
+    first = (lines.where("_block = 0").groupBy("_file").agg(F.min_by("value", "_row").alias("header")))
+    return first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 0
+
+
 def read_landing(spark: SparkSession, path: str, columns: list[str], width: int | None = None,
                  partition_columns: list[str] | None = None, infer: bool = False,
                  allow_extra: bool = False) -> DataFrame:
@@ -35,9 +44,9 @@ def read_landing(spark: SparkSession, path: str, columns: list[str], width: int
       (see :func:`infer_types`); by default every column stays text.
     """
     partition_columns = partition_columns or []
-    width = width or (len(columns) if not allow_extra else max(len(columns), 64))
-    positional = ", ".join(f"_c{i} string" for i in range(width))
     try:
+        width = width or max(len(columns), _header_width(spark, path))
+        positional = ", ".join(f"_c{i} string" for i in range(width))
         raw = (spark.read.options(**CSV_READ_OPTIONS).schema(positional).csv(path)
                .select("*", F.col("_metadata.file_path").alias("_file"),
                        F.monotonically_increasing_id().alias("_row")))
@@ -50,12 +59,13 @@ def read_landing(spark: SparkSession, path: str, columns: list[str], width: int
     headers = (rows.groupBy("_file")
                .agg(F.min(F.struct("_row", "_v")).alias("_h"))
                .select("_file", F.col("_h._row").alias("_hrow"),
-                       F.filter(F.col("_h._v"), lambda x: x.isNotNull()).alias("_header")))
+                       F.col("_h._v").alias("_header")))
+    named = F.filter("_header", lambda x: x.isNotNull())  # a blank name keeps its place in the row
     expected = F.array_sort(F.array(*[F.lit(c) for c in columns]))
     if allow_extra:
         headers = headers.withColumn("_ok", F.size(F.array_except(expected, "_header")) == 0)
     else:
-        headers = headers.withColumn("_ok", F.array_sort("_header") == expected)
+        headers = headers.withColumn("_ok", F.array_sort(named) == expected)
     data = rows.join(headers, "_file").where(F.col("_row") > F.col("_hrow"))
     # A file whose header names differ from ``columns`` fails the job when it is read.
     failure = F.raise_error(F.concat(F.lit(f"landed header does not match {columns}: "), F.col("_file")))

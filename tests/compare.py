@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 
+import duckdb
 import pandas as pd
 
 
@@ -50,3 +53,16 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns: list
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), f"row {i}: {ra} != {re}"
             else:
                 assert x == y, f"row {i}: {ra} != {re}"
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB connection with one view per input table of ``data_dir``."""
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def sql_frame(con, sql: str):
+    return con.sql(sql).to_arrow_table().to_pandas()

@@ -1,9 +1,7 @@
-import glob
 import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -51,16 +49,3 @@ def spark():
 def scratch():
     """A fresh folder per test; nothing is removed, each run takes a new one."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with one view per input table of ``data_dir``."""
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def sql_frame(con, sql: str):
-    return con.sql(sql).to_arrow_table().to_pandas()

@@ -2,7 +2,7 @@
 
 import math
 
-from conftest import duck, sql_frame
+from compare import duck, sql_frame
 from stationlake.plans import analytics
 from stationlake.plans.analytics import READINGS_SQL, STATION_STATE_SQL
 from stationlake.plans.common import sql_utc_day
