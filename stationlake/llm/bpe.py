@@ -28,7 +28,7 @@ class Transducer:
     set after the tokens before it, the merges would leave as they are.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 120_000):
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.prefixes = {p: p for token in ranks for p in (token[:i] for i in range(1, len(token)))}
@@ -86,8 +86,10 @@ class Transducer:
         Memory is bounded: with ``max_states`` states in place, further ones are worked out
         each time they are met, and when that has happened often all are built anew.
         """
-        if self.unkept > 4 * self.max_states or len(self.pairs) > 4 * self.max_states:
+        if self.unkept > 4 * self.max_states:
             self._forget()
+        if len(self.pairs) > 2 * self.max_states:
+            self.pairs.clear()
         arcs, number, state, ids = self.arcs, 0, None, []
         for byte in piece:
             arc = None if number is None else arcs.get(number << 8 | byte)
@@ -121,7 +123,7 @@ def _word_encoder(path_ranks: tuple) -> WordCache:
             found.append(ids)
         return found
 
-    return WordCache(encode_words)
+    return WordCache(encode_words, limit=100_000)
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
