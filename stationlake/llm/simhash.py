@@ -65,13 +65,14 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def linked(fps: DataFrame, max_bits: int, max_group: int = 20_000) -> DataFrame:
+def linked(fps: DataFrame, max_bits: int, max_group: int = 20_000, splits: int = 1) -> DataFrame:
     """Pairs (a, b) that join all fingerprints within ``max_bits`` bits of each other, directly or by others.
 
     ``fps`` holds distinct fingerprints (fp). Two that differ in ``max_bits`` bits agree on at
     least two of ``max_bits + 2`` blocks, so each goes to the groups of all its pairs of blocks.
     A group of more than ``max_group`` fingerprints is split further by blocks of its other
-    bits, of which again one must agree, until its groups are small or their bits used up.
+    bits, of which again one must agree, at most ``splits`` times: each time multiplies its rows.
+    Groups that are still large then are compared as they are.
     """
     spark = fps.sparkSession
     blocks = _blocks((1 << 64) - 1, max_bits + 2)
@@ -85,7 +86,7 @@ def linked(fps: DataFrame, max_bits: int, max_group: int = 20_000) -> DataFrame:
                             .select("mask", "pattern"))
         split = {m for m in (r["mask"] for r in large.select("mask").distinct().collect())}
         finer = {_signed(m): [m | x for x in _blocks(~m & (1 << 64) - 1, max_bits + 1) if x]
-                 for m in masks if _signed(m) in split and ~m & (1 << 64) - 1}
+                 for m in masks if _signed(m) in split and splits}
         rest = groups
         if finer:
             rest = groups.join(large.where(F.col("mask").isin(list(finer))), ["mask", "pattern"], "left_anti")
@@ -96,7 +97,7 @@ def linked(fps: DataFrame, max_bits: int, max_group: int = 20_000) -> DataFrame:
         below = spark.createDataFrame([(m, _signed(x)) for m, xs in finer.items() for x in xs], "mask long, finer long")
         groups = (groups.join(large, ["mask", "pattern"]).join(F.broadcast(below), "mask")
                   .select(F.col("finer").alias("mask"), F.col("fp").bitwiseAND(F.col("finer")).alias("pattern"), "fp"))
-        groups = materialize(groups)
+        groups, splits = materialize(groups), splits - 1
         masks = [x for xs in finer.values() for x in xs]
     return found
 
