@@ -31,18 +31,34 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], max_states: int = 120_000):
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {p: p for token in ranks for p in (token[:i] for i in range(1, len(token)))}
+        self.parts: dict[int, tuple[int, ...]] = {}
+        # A tree of all tokens: (node << 8 | byte) to the next node, and the token that ends at a node.
+        self.next: dict[int, int] = {}
+        self.token_at: list[int | None] = [None]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.next.setdefault(node << 8 | byte, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(None)
+            self.token_at[node] = rank
+        self.inner = bytearray(len(self.token_at))
+        for arc in self.next:
+            self.inner[arc >> 8] = 1
         self._forget()
 
     def _forget(self) -> None:
         """Back to the start state alone."""
-        start = (None, ((b"", ()),))
+        start = (None, ((0, ()),))
         self.states, self.numbers, self.arcs, self.pairs, self.unkept = [start], {start: 0}, {}, {}, 0
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Tokens of ``piece`` by the definition: merge the adjacent pair of lowest rank until none is left."""
+    def merge(self, piece: bytes, until: int = 1) -> list[int]:
+        """Tokens of ``piece`` by the definition: merge the adjacent pair of lowest rank while there is one.
+
+        Stops early at ``until`` parts.
+        """
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > until:
             ranked = [self.ranks.get(a + b, len(self.ranks) + 1) for a, b in zip(parts, parts[1:])]
             at = ranked.index(min(ranked))
             if ranked[at] > len(self.ranks):
@@ -50,35 +66,63 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
-    def _stay(self, first: int | None, second: int) -> bool:
-        """Whether two adjacent tokens survive the merges of their joint bytes."""
-        if first is None:
-            return True
-        known = self.pairs.get((first, second))
+    def _parts(self, token: int) -> tuple[int, ...]:
+        """The two tokens whose merge gives ``token``; a single byte has none."""
+        known = self.parts.get(token)
         if known is None:
-            known = self.merge(self.bytes_of[first] + self.bytes_of[second]) == [first, second]
-            self.pairs[first, second] = known
+            text = self.bytes_of[token]
+            known = self.parts[token] = tuple(self.merge(text, 2)) if len(text) > 1 else ()
         return known
 
+    def _stay(self, first: int, second: int) -> bool:
+        """Whether two adjacent tokens survive the merges of their joint bytes.
+
+        Goes back through the merges beside their border, the latest first. A merge across the
+        border would have come first if its rank is below that of the merge that took one of
+        the two neighbours; of equal ranks, the one further left comes first.
+        """
+        ranks, bytes_of = self.ranks, self.bytes_of
+        never = first_taken = second_taken = len(ranks) + 1
+        while True:
+            across = ranks.get(bytes_of[first] + bytes_of[second], never)
+            if across < first_taken and across <= second_taken and across != never:
+                return False
+            left, right = self._parts(first), self._parts(second)
+            if left and (first > second or not right):
+                first, first_taken = left[1], first
+            elif right:
+                second, second_taken = right[0], second
+            else:
+                return True
+
     def _step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
         """State after one more byte, and the tokens that are final by then."""
         last, open_ends = state
-        ends, whole = [], None
-        for suffix, pending in open_ends:
-            suffix += bytes((byte,))
-            token = self.ranks.get(suffix)
-            if whole is None and token is not None and self._stay(pending[-1] if pending else last, token):
-                whole = pending + (token,)
-            if suffix in self.prefixes:
-                ends.append((self.prefixes[suffix], pending))
-        ends.append((b"", whole))
+        ends, whole, pairs = [], None, self.pairs
+        for node, pending in open_ends:
+            node = self.next.get(node << 8 | byte)
+            if node is None:
+                continue
+            if whole is None and (token := self.token_at[node]) is not None:
+                before = pending[-1] if pending else last
+                if before is None:
+                    stays = True
+                elif (stays := pairs.get(pair := before << 32 | token)) is None:
+                    stays = pairs[pair] = self._stay(before, token)
+                if stays:
+                    whole = pending + (token,)
+            if self.inner[node]:
+                ends.append((node, pending))
+        ends.append((0, whole))
+        if len(ends) == 1:
+            return (whole[-1], ((0, ()),)), whole
         shared = 0
         shortest = min([len(p) for _, p in ends])
         while shared < shortest and all([p[shared] == whole[shared] for _, p in ends]):
             shared += 1
         if not shared:
             return (last, tuple(ends)), ()
-        return (whole[shared - 1], tuple([(s, p[shared:]) for s, p in ends])), whole[:shared]
+        return (whole[shared - 1], tuple([(n, p[shared:]) for n, p in ends])), whole[:shared]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split pattern.
@@ -117,6 +161,9 @@ def _word_encoder(path_ranks: tuple) -> WordCache:
     def encode_words(words: list[str]) -> list[list[int]]:
         found = []
         for word in words:
+            if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+                found.append(transducer.encode(word.encode()))  # the split pattern leaves it whole
+                continue
             ids: list[int] = []
             for piece in split(word):
                 ids += transducer.encode(piece.encode())
