@@ -139,27 +139,28 @@ def anomalies(readings: DataFrame, z_limit: float = 5.0, jump_limit: float = 15.
             .drop("n"))
 
 
-def next_day_forecast(readings: DataFrame, history_days: int = 7) -> DataFrame:
-    """Hourly temperature for the day after each station's last reporting day.
+def next_day_forecast(readings: DataFrame, recent_days: int = 7) -> DataFrame:
+    """Temperature at each of the 24 hours of the day after each station's last reporting day.
 
-    Forecast(h) = the station's mean at hour h over its last ``history_days``
-    days, shifted by how much its last day ran above or below that window.
+    Forecast(h) = the station's level over its last ``recent_days`` days, plus how far hour h
+    usually lies from the day's mean. That daily course comes from the station's whole history;
+    an hour it never reported takes the mean course of all stations, or none if no station has it.
     """
-    temps = readings.where(F.col("tempInDegC").isNotNull()).withColumn("day", utc_day("observationTime"))
-    last = temps.groupBy("stationId").agg(F.max("day").alias("last_day"))
-    recent = (temps.join(last, "stationId")
-              .where(F.col("day") > F.date_sub("last_day", history_days))
-              .withColumn("hod", F.hour("observationTime")))
-    profile = recent.groupBy("stationId", "hod", "last_day").agg(F.avg("tempInDegC").alias("hour_mean"))
-    level = recent.groupBy("stationId").agg(
-        F.avg("tempInDegC").alias("window_mean"),
-        F.avg(F.when(F.col("day") == F.col("last_day"), F.col("tempInDegC"))).alias("last_mean"),
-        F.countDistinct("day").alias("basis_days"))
-    shift = F.coalesce(F.col("last_mean") - F.col("window_mean"), F.lit(0.0))
+    temps = (readings.where(F.col("tempInDegC").isNotNull())
+             .select("stationId", utc_day("observationTime").alias("day"), F.hour("observationTime").alias("hod"),
+                     "tempInDegC"))
+    daily = temps.groupBy("stationId", "day").agg(F.avg("tempInDegC").alias("day_mean"))
+    last = daily.groupBy("stationId").agg(F.max("day").alias("last_day"), F.count("*").alias("basis_days"))
+    level = (daily.join(last, "stationId").where(F.col("day") > F.date_sub("last_day", recent_days))
+             .groupBy("stationId", "last_day", "basis_days").agg(F.avg("day_mean").alias("level")))
+    course = (temps.join(daily, ["stationId", "day"]).groupBy("stationId", "hod")
+              .agg(F.avg(F.col("tempInDegC") - F.col("day_mean")).alias("course")))
+    usual = course.groupBy("hod").agg(F.avg("course").alias("usual"))
+    hours = level.withColumn("hod", F.explode(F.sequence(F.lit(0), F.lit(23))))
     start = F.to_timestamp(F.date_add("last_day", 1))
-    return (profile.join(level, "stationId")
+    return (hours.join(course, ["stationId", "hod"], "left").join(usual, "hod", "left")
             .select("stationId", (start + F.make_interval(hours=F.col("hod"))).alias("forecast_time"),
-                    (F.col("hour_mean") + shift).alias("forecast_temp"), "basis_days"))
+                    (F.col("level") + F.coalesce("course", "usual", F.lit(0.0))).alias("forecast_temp"), "basis_days"))
 
 
 def climate_profiles(readings: DataFrame) -> DataFrame:

@@ -48,23 +48,33 @@ def test_forecast_and_clusters_cover_stations(spark, sf001):
     fc = models.next_day_forecast(r)
     stations = r.where("tempInDegC IS NOT NULL").select("stationId").distinct().count()
     assert fc.select("stationId").distinct().count() == stations
-    assert fc.groupBy("stationId").count().where("count > 24").count() == 0
+    assert fc.groupBy("stationId").agg(F.countDistinct("forecast_time").alias("n")).where("n <> 24").count() == 0
+    assert fc.count() == 24 * stations and fc.where("forecast_temp IS NULL").count() == 0
     clusters = models.cluster_profiles(models.climate_profiles(r), k=3)
     assert clusters.select("cluster").distinct().count() == 3
 
 
-def test_forecast_matches_its_formula(spark, sf001):
-    r = readings(spark.read.parquet(f"{sf001}/observation_landing.parquet"))
-    pdf = r.where("tempInDegC IS NOT NULL").select("stationId", "observationTime", "tempInDegC").toPandas()
-    pdf["day"] = pdf.observationTime.dt.date
-    pdf["hod"] = pdf.observationTime.dt.hour
-    got = {(x.stationId, x.forecast_time.replace(tzinfo=None)): x.forecast_temp
-           for x in models.next_day_forecast(r).collect()}
-    import datetime as dt
-    for station, g in pdf.groupby("stationId"):
-        last = g.day.max()
-        recent = g[g.day > last - dt.timedelta(days=7)]
-        shift = recent[recent.day == last].tempInDegC.mean() - recent.tempInDegC.mean()
-        for hod, h in recent.groupby("hod"):
-            when = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(hod))
-            assert math.isclose(got[(station, when)], h.tempInDegC.mean() + shift, abs_tol=1e-9)
+def test_forecast_beats_the_station_mean_on_a_held_out_day(spark, sf001):
+    r = readings(spark.read.parquet(f"{sf001}/observation_landing.parquet")).where("tempInDegC IS NOT NULL")
+    r = r.withColumn("day", F.to_date("observationTime"))
+    last = r.groupBy("stationId").agg(F.max("day").alias("last"))
+    rows = r.join(last, "stationId")
+    past = rows.where("day < last")
+    mean = past.groupBy("stationId").agg(F.avg("tempInDegC").alias("mean"))
+    truth = rows.where("day = last").withColumn("forecast_time", F.date_trunc("hour", "observationTime"))
+    err = (truth.join(models.next_day_forecast(past), ["stationId", "forecast_time"]).join(mean, "stationId")
+           .agg(F.count("*").alias("n"), F.avg(F.abs(F.col("forecast_temp") - F.col("tempInDegC"))).alias("model"),
+                F.avg(F.abs(F.col("mean") - F.col("tempInDegC"))).alias("mean")).first())
+    assert err.n > 50 and err.model < err.mean, err
+
+
+def test_forecast_fills_hours_a_station_never_reported(spark):
+    # Made-up readings: A reports at 0 and 12 h on two days, B only at 0 and 6 h.
+    rows = [("A", f"2026-02-0{d} {h}:00:00", t) for d in (1, 2) for h, t in (("00", 10.0), ("12", 14.0))]
+    rows += [("B", "2026-02-02 00:00:00", 1.0), ("B", "2026-02-02 06:00:00", 3.0)]
+    df = spark.createDataFrame(rows, "stationId string, t string, tempInDegC double").withColumn(
+        "observationTime", F.to_timestamp("t"))
+    got = {(r.stationId, r.forecast_time.hour): r.forecast_temp for r in models.next_day_forecast(df).collect()}
+    assert len(got) == 48
+    assert (got["A", 0], got["A", 12], got["A", 6], got["A", 5]) == (10.0, 14.0, 13.0, 12.0)
+    assert (got["B", 0], got["B", 6], got["B", 12]) == (1.0, 3.0, 4.0)
