@@ -168,3 +168,26 @@ def observation_requests(spark, station_ids, run_ts, limit: int, host: str = API
     return station_id_frame(spark, station_ids).select(
         F.lit("observations").alias("kind"), F.col("stationId").alias("request_key"),
         observation_request_url(F.col("stationId"), start, end, F.lit(limit), host).alias("url"))
+
+
+def station_list_requests(runs: DataFrame, host: str = API_HOST) -> DataFrame:
+    """The station-list request of each run; its key is the query string."""
+    return station_list_urls(runs, host).select(
+        F.lit("stations").alias("kind"), F.substring_index("url", "?", -1).alias("request_key"), "url")
+
+
+def linked_requests(links: DataFrame, column: str, kind: str, endpoint: str, host: str = API_HOST) -> DataFrame:
+    """One ``endpoint/{id}`` request per distinct id that the links in ``column`` end with; null links ask nothing."""
+    ids = links.select(last_segment(column).alias("request_key")).where(F.col("request_key").isNotNull()).distinct()
+    return ids.select(F.lit(kind).alias("kind"), "request_key",
+                      request_url(F.lit(host), F.concat(F.lit(f"{endpoint}/"), "request_key")).alias("url"))
+
+
+def county_requests(stations: DataFrame, host: str = API_HOST) -> DataFrame:
+    """One request per county that a station record links to."""
+    return linked_requests(stations, "county", "county", "zones/county", host)
+
+
+def office_requests(counties: DataFrame, host: str = API_HOST) -> DataFrame:
+    """One request per forecast office that a county record links to."""
+    return linked_requests(counties, "forecastOffice", "office", "offices", host)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.urls import API_HOST
 from stationlake.operators import crawl, ingest
 from stationlake.operators.records import align, ok_responses, stamp, unwrap
 from stationlake.operators.sinks import land_days
 from stationlake.plans.common import table, tables
 from stationlake.session import new_path
-from stationlake.sources.http import RecordedTransport, fetch
+from stationlake.sources.http import RecordedTransport, fetch, persist_responses
 
 LANDING_FOLDERS = {"stations": "stations", "county": "counties", "office": "offices", "observations": "observations"}
 
@@ -164,6 +168,22 @@ def backfill_observation_days(spark: SparkSession, data_dir: str, first_day: str
     return backfill_days(spark, responses, runs, new_path(spark, "backfill"), first_day, last_day)
 
 
+def recorded_answers(responses: DataFrame, key: list, retries: int) -> DataFrame:
+    """Per request (``key`` columns), its recorded answers in fetch order as ``recorded``.
+
+    A request is sent at most retries + 1 times, so only its first retries + 1 answers can be
+    replayed; keeping those bounds what each request carries, however often it was fetched.
+    """
+    keyed = responses.select(*key, "fetched_at", "response_id", "status", "reason", "body")
+    names = keyed.columns[:len(key)]
+    order = Window.partitionBy(*names).orderBy("fetched_at", "response_id")
+    first_answers = keyed.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= retries + 1)
+    answer = F.struct(F.col("status"), F.col("reason"), F.col("body"))
+    return (first_answers.groupBy(*names)
+            .agg(F.sort_array(F.collect_list(F.struct("_n", answer.alias("a")))).alias("_answers"))
+            .select(*names, F.transform("_answers", lambda x: x["a"]).alias("recorded")))
+
+
 def fetch_api_responses(spark: SparkSession, data_dir: str, retries: int = 2, parallelism: int | None = None) -> DataFrame:
     """Replay every recorded request through the executor-side fetcher with bounded retries.
 
@@ -171,22 +191,66 @@ def fetch_api_responses(spark: SparkSession, data_dir: str, retries: int = 2, pa
     responses; each carries its recorded answers in fetch order, so a key that
     failed with a 5xx and later succeeded is retried and ends with its success.
     """
-    responses = table(spark, data_dir, "api_responses")
     key = [(F.col("run_id") / 100).cast("bigint").alias("target_day"), "kind", "request_key", "url"]
-    keyed = responses.select(*key, "fetched_at", "response_id", "status", "reason", "body")
-    # A request is sent at most retries + 1 times, so only its first retries + 1 answers can be
-    # replayed; keeping those bounds what each request carries, however often a key was fetched.
-    order = Window.partitionBy("target_day", "kind", "request_key", "url").orderBy("fetched_at", "response_id")
-    first_answers = keyed.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= retries + 1)
-    answer = F.struct(F.col("status"), F.col("reason"), F.col("body"))
-    requests = (first_answers.groupBy("target_day", "kind", "request_key", "url")
-                .agg(F.sort_array(F.collect_list(F.struct("_n", answer.alias("a")))).alias("_answers"))
-                .select("target_day", "kind", "request_key", "url",
-                        F.transform("_answers", lambda x: x["a"]).alias("recorded")))
+    requests = recorded_answers(table(spark, data_dir, "api_responses"), key, retries)
     fetched = fetch(requests, RecordedTransport("recorded"), parallelism=parallelism, retries=retries)
     return fetched.select("target_day", "kind", "request_key", "url", "status", "reason", "body", "attempts", "error")
 
 
+def crawl_day(spark: SparkSession, run_id: int, run_ts: datetime, states: str, station_limit: int,
+              observation_limit: int, send: Callable[[DataFrame], DataFrame], root: str,
+              host: str = API_HOST) -> DataFrame:
+    """Crawl the API for one run and land all four entities under ``root``; counts as in ``ingest_run``.
+
+    Fetches the station list of ``states`` (comma-separated), then the counties that the
+    stations link to, the offices that those counties link to, and each station's observations
+    of the UTC day before ``run_ts``. A failed request is recorded as a reject and does not stop
+    the others; nothing is asked of links that its answer would have held. Fails when no
+    station is found.
+
+    ``send`` turns requests (kind, request_key, url) into responses, for example
+    ``lambda requests: fetch(requests, UrlTransport(), parallelism=16)``. Each answer is stored
+    before anything is derived from it, so no later failure repeats a request.
+    """
+    run = spark.createDataFrame([(run_id, run_ts, states, station_limit)],
+                                "run_id long, run_ts timestamp, states string, station_limit int")
+    steps = []
+
+    def answers(requests: DataFrame) -> DataFrame:
+        # Ids follow the stored order within a step, and steps take separate ranges.
+        response_id = F.monotonically_increasing_id() + F.lit(len(steps) << 60)
+        sent = send(requests).select(response_id.alias("response_id"), F.lit(run_id).cast("long").alias("run_id"),
+                                     "kind", "request_key", "url", "status", "reason", "body")
+        steps.append(persist_responses(sent, new_path(spark, "responses")))
+        return steps[-1]
+
+    stations = crawl.station_records(answers(crawl.station_list_requests(run, host)))
+    observations = crawl.observation_requests(spark, stations.select("stationIdentifier"), run_ts, observation_limit, host)
+    counties = crawl.county_records(answers(crawl.county_requests(stations, host)))
+    answers(crawl.office_requests(counties, host))
+    answers(observations)
+    runs = run.join(crawl.day_windows(run).select("run_id", F.col("day_label").alias("target_day")), "run_id")
+    return ingest_run(spark, reduce(DataFrame.unionByName, steps), runs, run_id, root)
+
+
+def crawl_recorded_day(spark: SparkSession, data_dir: str, run_id: int = 2026032501, retries: int = 2) -> DataFrame:
+    """Crawl one day anew with the answers that a past run received, request by request.
+
+    A request that the past run never sent has no answer and counts as failed.
+    """
+    responses, runs = tables(spark, data_dir, "api_responses", "crawl_runs")
+    run = runs.where(F.col("run_id") == run_id).first()
+    if run is None:
+        raise ValueError(f"unknown crawl run {run_id}")
+    known = recorded_answers(responses.where(F.col("run_id") == run_id), ["kind", "request_key"], retries)
+
+    def send(requests: DataFrame) -> DataFrame:
+        return fetch(requests.join(known, ["kind", "request_key"], "left"), RecordedTransport(), retries=retries)
+
+    return crawl_day(spark, run_id, run["run_ts"], run["states"], run["station_limit"], run["obs_limit"], send,
+                     new_path(spark, "landing"))
+
+
 # Reference SQL (DuckDB) stating what the crawl bookkeeping jobs return.
 REJECT_NON_OK_RESPONSES_SQL = """
 SELECT response_id, run_id, kind, request_key, status, reason FROM api_responses WHERE status IS DISTINCT FROM 200"""

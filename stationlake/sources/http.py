@@ -109,4 +109,4 @@ def fetch(requests: DataFrame, transport, parallelism: int | None = None, retrie
 def persist_responses(responses: DataFrame, path: str) -> DataFrame:
     """Write fetched responses once and read them back, so requests are never repeated."""
     responses.write.mode("errorifexists").parquet(path)
-    return responses.sparkSession.read.parquet(path)
+    return responses.sparkSession.read.schema(responses.schema).parquet(path)
