@@ -19,6 +19,9 @@ from stationlake.llm.texts import batch, map_batches, texts_of
 from stationlake.llm.tokenizer import SPLIT_PATTERN, read_ranks
 from stationlake.llm.words import WordCache, token_ids
 
+#: Texts are encoded so many bytes at a time, which bounds the arrays in between.
+SLICE_BYTES = 3 << 20
+
 
 class Transducer:
     """Lazily determinised BPE transducer over ``ranks`` (byte string to id; the lower id merges first).
@@ -170,7 +173,7 @@ def _word_encoder(path_ranks: tuple) -> WordCache:
             found.append(ids)
         return found
 
-    return WordCache(encode_words, limit=100_000)
+    return WordCache(encode_words, limit=50_000)
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -183,8 +186,10 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def ids(batches):
         cache = _word_encoder(shared.value)
-        for b in batches:
-            yield batch(doc_id=b.column("doc_id"), ids=token_ids(b.column("text"), cache))
+        for whole in batches:
+            rows = max(1, whole.num_rows * SLICE_BYTES // max(1, whole.nbytes))
+            for b in (whole.slice(at, rows) for at in range(0, whole.num_rows, rows)):
+                yield batch(doc_id=b.column("doc_id"), ids=token_ids(b.column("text"), cache))
 
     return map_batches(texts_of(docs).select("doc_id", "text"), ids, "doc_id long, ids array<int>")
 
