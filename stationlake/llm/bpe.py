@@ -2,13 +2,15 @@
 
 The merges are compiled into a finite-state transducer that reads a piece byte by byte. Its
 states and arcs come into being when a text first needs them and are shared by all later texts.
-A state holds every way in which the bytes read so far can still end; tokens that all of them
-share are final and are emitted, at most one longest token behind the input.
+A state holds every way in which the bytes read so far can still end, and an arc gives the last
+token of the bytes read. Tokens are emitted where all open ways agree, a bounded number of bytes
+behind the input.
 """
 
 from __future__ import annotations
 
 import codecs
+from array import array
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,10 +19,12 @@ from pyspark.sql import DataFrame
 
 from stationlake.llm.texts import batch, map_batches, texts_of
 from stationlake.llm.tokenizer import SPLIT_PATTERN, read_ranks
-from stationlake.llm.words import WordCache, token_ids
+from stationlake.llm.words import WordCache, packed, token_ids
 
 #: Texts are encoded so many bytes at a time, which bounds the arrays in between.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 5 << 20
+#: A piece longer than this many bytes has its settled tokens emitted each time so many are read.
+LOOKAHEAD = 4096
 
 
 class Transducer:
@@ -38,12 +42,14 @@ class Transducer:
         # A tree of all tokens: (node << 8 | byte) to the next node, and the token that ends at a node.
         self.next: dict[int, int] = {}
         self.token_at: list[int | None] = [None]
+        self.depth = array("I", [0])
         for token, rank in ranks.items():
             node = 0
-            for byte in token:
+            for depth, byte in enumerate(token, 1):
                 node = self.next.setdefault(node << 8 | byte, len(self.token_at))
                 if node == len(self.token_at):
                     self.token_at.append(None)
+                    self.depth.append(depth)
             self.token_at[node] = rank
         self.inner = bytearray(len(self.token_at))
         for arc in self.next:
@@ -51,9 +57,12 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        """Back to the start state alone."""
-        start = (None, ((0, ()),))
-        self.states, self.numbers, self.arcs, self.pairs, self.unkept = [start], {start: 0}, {}, {}, 0
+        """Back to the start state alone.
+
+        A state is a tuple of open ends. Each is a number: the token before it plus one (0 at the
+        start of a piece) in the upper half, the node of the token tree it has reached in the lower.
+        """
+        self.states, self.numbers, self.arcs, self.pairs, self.unkept = [(0,)], {(0,): 0}, {}, {}, 0
 
     def merge(self, piece: bytes, until: int = 1) -> list[int]:
         """Tokens of ``piece`` by the definition: merge the adjacent pair of lowest rank while there is one.
@@ -98,34 +107,42 @@ class Transducer:
             else:
                 return True
 
-    def _step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
-        """State after one more byte, and the tokens that are final by then."""
-        last, open_ends = state
-        ends, whole, pairs = [], None, self.pairs
-        for node, pending in open_ends:
-            node = self.next.get(node << 8 | byte)
+    def _step(self, state: tuple[int, ...], byte: int) -> tuple[tuple[int, ...], int]:
+        """State after one more byte, and the last token of the bytes read by then."""
+        ends, last, pairs = [], None, self.pairs
+        for end in state:
+            node = self.next.get((end & 0xFFFFFFFF) << 8 | byte)
             if node is None:
                 continue
-            if whole is None and (token := self.token_at[node]) is not None:
-                before = pending[-1] if pending else last
-                if before is None:
-                    stays = True
-                elif (stays := pairs.get(pair := before << 32 | token)) is None:
-                    stays = pairs[pair] = self._stay(before, token)
+            before = end >> 32
+            if last is None and (token := self.token_at[node]) is not None:
+                if (stays := not before or pairs.get(pair := before << 32 | token)) is None:
+                    stays = pairs[pair] = self._stay(before - 1, token)
                 if stays:
-                    whole = pending + (token,)
+                    last = token
             if self.inner[node]:
-                ends.append((node, pending))
-        ends.append((0, whole))
-        if len(ends) == 1:
-            return (whole[-1], ((0, ()),)), whole
-        shared = 0
-        shortest = min([len(p) for _, p in ends])
-        while shared < shortest and all([p[shared] == whole[shared] for _, p in ends]):
-            shared += 1
-        if not shared:
-            return (last, tuple(ends)), ()
-        return (whole[shared - 1], tuple([(n, p[shared:]) for n, p in ends])), whole[:shared]
+                ends.append(before << 32 | node)
+        ends.append(last + 1 << 32)
+        return tuple(ends), last
+
+    def _settled(self, state: tuple[int, ...], lasts: list[int]) -> int:
+        """The last position at which every open end of ``state`` has a border between tokens."""
+        borders = {len(lasts) - self.depth[end & 0xFFFFFFFF] for end in state}
+        while len(borders) > 1:
+            furthest = max(borders)
+            borders.remove(furthest)
+            borders.add(furthest - len(self.bytes_of[lasts[furthest - 1]]))
+        return borders.pop()
+
+    def _back(self, lasts: list[int], at: int) -> list[int]:
+        """Tokens of the first ``at`` bytes, from the last token at each byte."""
+        ids, bytes_of = [], self.bytes_of
+        while at:
+            token = lasts[at - 1]
+            ids.append(token)
+            at -= len(bytes_of[token])
+        ids.reverse()
+        return ids
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split pattern.
@@ -137,43 +154,47 @@ class Transducer:
             self._forget()
         if len(self.pairs) > 2 * self.max_states:
             self.pairs.clear()
-        arcs, number, state, ids = self.arcs, 0, None, []
-        for byte in piece:
-            arc = None if number is None else arcs.get(number << 8 | byte)
-            if arc is None:
-                state, emitted = self._step(state if number is None else self.states[number], byte)
-                before, number = number, self.numbers.get(state)
-                if number is None and len(self.states) < self.max_states:
-                    number = self.numbers[state] = len(self.states)
-                    self.states.append(state)
-                if before is None or number is None:
-                    self.unkept += 1
-                elif len(arcs) < 2 * self.max_states:
-                    arcs[before << 8 | byte] = number, emitted
-            else:
-                number, emitted = arc
-            if emitted:
-                ids += emitted
-        return ids + list((state if number is None else self.states[number])[1][-1][1])
+        arcs, number, state, ids, lasts = self.arcs, 0, None, [], []
+        for start in range(0, len(piece), LOOKAHEAD):
+            if start:
+                settled = self._settled(state if number is None else self.states[number], lasts)
+                ids += self._back(lasts, settled)
+                del lasts[:settled]
+            for byte in piece[start:start + LOOKAHEAD]:
+                arc = None if number is None else arcs.get(number << 8 | byte)
+                if arc is None:
+                    state, last = self._step(state if number is None else self.states[number], byte)
+                    before, number = number, self.numbers.get(state)
+                    if number is None and len(self.states) < self.max_states:
+                        number = self.numbers[state] = len(self.states)
+                        self.states.append(state)
+                    if before is None or number is None:
+                        self.unkept += 1
+                    elif len(arcs) < 2 * self.max_states:
+                        arcs[before << 8 | byte] = number, last
+                else:
+                    number, last = arc
+                lasts.append(last)
+        return ids + self._back(lasts, len(lasts))
 
 
 @lru_cache(maxsize=2)
 def _word_encoder(path_ranks: tuple) -> WordCache:
     transducer, split = Transducer(dict(path_ranks)), regex.compile(SPLIT_PATTERN).findall
 
-    def encode_words(words: list[str]) -> list[list[int]]:
+    def encode_words(words: list[str]) -> list[bytes]:
         found = []
         for word in words:
             if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
-                found.append(transducer.encode(word.encode()))  # the split pattern leaves it whole
+                found.append(packed(transducer.encode(word.encode())))  # the split pattern leaves it whole
                 continue
             ids: list[int] = []
             for piece in split(word):
                 ids += transducer.encode(piece.encode())
-            found.append(ids)
+            found.append(packed(ids))
         return found
 
-    return WordCache(encode_words, limit=50_000)
+    return WordCache(encode_words, limit=300_000)
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stationlake.llm.texts import batch, map_batches, texts_of
 from stationlake.llm.token_counts import specials_of
 from stationlake.llm.tokenizer import load, read_text
-from stationlake.llm.words import WordCache, token_ids
+from stationlake.llm.words import WordCache, packed, token_ids
 
 _caches: dict[int, WordCache] = {}
 
@@ -37,7 +37,8 @@ def encode(docs: DataFrame, definition_file: str, end_id: int | None = None) ->
         cache = _caches.get(key := hash(text))
         if cache is None:
             encode_words = load(text).encode_batch_fast
-            cache = _caches[key] = WordCache(lambda ws: [e.ids for e in encode_words(ws, add_special_tokens=False)])
+            cache = _caches[key] = WordCache(
+                lambda ws: [packed(e.ids) for e in encode_words(ws, add_special_tokens=False)], limit=300_000)
         start = 0
         for b in batches:
             found = token_ids(b.column("text"), cache, specials)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -82,12 +83,17 @@ class WordCache:
         return found
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids as 32-bit integers: a third of a list's memory, and quick to join."""
+    return array("i", ids).tobytes()
+
+
 def token_ids(texts: pa.Array, cache: WordCache, specials: tuple[str, ...] = ()) -> pa.ListArray:
-    """Token ids of each text; ``cache`` gives a sequence of ids for a word."""
+    """Token ids of each text; ``cache`` gives the ``packed`` ids of a word."""
     pieces, codes, starts = cut(texts, specials)
     found = cache(pieces)
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    values = np.fromiter(itertools.chain.from_iterable(found), np.int32, int(lengths.sum()))
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    values = np.frombuffer(b"".join(found), np.int32)
     begins = np.cumsum(lengths) - lengths
     sizes = lengths[codes]
     ends = np.concatenate([[0], np.cumsum(sizes)])
