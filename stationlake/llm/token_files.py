@@ -54,7 +54,7 @@ def encode(docs: DataFrame, definition_file: str, end_id: int | None = None) ->
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int | None = None) -> None:
-    """Write (doc_id, part, start, ids) of every row of ``docs`` as ORC files under ``path``, by ascending doc_id.
+    """Write (doc_id, part, start, n_tokens, ids) of every row of ``docs`` as ORC files under ``path``, by ascending doc_id.
 
     ``part`` numbers the files in document order and ``start`` counts the ids before a row in
     its file, so that the order is in the data and not in file names. Rows are dealt by ranges
@@ -62,19 +62,20 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int |
     that share an id by text.
     """
     ordered = texts_of(docs).repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
-    (encode(ordered, tokenizer, end_id).select("doc_id", F.spark_partition_id().alias("part"), "start", "ids")
+    (encode(ordered, tokenizer, end_id).select("doc_id", F.spark_partition_id().alias("part"), "start",
+                                                F.size("ids").alias("n_tokens"), "ids")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true").orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) as written; ``start`` now counts the ids of all rows before, in all files."""
-    rows = spark.read.schema("doc_id long, part int, start long, ids array<int>").orc(path)
-    totals = rows.groupBy("part").agg(F.max(F.col("start") + F.size("ids")).alias("total"))
+    rows = spark.read.schema("doc_id long, part int, start long, n_tokens int, ids array<int>").orc(path)
+    totals = rows.groupBy("part").agg(F.max(F.col("start") + F.col("n_tokens")).alias("total"))
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
     # One row per file, so small enough for every executor.
     return (rows.join(F.broadcast(before), "part")
             .select("doc_id", (F.col("before") + F.col("start")).alias("start"),
-                    F.size("ids").cast("long").alias("n_tokens"), "ids"))
+                    F.col("n_tokens").cast("long").alias("n_tokens"), "ids"))
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
