@@ -23,6 +23,7 @@ from stationlake.operators.sequences import carry_last, day_bucket
 # Magnus-formula constants for saturation vapour pressure over water (degC).
 MAGNUS_A = 17.625
 MAGNUS_B = 243.04
+USUAL_WEIGHT = 5
 
 
 def readings_with_dewpoint(landing: DataFrame) -> DataFrame:
@@ -116,7 +117,9 @@ def anomalies(readings: DataFrame, z_limit: float = 5.0, jump_limit: float = 15.
               jump_hours: float = 3.0) -> DataFrame:
     """Readings implausible for their station and hour of day, or against their previous reading.
 
-    * ``robust_z``: distance to the station's median at that hour of day, in MADs.
+    * ``robust_z``: distance to the station's median at that hour of day, in MADs. The MAD of few
+      readings says little, so it is averaged with the usual one, which weighs as much as
+      ``USUAL_WEIGHT`` readings.
     * ``jump``: change from the station's previous reading within ``jump_hours``.
     """
     temps = readings.where(F.col("tempInDegC").isNotNull()).withColumn("hod", F.hour("observationTime"))
@@ -124,19 +127,20 @@ def anomalies(readings: DataFrame, z_limit: float = 5.0, jump_limit: float = 15.
              .agg(F.percentile_approx("tempInDegC", 0.5, 1000).alias("median"), F.count("*").alias("n")))
     dev = temps.join(stats, ["stationId", "hod"]).withColumn("_ad", F.abs(F.col("tempInDegC") - F.col("median")))
     mad = dev.groupBy("stationId", "hod").agg(F.percentile_approx("_ad", 0.5, 1000).alias("mad"))
-    scored = dev.join(mad, ["stationId", "hod"]).withColumn(
-        "robust_z", F.col("_ad") / (1.4826 * F.col("mad") + 0.1))
+    known = mad.join(stats, ["stationId", "hod"])
+    usual = known.agg(F.sum(F.col("mad") * (F.col("n") - 1)) / F.nullif(F.sum(F.col("n") - 1), F.lit(0))).first()[0] or 0.0
+    spread = (F.col("mad") * F.col("n") + usual * USUAL_WEIGHT) / (F.col("n") + USUAL_WEIGHT)
+    scored = dev.join(mad, ["stationId", "hod"]).withColumn("robust_z", F.col("_ad") / (1.4826 * spread + 0.1))
     seq = scored.withColumn("_b", day_bucket("observationTime"))
     seq = carry_last(seq, "stationId", "_b", [F.col("observationTime"), F.col("tempInDegC")],
                      F.struct("observationTime", "tempInDegC"), "_prev")
     gap_h = (F.unix_micros("observationTime") - F.unix_micros("_prev.observationTime")) / 3.6e9
     jump = F.when(gap_h <= jump_hours, F.abs(F.col("tempInDegC") - F.col("_prev.tempInDegC")))
     out = seq.select("stationId", "observationTime", "tempInDegC", F.col("median").alias("expected"),
-                     "robust_z", jump.alias("jump"), "n")
-    return (out.withColumn("station_hour_outlier", (F.col("n") >= 5) & (F.col("robust_z") > z_limit))
+                     "robust_z", jump.alias("jump"))
+    return (out.withColumn("station_hour_outlier", F.col("robust_z") > z_limit)
             .withColumn("neighbour_jump", F.coalesce(F.col("jump") > jump_limit, F.lit(False)))
-            .where(F.col("station_hour_outlier") | F.col("neighbour_jump"))
-            .drop("n"))
+            .where(F.col("station_hour_outlier") | F.col("neighbour_jump")))
 
 
 def next_day_forecast(readings: DataFrame, recent_days: int = 7) -> DataFrame:
@@ -170,14 +174,15 @@ def climate_profiles(readings: DataFrame) -> DataFrame:
                   F.avg("relHumidityInPct").alias("h")))
     return (daily.groupBy("stationId")
             .agg(F.avg("t").alias("mean_temp"), F.avg("r").alias("mean_range"), F.avg("h").alias("mean_rh"),
-                 F.stddev_pop("t").alias("temp_variability"), F.count("t").alias("days"))
-            .dropna(subset=["mean_temp", "mean_range", "mean_rh", "temp_variability"]))
+                 F.stddev_pop("t").alias("temp_variability"), F.count("t").alias("days")))
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means on standardised climate profiles."""
+    """K-means on standardised climate profiles; a value that a station lacks counts as the mean of the others."""
     cols = ["mean_temp", "mean_range", "mean_rh", "temp_variability"]
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="_raw"),
+    means = profiles.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    profiles = profiles.select("*", *[F.coalesce(c, F.lit(means[c] or 0.0)).alias(f"_{c}") for c in cols])
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=[f"_{c}" for c in cols], outputCol="_raw"),
                             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
                             KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed)])
     model = pipe.fit(profiles)

@@ -11,6 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.session import new_path
+
 log = logging.getLogger("stationlake")
 
 # The CSV dialect of the landing zone: header line, RFC 4180 quote doubling, no trimming.
@@ -73,7 +75,8 @@ def load(df: DataFrame, table: str, mode: str, truncate: bool = False, path: str
       a missing table is created from the frame.
     * ``append`` with ``truncate``: replace the rows but keep the table's schema.
 
-    ``path`` places a new table's files (the catalog may forget managed tables).
+    ``path`` places a new table's files (the catalog may forget managed tables). Without it, an
+    overwritten table's new files take a fresh folder of the shared working folder.
     Empty input writes nothing. Returns whether anything was written.
     """
     _check_mode(mode)
@@ -86,7 +89,7 @@ def load(df: DataFrame, table: str, mode: str, truncate: bool = False, path: str
         return False
     writer_opts = {"path": path} if path else {}
     if mode == "overwrite":
-        df.write.mode("overwrite").options(**writer_opts).saveAsTable(table)
+        df.write.mode("overwrite").option("path", path or new_path(spark, "table")).saveAsTable(table)
         return True
     if exists:
         cast_to_table(df, spark, table).write.insertInto(table, overwrite=truncate)

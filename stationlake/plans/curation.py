@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from stationlake.functions.urls import last_segment, url_suffix
 from stationlake.operators import dimensions, entities
 from stationlake.operators.entities import OBSERVATION_COLUMNS, READING_KEY
+from stationlake.operators.reports import decode_reports
 from stationlake.operators.sinks import load, new_readings_only
 from stationlake.plans.common import (
+    sql_iso_ts,
     GEOGRAPHY_SQL,
     LATEST_STATION_SQL,
     PROJECTED_OBSERVATION_SQL,
@@ -48,6 +50,11 @@ def project_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected_observations(spark, data_dir)
 
 
+def decode_coded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wind, temperature, dew point and pressure from each observation's coded report text."""
+    return decode_reports(table(spark, data_dir, "observation_landing"))
+
+
 def station_id_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct station URL: the id as last path segment and as the legacy 5-character suffix."""
     obs = table(spark, data_dir, "observation_landing")
@@ -215,6 +222,32 @@ FROM office_landing"""
 PROJECT_OBSERVATION_SQL = f"""
 SELECT * EXCLUDE (source_file) FROM ({PROJECTED_OBSERVATION_SQL})"""
 
+DECODE_CODED_REPORTS_SQL = f"""
+WITH words AS (
+  SELECT {sql_segment('station')} AS "stationId", {sql_iso_ts('timestamp')} AS "observationTime",
+         regexp_split_to_array("rawMessage", '\\s+') AS w
+  FROM observation_landing WHERE regexp_matches("rawMessage", '\\S')
+), timed AS (
+  SELECT *, list_position(list_transform(w, lambda x: regexp_full_match(x, '[0-9]{{6}}Z')), true) AS t FROM words
+), tails AS (
+  SELECT *, CASE WHEN t > 0 THEN list_slice(w, t + 1, len(w)) ELSE [] END AS tail FROM timed
+), bodies AS (
+  SELECT *, CASE WHEN list_contains(tail, 'RMK') THEN list_slice(tail, 1, list_position(tail, 'RMK') - 1)
+                 ELSE tail END AS body FROM tails
+), groups AS (
+  SELECT *,
+    list_filter(body, lambda x: regexp_full_match(x, '([0-9]{{3}}|VRB)[0-9]{{2,3}}(G[0-9]{{2,3}})?KT'))[1] AS wind,
+    list_filter(body, lambda x: x <> '/' AND regexp_full_match(x, '(M?[0-9]{{1,2}}|M)?/(M?[0-9]{{1,2}}|M)?'))[1] AS temps,
+    list_filter(body, lambda x: regexp_full_match(x, 'A[0-9]{{4}}'))[1] AS pressure
+  FROM bodies
+)
+SELECT "stationId", "observationTime", TRY_CAST(left(wind, 3) AS INT) AS wind_direction,
+       TRY_CAST(regexp_extract(substr(wind, 4), '^[0-9]+') AS INT) AS wind_knots,
+       TRY_CAST(replace(split_part(temps, '/', 1), 'M', '-') AS INT) AS temp_c,
+       TRY_CAST(replace(split_part(temps, '/', 2), 'M', '-') AS INT) AS dewpoint_c,
+       TRY_CAST(substr(pressure, 2) AS INT) / 100.0::DOUBLE AS pressure_inhg
+FROM groups"""
+
 STATION_ID_FROM_URL_SQL = f"""
 SELECT DISTINCT station, {sql_segment('station')} AS segment_id, right(station, 5) AS suffix_id
 FROM observation_landing"""

@@ -78,3 +78,12 @@ def test_forecast_fills_hours_a_station_never_reported(spark):
     assert len(got) == 48
     assert (got["A", 0], got["A", 12], got["A", 6], got["A", 5]) == (10.0, 14.0, 13.0, 12.0)
     assert (got["B", 0], got["B", 6], got["B", 12]) == (1.0, 3.0, 4.0)
+
+
+def test_stations_without_humidity_are_clustered_too(spark):
+    # Made-up profiles: C reports no humidity.
+    rows = [("A", 10.0, 5.0, 50.0, 1.0, 9), ("B", 30.0, 9.0, 20.0, 3.0, 9), ("C", 11.0, 5.0, None, 1.0, 9)]
+    profiles = spark.createDataFrame(rows, "stationId string, mean_temp double, mean_range double, mean_rh double, "
+                                           "temp_variability double, days long")
+    got = {r.stationId: r for r in models.cluster_profiles(profiles, k=2).collect()}
+    assert len(got) == 3 and got["C"].cluster == got["A"].cluster != got["B"].cluster and got["C"].mean_rh is None

@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.session import shared_dir
 from stationlake.operators.sinks import land_append, land_days, land_snapshot, load, new_readings_only
 from stationlake.sources.landing import read_landing
 
@@ -177,3 +178,12 @@ def test_quarantine_and_load_split(spark, scratch):
     assert sorted(r.reason for r in quarantined.collect()) == ["bad_cell", "bad_timestamp", "no_station"]
     loaded = spark.table(name)
     assert loaded.count() == 2 and loaded.where("tempInDegC IS NULL").count() == 1
+
+
+def test_overwritten_table_lies_in_the_shared_folder(spark):
+    name = "located_" + uuid.uuid4().hex[:8]
+    for value in (1, 2):
+        load(spark.createDataFrame([(value,)], "a int"), name, "overwrite")
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    assert shared_dir(spark).removeprefix("file:") in details["Location"]
+    assert [r.a for r in spark.table(name).collect()] == [2]
