@@ -10,6 +10,7 @@ from stationlake.operators import analytics, dimensions
 from stationlake.operators.entities import readings
 from stationlake.session import materialize
 from stationlake.plans.common import (
+    projected_observations,
     GEOGRAPHY_SQL,
     READINGS_SQL,
     STATION_STATE_SQL,
@@ -53,7 +54,10 @@ def hourly_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, data_dir: str, hours: float = 3) -> DataFrame:
     """Outages: gaps longer than ``hours`` between consecutive readings of a station."""
-    return analytics.reading_gaps(observation_readings(spark, data_dir, reused=True), hours)
+    # Only station and time are read, so no measurement cell is decoded.
+    times = (projected_observations(spark, data_dir).select("stationId", "observationTime")
+             .dropna().distinct())
+    return analytics.reading_gaps(materialize(times), hours)
 
 
 def largest_temperature_jumps(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
