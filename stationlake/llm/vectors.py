@@ -1,8 +1,11 @@
-"""Near-duplicate vectors by a forest of random-projection trees.
-
-Each tree halves the vectors again and again at the median of a random direction. A vector also
-goes down the other side of the split that it comes closest to, so leaves overlap. Only vectors
-that share a leaf in some tree are compared, and every such comparison is exact.
+"""Near-duplicate vectors by random hyperplanes, and dense groups of them as a whole.
+
+Where more vectors lie close together than a leaf should hold, all of them are compared with all
+that they can link with, once. The others are dealt into leaves by the sides of random hyperplanes
+through the origin that they lie on, in several tables. Two vectors part at a hyperplane with a
+probability that depends on their angle alone, so no group is cut apart more often than another.
+Each vector also goes to the leaf behind the hyperplane that it comes closest to. Only vectors
+that share a group or leaf are compared, and every such comparison is exact.
 """
 
 from __future__ import annotations
@@ -21,36 +24,35 @@ from stationlake.operators.graph import connected
 from stationlake.session import materialize, ship_package
 
 
-class Forest:
-    """Directions and medians of all trees, fitted to a sample of vectors (one per row)."""
-
-    def __init__(self, sample: np.ndarray, depth: int, trees: int):
-        self.depth, self.trees = depth, trees
-        self.directions = np.random.default_rng(11).standard_normal((trees, depth, sample.shape[1]))
-        self.medians = np.zeros((trees, 1 << depth))
-        for tree in range(trees):
-            sides, node = sample @ self.directions[tree].T, np.ones(len(sample), np.int64)
-            for level in range(depth):
-                for n in range(1 << level, 2 << level):
-                    inside = sides[node == n, level]
-                    self.medians[tree, n] = np.median(inside) if len(inside) else self.medians[tree, n >> 1]
-                node = 2 * node + (sides[:, level] > self.medians[tree, node])
-
-    def leaves(self, vectors: np.ndarray) -> np.ndarray:
-        """Two leaf numbers per tree for each vector; a number belongs to one tree alone."""
-        found = []
-        for tree in range(self.trees):
-            sides = vectors @ self.directions[tree].T
-            flip = np.full(len(vectors), -1)
-            for _ in range(2):
-                node, margins = np.ones(len(vectors), np.int64), np.full((len(vectors), self.depth + 1), np.inf)
-                for level in range(self.depth):
-                    gap = sides[:, level] - self.medians[tree, node]
-                    margins[:, level] = np.abs(gap)
-                    node = 2 * node + ((gap > 0) ^ (flip == level))
-                found.append((tree << 40) + node)
-                flip = margins.argmin(axis=1)
-        return np.stack(found, axis=1)
+#: Dense groups have numbers below this one, leaves have higher ones.
+LEAVES = 1 << 40
+
+
+def _leaves(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Two leaf numbers per table for each vector; ``planes`` holds the normals of each table's hyperplanes."""
+    found = []
+    for table, normals in enumerate(planes, 1):
+        sides = vectors @ normals.T
+        bits = 1 << np.arange(len(normals), dtype=np.int64)
+        leaf = table * LEAVES + (sides > 0) @ bits
+        found += [leaf, leaf ^ bits[np.abs(sides).argmin(axis=1)] if len(bits) else leaf]
+    return np.stack(found, axis=1)
+
+
+def _dense(sample: np.ndarray, threshold: float, least: float, chunk: int = 500) -> tuple[np.ndarray, float]:
+    """Vectors around which at least ``least`` others of the sample link, and the share of the sample around none."""
+    def linked(others: np.ndarray) -> np.ndarray:
+        return sum((np.count_nonzero(sample @ others[i:i + chunk].T >= threshold, axis=1) for i in range(0, len(others), chunk)),
+                   np.zeros(len(sample), np.int64))
+
+    around, free, centres = linked(sample), np.ones(len(sample), bool), []
+    while (around * free).max() > least:
+        centres.append(sample[(around * free).argmax()])
+        taken = free & (sample @ centres[-1] >= threshold)
+        taken[(around * free).argmax()] = True
+        free &= ~taken
+        around -= linked(sample[taken])
+    return np.array(centres).reshape(-1, sample.shape[1]), free.mean()
 
 
 def _unit(column: pa.Array, width: int) -> np.ndarray:
@@ -62,33 +64,58 @@ def _unit(column: pa.Array, width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
-def _compare(threshold: float, chunk: int = 512):
-    """Links between the vectors of one leaf: for each, how many others it links with and one that joins them.
+def _join(root: np.ndarray, near: np.ndarray, start: int, to: int) -> None:
+    """Unite the linked ones among rows from ``start`` and columns from ``to`` on.
+
+    Each is first united with one that it links with, which leaves few links to follow.
+    """
+    some = np.flatnonzero(near.any(axis=1))
+    unite(root, some + start, near[some].argmax(axis=1) + to if len(some) else some)
+    some = np.flatnonzero(near.any(axis=0))
+    unite(root, near[:, some].argmax(axis=0) + start, some + to)
+    place = flatten(root)
+    a, b = np.nonzero(near & (place[start:start + len(near), None] != place[to:]))
+    unite(root, a + start, b + to)
+
+
+def _compare(threshold: float, chunk: int = 256):
+    """Links within one part of a group, or between two: for each vector, how many others it links with and one that joins them.
 
-    A pair that also meets in a leaf with a lower number is counted there.
+    A pair that meets in several groups is counted in one: the first dense group that one of the
+    two is at home in, or else the leaf with the lowest number.
     """
-    def work(leaf: pd.DataFrame) -> pd.DataFrame:
-        number, leaves = leaf["leaf"].iloc[0], np.stack(leaf["leaves"].to_numpy())
-        unit, copies = np.stack(leaf["unit"].to_numpy()), leaf["copies"].to_numpy()
-        links, root = np.zeros(len(leaf), np.int64), np.arange(len(leaf))
-        for start in range(0, len(leaf), chunk):
-            a, b = np.nonzero(unit[start:start + chunk] @ unit[start:].T >= threshold)
-            a, b = a[a < b] + start, b[a < b] + start
-            earlier = np.zeros(len(a), bool)
-            for i in range(leaves.shape[1]):
-                for j in (i, i ^ 1):
-                    earlier |= (leaves[a, i] == leaves[b, j]) & (leaves[a, i] < number)
-            a, b = a[~earlier], b[~earlier]
-            links += np.bincount(a, copies[b], len(leaf)).astype(np.int64) + np.bincount(b, copies[a], len(leaf)).astype(np.int64)
-            unite(root, a, b)
-        root, kind, some = flatten(root), leaf["kind"].to_numpy(), links > 0
-        return pd.DataFrame({"kind": kind[some], "links": links[some], "root": kind[root[some]]})
+    def work(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("part")
+        number, low, high = group[["leaf", "low", "high"]].iloc[0]
+        unit, copies, home = np.stack(group["unit"].to_numpy()), group["copies"].to_numpy(float), group["home"].to_numpy()
+        leaves = np.stack(group["leaves"].to_numpy()) if number >= LEAVES else None
+        rows = int((group["part"] == low).sum())
+        links, root = np.zeros(len(group)), np.arange(len(group))
+        for start in range(0, rows, chunk):
+            stop, to = min(start + chunk, rows), start if low == high else rows
+            near = unit[start:stop] @ unit[to:].T >= threshold
+            if low == high:
+                near = np.triu(near, 1)
+            if leaves is None:
+                near &= np.minimum.outer(home[start:stop], home[to:]) == number
+            else:
+                a, b = np.nonzero(near)
+                earlier = np.zeros(len(a), bool)
+                for i in range(leaves.shape[1]):
+                    for j in (i, i ^ 1):
+                        earlier |= (leaves[a + start, i] == leaves[b + to, j]) & (leaves[a + start, i] < number)
+                near[a[earlier], b[earlier]] = False
+            links[start:stop] += near @ copies[to:]
+            links[to:] += copies[start:stop] @ near
+            _join(root, near, start, to)
+        root, kind, some = flatten(root), group["kind"].to_numpy(), links > 0
+        return pd.DataFrame({"kind": kind[some], "links": links[some].astype(np.int64), "root": kind[root[some]]})
 
     return work
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float, leaf: int = 1500, recall: float = 0.99,
-                    sample: int = 20_000) -> DataFrame:
+                    sample: int = 20_000, part_bytes: int = 8 << 20) -> DataFrame:
     """Links of each vector with others of cosine similarity ``threshold`` or more, and its group.
 
     Returns per row of ``embeddings`` (vec_id, embedding): vec_id, n_links (other vectors that it
@@ -97,9 +124,12 @@ def near_duplicates(embeddings: DataFrame, threshold: float, leaf: int = 1500, r
     components, link with nothing; vectors of different lengths compare as if filled up with
     zeros. Equal vectors are compared as one and count as many. An empty table gives an empty result.
 
-    Splits are fitted to at most ``sample`` vectors, and all are indexed. Leaves hold about
-    ``leaf`` vectors. There are as many trees as it takes for a pair right at the threshold to
-    share a leaf with probability ``recall``; closer pairs are found more surely.
+    Leaves hold about ``leaf`` vectors if these point in all directions alike, else more. There
+    are as many tables as it takes for any pair right at the threshold to share a leaf with
+    probability ``recall``; closer pairs are found more surely. Groups in which more than ``leaf``
+    vectors lie close together are found in at most ``sample`` vectors, and every link of their
+    members counts. Whatever outgrows ``part_bytes`` of vectors is dealt into parts, and each pair
+    of parts is compared in a task of its own.
     """
     spark = embeddings.sparkSession
     ship_package(spark)
@@ -115,23 +145,39 @@ def near_duplicates(embeddings: DataFrame, threshold: float, leaf: int = 1500, r
     if not n:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    depth = max(0, math.ceil(math.log2(n / leaf)))
-    together = (1 - math.acos(threshold) / math.pi) ** depth
-    trees = 1 if together == 1 else math.ceil(math.log(1 - recall) / math.log(1 - together))
-    chosen = kinds.orderBy("kind").select("vector").limit(sample).toArrow()["vector"].combine_chunks()
-    shared = spark.sparkContext.broadcast(Forest(_unit(chosen, width), depth, trees))
+    chosen = _unit(kinds.orderBy("kind").select("vector").limit(sample).toArrow()["vector"].combine_chunks(), width)
+    centres, rest = _dense(chosen, threshold, leaf * len(chosen) / n)
+    angle = math.acos(threshold)
+    depth = max(0, math.ceil(math.log2(max(1, n * rest) / leaf)))
+    together = (1 - angle / math.pi) ** depth
+    tables = 1 if together == 1 else math.ceil(math.log(1 - recall) / math.log(1 - together))
+    planes = np.random.default_rng(11).standard_normal((tables, depth, width))
+    reach = math.cos(min(2 * angle, math.pi)) - 1e-9  # what links with a vector near a centre is no farther from the centre
+    shared = spark.sparkContext.broadcast((centres, planes))
 
     def index(batches):
+        centres, planes = shared.value
         for b in batches:
             unit = _unit(b.column("vector"), width)
-            leaves = shared.value.leaves(unit)
-            yield batch(kind=b.column("kind"), copies=b.column("copies"), leaves=pa.array(list(leaves), pa.list_(pa.int64())),
+            close = np.hstack([unit @ centres.T, np.full((len(unit), 1), 2.0)])
+            home = (close >= threshold).argmax(axis=1)
+            free = home == len(centres)
+            leaves = [x if f else x[:0] for x, f in zip(_leaves(unit, planes), free)]
+            groups = [np.append(np.flatnonzero(c), x) for c, x in zip(close[:, :-1] >= reach, leaves)]
+            yield batch(kind=b.column("kind"), copies=b.column("copies"), home=np.where(free, LEAVES, home),
+                        groups=pa.array(groups, pa.list_(pa.int64())), leaves=pa.array(leaves, pa.list_(pa.int64())),
                         unit=pa.array(list(unit), pa.list_(pa.float64())))
 
     indexed = map_batches(kinds.select("kind", "copies", "vector"), index,
-                          "kind long, copies long, leaves array<long>, unit array<double>")
-    found = materialize(indexed.withColumn("leaf", F.explode(F.array_distinct("leaves"))).groupBy("leaf")
-                        .applyInPandas(_compare(threshold), "kind long, links long, root long"))
+                          "kind long, copies long, home long, groups array<long>, leaves array<long>, unit array<double>")
+    placed = indexed.withColumn("leaf", F.explode(F.array_distinct("groups"))).drop("groups")
+    parts = F.ceil(F.count("*") * 8 * width / part_bytes)
+    large = materialize(placed.groupBy("leaf").agg(parts.alias("parts")).where("parts > 1"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    pairs = (placed.join(F.broadcast(large), "leaf", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+             .withColumn("part", F.pmod(F.xxhash64("kind"), "parts")).withColumn("other", other)
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("parts", "other"))
+    found = materialize(pairs.groupBy("leaf", "low", "high").applyInPandas(_compare(threshold), "kind long, links long, root long"))
     component = connected(found.select(F.col("kind").alias("a"), F.col("root").alias("b")))
     groups = (kinds.select("kind", "copies", "first")
               .join(found.groupBy("kind").agg(F.sum("links").alias("links")), "kind", "left")
