@@ -52,11 +52,13 @@ def _with_features(texts: DataFrame, other: str) -> DataFrame:
     return map_batches(texts.select(*names, "text"), work, f"{other}, features array<double>")
 
 
-def fit(better: np.ndarray, worse: np.ndarray, pairs: int = 50_000, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
+def fit(better: np.ndarray, worse: np.ndarray, totals: tuple[int, int], pairs: int = 50_000,
+        ridge: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights of the features and the score that separates the two groups.
 
-    ``better`` and ``worse`` have a row per document. Each pair takes one of either at random.
-    The threshold is the quantile of all scores that corresponds to the share of worse ones.
+    ``better`` and ``worse`` have a row per document and stand for as many documents as ``totals``
+    says. Each pair takes one of either at random. The threshold is the quantile of all the
+    documents' scores that corresponds to the share of worse ones.
     """
     weights = np.zeros(better.shape[1])
     if not len(better) or not len(worse):
@@ -70,8 +72,11 @@ def fit(better: np.ndarray, worse: np.ndarray, pairs: int = 50_000, ridge: float
         bend = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / pairs + ridge * np.eye(len(weights))
         weights = weights + np.linalg.solve(bend, slope)
     weights = weights / scale
-    scores = np.sort(np.concatenate([better @ weights, worse @ weights]))
-    return weights, float(scores[len(worse) - 1:len(worse) + 1].mean())
+    scores = np.concatenate([better @ weights, worse @ weights])
+    stands_for = np.repeat([totals[0] / len(better), totals[1] / len(worse)], [len(better), len(worse)])
+    order = np.argsort(scores)
+    last = np.searchsorted(np.cumsum(stands_for[order]), totals[1] * (1 - 1e-9))
+    return weights, float(scores[order][last:last + 2].mean())
 
 
 def score(docs: DataFrame, labels: DataFrame, sample: int = 10_000, cut: float = 0.3) -> DataFrame:
@@ -84,7 +89,9 @@ def score(docs: DataFrame, labels: DataFrame, sample: int = 10_000, cut: float =
     """
     sampled = _with_features(labelled(docs, labels, "quality", {0: sample, 1: sample}), "label int").toPandas()
     rows = {v: np.array(sampled["features"][sampled["label"] == v].tolist()).reshape(-1, len(FEATURES)) for v in (0, 1)}
-    weights, threshold = fit(rows[1], rows[0])
+    known = labels.where(~held_out()).groupBy(F.col("quality").cast("int").alias("label")).count().collect()
+    totals = {r["label"]: r["count"] for r in known}
+    weights, threshold = fit(rows[1], rows[0], (totals.get(1, 0), totals.get(0, 0)))
     rank = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
     odds = rank - threshold + float(np.log(cut / (1 - cut)))
     return (_with_features(texts_of(docs), "doc_id long, row long")
