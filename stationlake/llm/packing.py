@@ -29,7 +29,7 @@ def best_fit(sizes: list[int], capacities: tuple[int, ...], overhead: int) -> li
         if at < len(room):
             free, number = room.pop(at)
         else:
-            free = min((c for c in capacities if c >= size), key=lambda c: ((c + overhead) / (size + min(c - size, left)), c))
+            free = min((c for c in capacities if c >= size), key=lambda c: ((c + overhead) / max(1, size + min(c - size, left)), c))
             number = len(used)
             used.append(0)
         places.append((number, used[number]))
