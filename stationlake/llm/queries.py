@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import bpe, exact_dedup, packing, quality, repeats, simhash, token_counts, token_files, toxicity, vectors
+from stationlake.llm import bpe, conversations, exact_dedup, packing, quality, repeats, simhash, token_counts, token_files, toxicity, vectors
 from stationlake.llm.tokenizer import tokenizer_file
 from stationlake.session import new_path, read_table
 
@@ -73,3 +73,23 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_path(spark, "token-ids")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file(ENGLISH), path, END_ID)
     return token_files.checksums(token_files.read_token_files(spark, path))
+
+
+def repair_report(messages: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Per conversation in ``conv_ids``: faults of its ``messages``, cheapest repair, and a digest of the repaired text.
+
+    Conversations without messages have zeros, no edits and the digest of an empty text.
+    """
+    steps = conversations.repair(messages)
+    message = F.when(F.col("edit") != "D", F.concat("role", F.lit(":"), "text")).alias("message")
+    ordered = F.array_sort(F.collect_list(F.struct("step", "edit", message)))
+    counts = [F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")]
+    found = (steps.groupBy(F.col("conv_id").alias("_id"))
+             .agg((F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"), *counts,
+                  F.count_if("illegal").alias("illegal"), F.sum("cost").alias("cost"), ordered.alias("steps")))
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (conv_ids.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
+            .join(found, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
+            .select("conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers),
+                    F.coalesce(F.array_join("steps.edit", ""), F.lit("")).alias("audit"),
+                    F.sha2(F.coalesce(F.array_join("steps.message", "\n"), F.lit("")), 256).alias("repaired_sha256")))
