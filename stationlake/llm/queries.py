@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import bpe, conversations, exact_dedup, packing, quality, repeats, simhash, token_counts, token_files, toxicity, vectors
+from stationlake.llm import (bpe, conversations, exact_dedup, packing, phrases, quality, repeats, simhash, token_counts,
+                             token_files, toxicity, vectors, word_repeats)
 from stationlake.llm.tokenizer import tokenizer_file
 from stationlake.session import new_path, read_table
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
-REPEAT_BYTES = 400
+REPEAT_BYTES, REPEAT_WORDS = 400, 13
 END_ID = 2
 MAX_TOKENS = 1024
 ENGLISH, MANY_LANGUAGES = "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
@@ -93,3 +94,14 @@ def repair_report(messages: DataFrame, conv_ids: DataFrame) -> DataFrame:
             .select("conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers),
                     F.coalesce(F.array_join("steps.edit", ""), F.lit("")).alias("audit"),
                     F.sha2(F.coalesce(F.array_join("steps.message", "\n"), F.lit("")), 256).alias("repaired_sha256")))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.ranked(phrases.collocations(read_table(spark, data_dir, "documents")), 2000)
+
+
+def passages_of_earlier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat passages of earlier ones, and a digest of the rest."""
+    found = word_repeats.remove_earlier_passages(read_table(spark, data_dir, "documents"), REPEAT_WORDS)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
