@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,6 @@ from stationlake.session import materialize
 
 #: Words of the longest phrase.
 LONGEST = 5
-#: Checksums of words that are counted to leave out rare words early; more words only make it less selective.
-SLOTS = 1 << 22
 _TO_PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 10)
 #: Stands between pieces; no word can hold a full stop.
 _BREAK = b" . "
@@ -35,117 +34,88 @@ class _Numbers(dict):
         self[word] = number = len(self)
         return number
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
 
 def _words(b: pa.RecordBatch):
-    """(language, distinct words, word numbers in turn) for each language of a batch; breaks between pieces have number 0."""
+    """(language, distinct words, word numbers in turn) for each language of a batch; number 0 stands between pieces."""
     languages = b.column("lang").dictionary_encode()
     texts = b.column("text").cast(pa.binary())
     for i, lang in enumerate(languages.dictionary.to_pylist()):
         own = texts.filter(pa.array(languages.indices.to_numpy() == i)).to_pylist()
-        pieces = b"\n".join(own).translate(_TO_PIECES).replace(b"\n", _BREAK)
-        numbers = _Numbers({b".": 0})
-        tokens = pieces.split(b" ")
-        del pieces
-        codes = np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens))
-        empty = numbers.get(b"")
-        yield lang, list(numbers), codes if empty is None else codes[codes != empty]
-
-
-def _slots(lang: str, words: list[bytes]) -> np.ndarray:
-    seed = xxhash.xxh32_intdigest(lang.encode())
-    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words)).astype(np.int64) & (SLOTS - 1)
-
-
-def _slot_counts(batches):
-    """Occurrences of words by slot, and of all words of each language."""
-    totals, slots = {}, np.zeros(SLOTS, np.int64)
-    for b in batches:
-        for lang, words, codes in _words(b):
-            counts = np.bincount(codes, minlength=len(words))
-            counts[0] = 0
-            totals[lang] = totals.get(lang, 0) + int(counts.sum())
-            np.add.at(slots, _slots(lang, words), counts)
-    used = np.flatnonzero(slots)
-    yield batch(lang=pa.array(list(totals), pa.string()), slot=pa.nulls(len(totals), pa.int32()), n=pa.array(totals.values(), pa.int64()))
-    for some in np.array_split(used, len(used) // 100_000 + 1):
-        yield batch(lang=pa.nulls(len(some), pa.string()), slot=pa.array(some, pa.int32()), n=pa.array(slots[some]))
-
-
-def _sorted(paths: np.ndarray) -> np.ndarray:
-    """Order of the rows of ``paths``, small non-negative numbers, by their columns from left to right."""
-    bits = int(paths.max(initial=1)).bit_length()
-    each, keys = 63 // bits, []
-    for i in range(0, paths.shape[1], each):
-        key = np.zeros(len(paths), np.int64)
-        for column in paths.T[i:i + each]:
-            key = key << bits | column
-        keys.append(key)
-    return np.lexsort(keys[::-1])
-
-
-def _shared(paths: np.ndarray) -> np.ndarray:
-    """How many leading words each sorted path shares with the one before."""
-    same = np.zeros(len(paths), np.int8)
-    if len(paths):
-        same[1:] = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
-    return same
+        tokens = b"\n".join(own).translate(_TO_PIECES).replace(b"\n", _BREAK).split(b" ")
+        numbers = _Numbers({b".": 0, b"": 1})
+        codes = numbers.of(tokens)
+        yield lang, list(numbers), codes[codes != 1]
 
 
 def _automaton(paths: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct sorted paths, what each shares with the one before, and their summed weights."""
-    order = _sorted(paths)
-    paths, weights = paths[order], weights[order]
-    shared = _shared(paths)
-    new = np.flatnonzero(shared < paths.shape[1])
-    if not len(new):
-        return paths, shared, weights
-    return paths[new], shared[new], np.add.reduceat(weights, new)
-
+    """Distinct paths in order, how many words each shares with the one before, and their summed weights.
 
-def _parts(kept: np.ndarray, ranges: int):
+    ``paths`` has a row for each place in a phrase and a column for each path; 0 is no word.
+    """
+    bits = int(paths.max(initial=1)).bit_length()
+    each, keys = 63 // bits, []
+    for i in range(0, LONGEST, each):
+        keys.append(np.zeros(paths.shape[1], np.int64))
+        for words in paths[i:i + each]:
+            keys[-1] = keys[-1] << bits | words
+    order = np.lexsort(keys[::-1])
+    paths, shared = paths[:, order], np.zeros(len(order), np.int8)
+    same = np.ones(max(0, len(order) - 1), bool)
+    for words in paths:
+        same &= words[1:] == words[:-1]
+        shared[1:] += same
+    new = np.flatnonzero(shared < LONGEST)
+    return paths[:, new], shared[new], np.add.reduceat(weights[order], new) if len(new) else weights
+
+
+def _parts(ranges: int):
     """Builds the automaton of each batch and language, and cuts it by ranges of its first two words.
 
-    ``kept`` tells which slots may hold frequent words. Phrases end at other words, since no
-    phrase is more frequent than its words. One-word phrases form paths of their own.
+    One-word phrases are paths of their own.
     """
     def work(batches):
         for b in batches:
             for lang, words, codes in _words(b):
-                slots = _slots(lang, words)
-                known = kept[slots]
-                known[0] = False
-                names = [words[i] for i in np.flatnonzero(known)]
-                number = np.zeros(len(words), np.int64)
-                number[known] = np.arange(1, len(names) + 1)
-                codes = np.concatenate([number[codes], np.zeros(LONGEST, np.int64)])
-                paths = np.stack([codes[i:len(codes) - LONGEST + i] for i in range(LONGEST)], axis=1)
-                paths *= np.logical_and.accumulate(paths > 0, axis=1)
-                paths = paths[paths[:, 0] > 0]
-                single = np.zeros((len(names), LONGEST), np.int64)
-                single[:, 0] = np.arange(1, len(names) + 1)
-                counts = np.bincount(paths[:, 0], minlength=len(names) + 1)[1:]
-                paths = np.concatenate([single, paths[paths[:, 1] > 0]])
-                paths, _, weights = _automaton(paths, np.concatenate([counts, np.ones(len(paths) - len(single), np.int64)]))
-                ids = np.concatenate([[0], slots[known] + 1]).astype(np.uint64)
-                hashed = (ids[paths[:, 0]] * np.uint64(0x9E3779B97F4A7C15) + ids[paths[:, 1]]) * np.uint64(0xD6E8FEB86659FD93)
-                place = (hashed >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                counts = np.bincount(codes, minlength=len(words))
+                single = np.zeros((LONGEST, len(words) - 2), np.int32)
+                single[0] = np.arange(2, len(words))
+                padded = np.concatenate([codes, np.zeros(LONGEST, np.int32)])
+                paths = np.stack([padded[i:i + len(codes)] for i in range(LONGEST)])
+                for i in range(1, LONGEST):
+                    paths[i] *= paths[i - 1] > 0
+                paths = np.concatenate([single, paths[:, paths[1] > 0]], axis=1)
+                paths, _, weights = _automaton(paths, np.concatenate([counts[2:], np.ones(paths.shape[1] - single.shape[1], np.int64)]))
+                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+                hashes[0] = 0
+                mixed = (hashes[paths[0]] * np.uint64(0x9E3779B97F4A7C15) + hashes[paths[1]]) >> np.uint64(32)
+                place = (mixed * np.uint64(ranges) >> np.uint64(32)).astype(np.min_scalar_type(ranges))
                 order = np.argsort(place, kind="stable")
                 edges = np.searchsorted(place[order], np.arange(ranges + 1))
-                yield from _cut(lang, names, paths[order], weights[order], edges)
+                yield from _cut(lang, words, paths[:, order], weights[order], edges)
 
     return work
 
 
-def _cut(lang, names, paths, weights, edges):
+def _cut(lang: str, words: list[bytes], paths: np.ndarray, weights: np.ndarray, edges: np.ndarray):
     """One row per range: its words, and the arcs and weights of its part of the automaton."""
-    rows = []
+    pack, rows, used, number = zstandard.ZstdCompressor(1).compress, [], np.zeros(len(words), bool), np.zeros(len(words), np.uint32)
     for i in np.flatnonzero(np.diff(edges)):
-        part = paths[edges[i]:edges[i + 1]]
-        shared = _shared(part)
-        own, arcs = np.unique(part[(np.arange(LONGEST) >= shared[:, None]) & (part > 0)], return_inverse=True)
-        length = (part > 0).sum(axis=1)
-        rows.append((int(i), [names[w - 1] for w in own], shared.tobytes(), length.astype(np.int8).tobytes(),
-                     arcs.astype(np.int32).tobytes(), weights[edges[i]:edges[i + 1]].astype(np.int64).tobytes()))
+        part = paths[:, edges[i]:edges[i + 1]]
+        same = np.concatenate([[False], np.ones(part.shape[1] - 1, bool)])
+        new = np.empty(part.shape, bool)
+        for at, own in enumerate(part):
+            same[1:] &= own[1:] == own[:-1]
+            new[at] = ~same & (own > 0)
+        arcs = part.T[new.T]
+        used[arcs] = True
+        own = np.flatnonzero(used)
+        used[own], number[own] = False, np.arange(len(own))
+        shape = (part > 0).sum(axis=0) << 4 | new.sum(axis=0)
+        rows.append((int(i), pack(b" ".join([words[w] for w in own])), pack(shape.astype(np.uint8)),
+                     pack(number[arcs].astype(np.min_scalar_type(len(own)))), pack(weights[edges[i]:edges[i + 1]].astype(np.uint32))))
         if len(rows) == 1000:
             yield _part_batch(lang, rows)
             rows = []
@@ -153,76 +123,71 @@ def _cut(lang, names, paths, weights, edges):
         yield _part_batch(lang, rows)
 
 
-def _part_batch(lang, rows):
-    place, words, *arrays = zip(*rows)
-    named = zip(("shared", "length", "arcs", "weights"), arrays)
-    return batch(lang=[lang] * len(rows), range=pa.array(place, pa.int32()), words=pa.array(words, pa.list_(pa.binary())),
-                 **{n: pa.array(a, pa.binary()) for n, a in named})
+def _part_batch(lang: str, rows: list[tuple]) -> pa.RecordBatch:
+    place, *packed = zip(*rows)
+    return batch(lang=[lang] * len(rows), range=pa.array(place, pa.int32()),
+                 **{n: pa.array(c, pa.binary()) for n, c in zip(("words", "shape", "arcs", "weights"), packed)})
 
 
-def _paths(shared: np.ndarray, length: np.ndarray, arcs: np.ndarray) -> np.ndarray:
-    """The paths of an automaton: each takes its first words from the one before."""
+def _paths(length: np.ndarray, new: np.ndarray, arcs: np.ndarray) -> np.ndarray:
+    """The paths of an automaton: each ends with ``new`` words of its own and takes those before from the path before."""
     depth = np.arange(LONGEST)
-    own = (depth >= shared[:, None]) & (depth < length[:, None])
-    paths = np.zeros(own.shape, np.int64)
+    own = (depth >= (length - new)[:, None]) & (depth < length[:, None])
+    paths = np.zeros(own.shape, np.int32)
     paths[own] = arcs
-    last = np.maximum.accumulate(np.where(depth >= shared[:, None], np.arange(len(shared))[:, None], 0), axis=0)
-    return paths[last, depth]
+    at = np.where(depth >= (length - new)[:, None], np.arange(len(length))[:, None], 0)
+    return paths[np.maximum.accumulate(at, axis=0), depth].T
 
 
 def _united(least: int):
-    """Unites the parts that reach a task, and gives every phrase with a weight of ``least`` or more."""
+    """Unites the parts that reach a task: phrases with a weight of ``least`` or more, and the sum of all one-word phrases."""
     def work(batches):
-        parts, numbers = {}, _Numbers({b"": 0})
+        unpack, parts, numbers = zstandard.ZstdDecompressor().decompress, {}, _Numbers({b"": 0})
         for b in batches:
-            for row in b.to_pylist():
-                own = np.fromiter(map(numbers.__getitem__, row["words"]), np.int64, len(row["words"]))
-                shared, length = (np.frombuffer(row[c], np.int8) for c in ("shared", "length"))
-                paths = _paths(shared, length, own[np.frombuffer(row["arcs"], np.int32)])
-                held = parts.setdefault(row["lang"], [])
-                held.append((paths.astype(np.int32), np.frombuffer(row["weights"], np.int64)))
+            for lang, *packed in zip(*(b.column(c).to_pylist() for c in ("lang", "words", "shape", "arcs", "weights"))):
+                words, shape, arcs, weights = map(unpack, packed)
+                own = numbers.of(words.split(b" "))
+                shape = np.frombuffer(shape, np.uint8).astype(np.int64)
+                paths = _paths(shape >> 4, shape & 15, own[np.frombuffer(arcs, np.min_scalar_type(len(own)))])
+                parts.setdefault(lang, []).append((paths, np.frombuffer(weights, np.uint32)))
         names = list(numbers)
         for lang, held in parts.items():
-            paths, shared, weights = _automaton(np.concatenate([p for p, _ in held]).astype(np.int64), np.concatenate([w for _, w in held]))
+            paths, shared, weights = _automaton(np.concatenate([p for p, _ in held], axis=1), np.concatenate([w for _, w in held]).astype(np.int64))
             held.clear()
+            yield _found(lang, [None], 0, weights[paths[1] == 0].sum(keepdims=True))
             for words in range(1, LONGEST + 1):
-                some = paths[:, words - 1] > 0 if words > 1 else paths[:, 1] == 0
-                at, start = paths[some, :words], np.flatnonzero(_shared(paths[some, :words]) < words)
-                if not len(at):
-                    continue
-                total = np.add.reduceat(weights[some], start)
-                often = total >= least
-                found = [b" ".join([names[w] for w in path]).decode() for path in at[start[often]].tolist()]
-                yield batch(lang=pa.array([lang] * len(found), pa.string()), phrase=pa.array(found, pa.string()),
-                            words=np.full(len(found), words, np.int32), n=total[often])
+                start = np.flatnonzero(shared < words)
+                total = np.add.reduceat(weights, start)
+                often = (total >= least) & (paths[words - 1, start] > 0)
+                if words == 1:  # longer phrases with this first word may lie in other ranges
+                    total = weights[start]
+                    often = (total >= least) & (paths[1, start] == 0)
+                phrases = [b" ".join([names[w] for w in path]).decode() for path in paths[:words, start[often]].T.tolist()]
+                yield _found(lang, phrases, words, total[often])
 
     return work
 
 
+def _found(lang: str, phrases: list, words: int, n: np.ndarray) -> pa.RecordBatch:
+    return batch(lang=pa.array([lang] * len(phrases), pa.string()), phrase=pa.array(phrases, pa.string()),
+                 words=np.full(len(phrases), words, np.int32), n=n)
+
+
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``LONGEST`` words that occur ``least`` times or more, and the words of each language.
 
     The first result has (lang, phrase, words, n), the second (lang, total). Words are what spaces
     and tabs leave between them, with A-Z in lower case; no phrase goes across one of .,;:!? or a
-    line end. Overlapping occurrences count each.
+    line end. Overlapping occurrences count each. There are as many ranges as shuffle partitions,
+    and a task holds the paths of one.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    counted = materialize(map_batches(texts, _slot_counts, "lang string, slot int, n long")
-                          .groupBy("lang", "slot").agg(F.sum("n").alias("n")))
-    totals = counted.where("slot IS NULL").select("lang", F.col("n").alias("total"))
-    kept = np.zeros(SLOTS, bool)  # a bit for each slot, whatever the size of the corpus
-    kept[counted.where(F.col("slot").isNotNull() & (F.col("n") >= least)).select("slot").toArrow()["slot"].to_numpy()] = True
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast(np.packbits(kept))
-
-    def work(batches):
-        return _parts(np.unpackbits(shared.value).astype(bool), ranges)(batches)
-
-    parts = map_batches(texts, work, "lang string, range int, words array<binary>, shared binary, length binary, arcs binary, weights binary")
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = map_batches(texts, _parts(ranges), "lang string, range int, words binary, shape binary, arcs binary, weights binary")
     owned = parts.repartitionById(ranges, F.col("range")).drop("range")
-    return materialize(map_batches(owned, _united(least), "lang string, phrase string, words int, n long")), totals
+    found = materialize(map_batches(owned, _united(least), "lang string, phrase string, words int, n long"))
+    return found.where("words > 0"), found.where("words = 0").groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def collocations(docs: DataFrame, least: int = 100) -> DataFrame:
@@ -260,7 +225,12 @@ def collocations(docs: DataFrame, least: int = 100) -> DataFrame:
 
 
 def ranked(found: DataFrame, most: int) -> DataFrame:
-    """The first ``most`` collocations of each language by score, with their rank."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    """The first ``most`` collocations of each language by score, with their rank.
+
+    A language's phrases are first thinned out in many groups, of which each keeps its own best.
+    """
+    best = (F.desc("score"), F.desc("a"), "phrase")
+    groups = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(256))).orderBy(*best)
+    return (found.withColumn("rank", F.row_number().over(groups)).where(F.col("rank") <= most)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best))).where(F.col("rank") <= most)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
