@@ -38,7 +38,7 @@ def encode(docs: DataFrame, definition_file: str, end_id: int | None = None) ->
         if cache is None:
             encode_words = load(text).encode_batch_fast
             cache = _caches[key] = WordCache(
-                lambda ws: [packed(e.ids) for e in encode_words(ws, add_special_tokens=False)], limit=300_000)
+                lambda ws: [packed(e.ids) for e in encode_words(ws, add_special_tokens=False)])
         start = 0
         for b in batches:
             found = token_ids(b.column("text"), cache, specials)

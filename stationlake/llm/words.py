@@ -36,10 +36,13 @@ def cut(texts: pa.Array, specials: tuple[str, ...] = ()) -> tuple[list[str], np.
     plain = texts if not runs.any() else texts.filter(pa.array(~runs))
     words = pc.split_pattern(plain, " ")
     starts = words.offsets.to_numpy()
-    known = words.flatten().dictionary_encode()
-    heads = words.flatten().take(words.offsets[:-1]).dictionary_encode()
+    flat = words.flatten()
+    first = np.zeros(len(flat), bool)
+    first[starts[:-1]] = True
+    heads = flat.take(words.offsets[:-1]).dictionary_encode()
+    known = pc.if_else(pa.array(first), None, flat).dictionary_encode()
     pieces = [" " + w for w in known.dictionary.to_pylist()] + heads.dictionary.to_pylist()
-    codes = known.indices.to_numpy().astype(np.int64)
+    codes = known.indices.fill_null(0).to_numpy().astype(np.int64)
     codes[starts[:-1]] = heads.indices.to_numpy() + len(known.dictionary)
     if not runs.any():
         return pieces, codes, starts.astype(np.int64)
@@ -58,13 +61,18 @@ def cut(texts: pa.Array, specials: tuple[str, ...] = ()) -> tuple[list[str], np.
 class WordCache:
     """What an encoder gives for each word, kept for the words seen last.
 
-    ``encode`` takes a list of distinct words. New results fill one generation; when it holds
-    ``limit`` words it becomes the old one, of which only words that are met again live on.
-    ``frequent`` words always stay.
+    ``encode`` takes a list of distinct words, a few thousand at a time. New results fill one
+    generation; when it holds ``limit`` bytes it becomes the old one, of which only words that are
+    met again live on. Long words, which hardly ever come again, are not kept. ``frequent`` words
+    always stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], frequent: dict | None = None, limit: int = 150_000):
-        self.encode, self.frequent, self.limit, self.seen, self.old = encode, frequent or {}, limit, {}, {}
+    #: Characters of the longest word that is kept, words encoded at a time, and bytes that an entry takes besides its contents.
+    LONGEST, TOGETHER, ENTRY = 40, 4096, 200
+
+    def __init__(self, encode: Callable[[list[str]], list], frequent: dict | None = None, limit: int = 64 << 20):
+        self.encode, self.frequent, self.limit = encode, frequent or {}, limit
+        self.seen, self.old, self.used = {}, {}, 0
 
     def __call__(self, words: list[str]) -> list:
         tiers = self.frequent.get, self.seen.get, self.old.get
@@ -74,14 +82,21 @@ class WordCache:
             if x is None and (x := tiers[1](word)) is None:
                 (missing if (x := tiers[2](word)) is None else kept).append(i)
             found.append(x)
-        for i, x in zip(missing, self.encode([words[i] for i in missing]) if missing else []):
-            found[i] = x
+        for some in itertools.batched(missing, self.TOGETHER):
+            for i, x in zip(some, self.encode([words[i] for i in some])):
+                found[i] = x
         for i in kept + missing:
-            if len(self.seen) >= self.limit:
-                self.seen, self.old = {}, self.seen
-            self.seen[words[i]] = found[i]
+            if len(words[i]) <= self.LONGEST:
+                self._keep(words[i], found[i])
         return found
 
+    def _keep(self, word: str, result) -> None:
+        size = self.ENTRY + (len(result) if isinstance(result, bytes) else 0)
+        if self.used + size > self.limit:
+            self.seen, self.old, self.used = {}, self.seen, 0
+        self.seen[word] = result
+        self.used += size
+
 
 def packed(ids: list[int]) -> bytes:
     """Token ids as 32-bit integers: a third of a list's memory, and quick to join."""
