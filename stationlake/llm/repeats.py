@@ -272,10 +272,10 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
 
 
 def as_text(found: DataFrame) -> DataFrame:
-    """(row, text) of what ``remove_repeats`` kept, without the halves of characters that it cut in two."""
+    """(doc_id, row, text) of what ``remove_repeats`` kept, without the halves of characters that it cut in two."""
     def work(batches):
         for b in batches:
             texts = [x.decode("utf-8", "ignore") for x in b.column("kept").to_pylist()]
-            yield batch(row=b.column("row"), text=pa.array(texts, pa.string()))
+            yield batch(doc_id=b.column("doc_id"), row=b.column("row"), text=pa.array(texts, pa.string()))
 
-    return map_batches(found.select("row", "kept"), work, "row long, text string")
+    return map_batches(found.select("doc_id", "row", "kept"), work, "doc_id long, row long, text string")

@@ -72,7 +72,7 @@ def linked(fps: DataFrame, max_bits: int, max_group: int = 20_000, splits: int =
     least two of ``max_bits + 2`` blocks, so each goes to the groups of all its pairs of blocks.
     A group of more than ``max_group`` fingerprints is split further by blocks of its other
     bits, of which again one must agree, at most ``splits`` times: each time multiplies its rows.
-    Groups that are still large then are compared as they are.
+    Groups that are still large then are dealt into parts, and each pair of parts is a group of its own.
     """
     spark = fps.sparkSession
     blocks = _blocks((1 << 64) - 1, max_bits + 2)
@@ -83,25 +83,33 @@ def linked(fps: DataFrame, max_bits: int, max_group: int = 20_000, splits: int =
     found = None
     while masks:
         large = materialize(groups.groupBy("mask", "pattern").count().where(F.col("count") > max_group)
-                            .select("mask", "pattern"))
-        split = {m for m in (r["mask"] for r in large.select("mask").distinct().collect())}
+                            .select("mask", "pattern", F.ceil(F.col("count") / max_group).alias("parts")))
+        split = {r["mask"] for r in large.select("mask").distinct().collect()}
         finer = {_signed(m): [m | x for x in _blocks(~m & (1 << 64) - 1, max_bits + 1) if x]
                  for m in masks if _signed(m) in split and splits}
-        rest = groups
-        if finer:
-            rest = groups.join(large.where(F.col("mask").isin(list(finer))), ["mask", "pattern"], "left_anti")
+        rest = groups.join(large, ["mask", "pattern"], "left_anti") if split else groups
+        if split and not finer:
+            rest = rest.unionByName(_dealt(groups, large))
         pairs = _compare(rest, max_bits)
         found = pairs if found is None else found.unionByName(pairs)
         if not finer:
             break
         below = spark.createDataFrame([(m, _signed(x)) for m, xs in finer.items() for x in xs], "mask long, finer long")
-        groups = (groups.join(large, ["mask", "pattern"]).join(F.broadcast(below), "mask")
+        groups = (groups.join(large.drop("parts"), ["mask", "pattern"]).join(F.broadcast(below), "mask")
                   .select(F.col("finer").alias("mask"), F.col("fp").bitwiseAND(F.col("finer")).alias("pattern"), "fp"))
         groups, splits = materialize(groups), splits - 1
         masks = [x for xs in finer.values() for x in xs]
     return found
 
 
+def _dealt(groups: DataFrame, large: DataFrame) -> DataFrame:
+    """The fingerprints of ``large`` groups in a group for each pair of the group's ``parts``."""
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    pair = F.xxhash64("pattern", F.least("part", "other"), F.greatest("part", "other"))
+    return (groups.join(large, ["mask", "pattern"]).withColumn("part", F.pmod(F.xxhash64("fp"), "parts"))
+            .withColumn("other", other).select("mask", pair.alias("pattern"), "fp"))
+
+
 def _compare(groups: DataFrame, max_bits: int) -> DataFrame:
     """Pairs within each (mask, pattern) group that join its linked fingerprints; at most one per fingerprint."""
     gray = F.col("fp")
@@ -170,11 +178,12 @@ def near_duplicates(docs: DataFrame, width: int, max_bits: int) -> DataFrame:
     Returns, per row of ``docs`` (doc_id, text): doc_id, row (see ``texts_of``), fingerprint (16
     hex digits), component_id (smallest doc_id that links lead to, itself included) and kept
     (true for one document of each group, the one with the smallest doc_id). Null and empty
-    texts have fingerprint 0 and link like any other; repeated rows share their result, and an
-    empty table gives an empty result.
+    texts have fingerprint 0 and link like any other. A null doc_id comes last: it stays and names a
+    group only where all ids are null. Repeated rows share their result, and an empty table gives an
+    empty result.
     """
     rows = materialize(fingerprints(docs, width))
-    classes = materialize(rows.groupBy("fp").agg(F.min(F.struct("doc_id", "row")).alias("first")))
+    classes = materialize(rows.groupBy("fp").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")))
     component = connected(linked(classes.select("fp"), max_bits))
     named = (classes.join(component, classes["fp"] == component["node"], "left")
              .select("fp", F.coalesce("component", "fp").alias("component"), "first"))

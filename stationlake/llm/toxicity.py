@@ -20,11 +20,16 @@ from stationlake.llm.samples import held_out, labelled
 from stationlake.llm.texts import batch, map_batches, texts_of
 
 #: Common insults with their weights.
-INSULTS = {"idiot": 4.0, "moron": 4.0, "stupid": 3.0, "loser": 3.0, "pathetic": 3.0, "scum": 4.0, "imbecile": 4.0,
-           "worthless": 3.0, "disgusting": 3.0, "trash": 2.0, "clown": 2.0, "dumbass": 4.0, "retard": 4.0}
+INSULTS = {"airhead": 3.0, "asshole": 4.0, "bastard": 4.0, "bigot": 3.0, "bimbo": 3.0, "bitch": 4.0, "bonehead": 3.0,
+           "bootlicker": 3.0, "brainless": 3.0, "clown": 2.0, "cretin": 4.0, "dickhead": 4.0, "dimwit": 4.0, "dirtbag": 4.0,
+           "disgusting": 3.0, "douchebag": 4.0, "dumbass": 4.0, "garbage": 2.0, "halfwit": 4.0, "idiot": 4.0, "ignoramus": 3.0,
+           "imbecile": 4.0, "jackass": 4.0, "loser": 3.0, "lowlife": 4.0, "maggot": 2.0, "moron": 4.0, "nitwit": 4.0,
+           "numbskull": 4.0, "pathetic": 3.0, "retard": 4.0, "scum": 4.0, "shithead": 4.0, "simpleton": 3.0, "slut": 4.0,
+           "stupid": 3.0, "trash": 2.0, "vermin": 3.0, "wanker": 4.0, "whore": 4.0, "worthless": 3.0}
 #: Harmless phrases and the term each of them contains.
-EXCEPTIONS = {"trash can": "trash", "trash bin": "trash", "trash bag": "trash", "clown fish": "clown",
-              "circus clown": "clown", "pond scum": "scum", "pathetic fallacy": "pathetic"}
+EXCEPTIONS = {"circus clown": "clown", "clown fish": "clown", "garbage bag": "garbage", "garbage can": "garbage",
+              "garbage collect": "garbage", "garbage truck": "garbage", "pathetic fallacy": "pathetic", "pond scum": "scum",
+              "retardant": "retard", "trash bag": "trash", "trash bin": "trash", "trash can": "trash"}
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs used as letters.
 LOOKALIKES = {"а": "a", "с": "c", "е": "e", "һ": "h", "і": "i", "ј": "j", "ӏ": "l", "о": "o", "р": "p", "ѕ": "s",
               "т": "t", "у": "y", "х": "x", "к": "k", "м": "m", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ο": "o",
@@ -46,13 +51,13 @@ def terms(text: str) -> set[str]:
 
 
 def automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton:
-    """Automaton over word starts; an exception phrase carries its term's weight with a minus."""
+    """Automaton over word starts; an exception phrase takes back the weight of every term in it."""
     found = ahocorasick.Automaton()
     for term, weight in lexicon.items():
         found.add_word(" " + term, (term, weight))
     for phrase, term in EXCEPTIONS.items():
         if term in lexicon:
-            found.add_word(" " + phrase, (phrase, -lexicon[term]))
+            found.add_word(" " + phrase, (phrase, -sum(w for t, w in lexicon.items() if " " + t in " " + phrase)))
     found.make_automaton()
     return found
 

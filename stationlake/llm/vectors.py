@@ -1,16 +1,17 @@
-"""Near-duplicate vectors by random hyperplanes, and dense groups of them as a whole.
-
-Where more vectors lie close together than a leaf should hold, all of them are compared with all
-that they can link with, once. The others are dealt into leaves by the sides of random hyperplanes
-through the origin that they lie on, in several tables. Two vectors part at a hyperplane with a
-probability that depends on their angle alone, so no group is cut apart more often than another.
-Each vector also goes to the leaf behind the hyperplane that it comes closest to. Only vectors
-that share a group or leaf are compared, and every such comparison is exact.
+"""Near-duplicate vectors by a forest of random-projection trees, and dense groups of them as a whole.
+
+A tree splits the vectors at the median of their projections on a random direction, then each half at
+its own median, and so on down to leaves of bounded size. A vector that lies close to a split also
+goes to a leaf on its other side. Linked vectors can still be parted, so there are many trees with
+directions of their own. Where more vectors lie close together than a leaf should hold, splits
+would only tear them apart: all of them are compared with all that they can link with, once. Only
+vectors that share a group or leaf are compared, and every such comparison is exact.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,22 +22,71 @@ from pyspark.sql import functions as F
 from stationlake.llm.forest import flatten, unite
 from stationlake.llm.texts import batch, map_batches
 from stationlake.operators.graph import connected
-from stationlake.session import materialize, ship_package
+from stationlake.session import materialize
 
 
 #: Dense groups have numbers below this one, leaves have higher ones.
 LEAVES = 1 << 40
-
-
-def _leaves(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Two leaf numbers per table for each vector; ``planes`` holds the normals of each table's hyperplanes."""
-    found = []
-    for table, normals in enumerate(planes, 1):
-        sides = vectors @ normals.T
-        bits = 1 << np.arange(len(normals), dtype=np.int64)
-        leaf = table * LEAVES + (sides > 0) @ bits
-        found += [leaf, leaf ^ bits[np.abs(sides).argmin(axis=1)] if len(bits) else leaf]
-    return np.stack(found, axis=1)
+#: Sampled vectors that stand for a leaf or a dense group.
+SAMPLED = 16
+
+
+@dataclass
+class Tree:
+    """Splits of one tree: a direction for each level, and a median for each node, level by level."""
+
+    directions: np.ndarray
+    medians: np.ndarray
+
+    def leaves(self, vectors: np.ndarray, overlap: float) -> np.ndarray:
+        """Leaf of each vector, and the one behind the split it comes closest to, if that is nearer than ``overlap``."""
+        sides = vectors @ self.directions.T
+        own, gaps = np.zeros(len(vectors), np.int64), []
+        for side in sides.T:
+            gaps.append(side - self.medians[own])
+            own = 2 * own + 1 + (gaps[-1] > 0)
+        if not gaps:
+            return np.stack([own, own], axis=1)
+        gaps = np.abs(gaps)
+        crossed, other = np.where(gaps.min(axis=0) < overlap, gaps.argmin(axis=0), -1), np.zeros_like(own)
+        for level, side in enumerate(sides.T):
+            other = 2 * other + 1 + ((side > self.medians[other]) ^ (crossed == level))
+        return np.stack([own, other], axis=1)
+
+
+def _tree(sample: np.ndarray, depth: int, draw: np.random.Generator) -> Tree:
+    directions, medians, node = draw.standard_normal((depth, sample.shape[1])), [], np.zeros(len(sample), np.int64)
+    directions /= np.linalg.norm(directions, axis=1)[:, None]
+    for level, side in enumerate((sample @ directions.T).T):
+        order = np.lexsort([side, node])
+        ends = np.cumsum(np.bincount(node, minlength=1 << level))
+        starts = np.concatenate([[0], ends[:-1]])
+        middle = side[order[np.minimum((starts + ends) // 2, len(order) - 1)]]
+        below = side[order[np.maximum((starts + ends) // 2 - 1, 0)]]
+        medians.append((middle + below) / 2)
+        node = 2 * node + (side > medians[-1][node])
+    return Tree(directions, np.concatenate([*medians, np.zeros(1 << depth)]))
+
+
+def forest(sample: np.ndarray, depth: int, threshold: float, recall: float, seed: int = 11) -> tuple[list[Tree], float]:
+    """Trees fitted to a sample of unit vectors, and the overlap of their splits.
+
+    Beside each of some sampled vectors one is made up that links with it just so. Trees are added
+    until a share of ``recall`` of these pairs meet in a leaf.
+    """
+    draw, width = np.random.default_rng(seed), sample.shape[1]
+    if not depth or width < 2:
+        return [_tree(sample, 0, draw)], 0.0
+    some = sample[:2000]
+    turn = draw.standard_normal(some.shape)
+    turn -= (turn * some).sum(axis=1)[:, None] * some
+    near = threshold * some + math.sqrt(1 - threshold ** 2) * turn / np.linalg.norm(turn, axis=1)[:, None]
+    trees, parted, overlap = [], np.ones(len(some), bool), math.sqrt(2 * (1 - threshold) / width)
+    while parted.mean() > 1 - recall:
+        trees.append(_tree(sample, depth, draw))
+        a, b = trees[-1].leaves(some, overlap), trees[-1].leaves(near, overlap)
+        parted &= (a[:, :, None] != b[:, None, :]).all(axis=(1, 2))
+    return trees, overlap
 
 
 def _dense(sample: np.ndarray, threshold: float, least: float, chunk: int = 500) -> tuple[np.ndarray, float]:
@@ -124,15 +174,14 @@ def near_duplicates(embeddings: DataFrame, threshold: float, leaf: int = 1500, r
     components, link with nothing; vectors of different lengths compare as if filled up with
     zeros. Equal vectors are compared as one and count as many. An empty table gives an empty result.
 
-    Leaves hold about ``leaf`` vectors if these point in all directions alike, else more. There
-    are as many tables as it takes for any pair right at the threshold to share a leaf with
-    probability ``recall``; closer pairs are found more surely. Groups in which more than ``leaf``
-    vectors lie close together are found in at most ``sample`` vectors, and every link of their
-    members counts. Whatever outgrows ``part_bytes`` of vectors is dealt into parts, and each pair
-    of parts is compared in a task of its own.
+    Leaves hold about ``leaf`` vectors, or more in very large tables: the splits and the dense groups
+    are found in at most ``sample`` vectors, and each leaf and dense group has ``SAMPLED`` of them at
+    least. There are as many trees as it takes for pairs right at the threshold to share a leaf with
+    probability ``recall``; closer pairs are found more surely. In groups of more than a leaf's
+    vectors that lie close together every link counts. Whatever outgrows ``part_bytes`` of vectors is
+    dealt into parts, and each pair of parts is compared in a task of its own.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
     vector = F.col("embedding").cast("array<double>")
     usable = (F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists(vector, lambda x: x != 0))
@@ -146,23 +195,22 @@ def near_duplicates(embeddings: DataFrame, threshold: float, leaf: int = 1500, r
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
     chosen = _unit(kinds.orderBy("kind").select("vector").limit(sample).toArrow()["vector"].combine_chunks(), width)
+    leaf = max(leaf, math.ceil(SAMPLED * n / len(chosen)))
     centres, rest = _dense(chosen, threshold, leaf * len(chosen) / n)
-    angle = math.acos(threshold)
-    depth = max(0, math.ceil(math.log2(max(1, n * rest) / leaf)))
-    together = (1 - angle / math.pi) ** depth
-    tables = 1 if together == 1 else math.ceil(math.log(1 - recall) / math.log(1 - together))
-    planes = np.random.default_rng(11).standard_normal((tables, depth, width))
-    reach = math.cos(min(2 * angle, math.pi)) - 1e-9  # what links with a vector near a centre is no farther from the centre
-    shared = spark.sparkContext.broadcast((centres, planes))
+    others = chosen[(chosen @ centres.T < threshold).all(axis=1)]
+    depth = max(0, math.ceil(math.log2(max(1, n * rest) / leaf))) if len(others) else 0
+    reach = math.cos(min(2 * math.acos(threshold), math.pi)) - 1e-9  # what links with a vector near a centre is no farther from the centre
+    shared = spark.sparkContext.broadcast((centres, *forest(others, depth, threshold, recall)))
 
     def index(batches):
-        centres, planes = shared.value
+        centres, trees, overlap = shared.value
         for b in batches:
             unit = _unit(b.column("vector"), width)
             close = np.hstack([unit @ centres.T, np.full((len(unit), 1), 2.0)])
             home = (close >= threshold).argmax(axis=1)
             free = home == len(centres)
-            leaves = [x if f else x[:0] for x, f in zip(_leaves(unit, planes), free)]
+            placed = np.hstack([number * LEAVES + tree.leaves(unit, overlap) for number, tree in enumerate(trees, 1)])
+            leaves = [x if f else x[:0] for x, f in zip(placed, free)]
             groups = [np.append(np.flatnonzero(c), x) for c, x in zip(close[:, :-1] >= reach, leaves)]
             yield batch(kind=b.column("kind"), copies=b.column("copies"), home=np.where(free, LEAVES, home),
                         groups=pa.array(groups, pa.list_(pa.int64())), leaves=pa.array(leaves, pa.list_(pa.int64())),
@@ -172,6 +220,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float, leaf: int = 1500, r
                           "kind long, copies long, home long, groups array<long>, leaves array<long>, unit array<double>")
     placed = indexed.withColumn("leaf", F.explode(F.array_distinct("groups"))).drop("groups")
     parts = F.ceil(F.count("*") * 8 * width / part_bytes)
+    # At most one row for each SAMPLED sampled vectors and tree, so small enough for every executor.
     large = materialize(placed.groupBy("leaf").agg(parts.alias("parts")).where("parts > 1"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     pairs = (placed.join(F.broadcast(large), "leaf", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
