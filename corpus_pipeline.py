@@ -16,11 +16,31 @@ from stationlake.llm.tokenizer import tokenizer_file
 from stationlake.session import materialize, read_table
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with ``found``, whose first two columns are the doc_id and row key of a document.
+
+    Rows of ``docs`` that repeat an id and its text are joined once. No name in ``found`` may be one of docs.
+    """
+    own_id, row = found.columns[:2]
+    key = _free(docs, f"own_{row}")
+    keyed = docs.withColumn(key, row_key())
+    if how == "left_semi":
+        keyed = keyed.dropDuplicates(["doc_id", key])
+    return keyed.join(found, (keyed[key] == found[row]) & keyed["doc_id"].eqNullSafe(found[own_id]), how)
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``kept`` has by their row key; rows that repeat an id and its text, once."""
-    keys = kept.select(F.col("row").alias("_row")).distinct()
-    return (docs.withColumn("_row", row_key()).join(keys, "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(docs.columns))
+    """The rows of ``docs`` that ``kept`` has by doc_id and row key; rows that repeat an id and its text, once."""
+    keys = kept.select(F.col("doc_id").alias(_free(docs, "found_id")), F.col("row").alias(_free(docs, "found_row")))
+    return _matched(docs, keys, "left_semi").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +61,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once; every document stays, with the rest of its text."""
     found = repeats.remove_repeats(docs, REPEAT_BYTES).where("n_removed > 0")
-    cut = repeats.as_text(found).select(F.col("row").alias("_row"), F.col("text").alias("_text")).dropDuplicates(["_row"])
-    return (docs.withColumn("_row", row_key()).join(cut, "_row", "left")
-            .withColumn("text", F.coalesce("_text", "text"))
+    text = _free(docs, "found_text")
+    cut = (repeats.as_text(found).dropDuplicates(["doc_id", "row"])
+           .select(F.col("doc_id").alias(_free(docs, "found_id")), F.col("row").alias(_free(docs, "found_row")), F.col("text").alias(text)))
+    return (_matched(docs, cut, "left").withColumn("text", F.coalesce(text, "text"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
