@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -36,3 +37,37 @@ def load(definition: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+def _letters() -> dict[int, str]:
+    """The visible character that a byte-level tokenizer writes for each byte, by the byte's number."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = sorted(set(range(256)) - visible)
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+def word_encoder(definition: str):
+    """A function from words, each perhaps after a space, to their token ids without added ones.
+
+    A byte-level tokenizer never splits a word of letters, so these go to its model at once, which
+    takes about half the time. Letters beyond the Latin alphabets take the usual way, as do all
+    words of other tokenizers.
+    """
+    tokenizer, settings = load(definition), json.loads(definition)
+    model, before, shown = tokenizer.model, settings.get("pre_tokenizer") or {}, _letters()
+    direct = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and not settings.get("normalizer")
+              and settings["model"].get("type") == "BPE")
+
+    def encode(words: list[str]) -> list[list[int]]:
+        found, rest = [None] * len(words), []
+        for i, word in enumerate(words):
+            if direct and word[word[:1] == " ":].isalpha() and max(word) < "\u0250":
+                shape = shown[32] + word[1:] if word.isascii() and word[0] == " " else word.encode().decode("latin-1").translate(shown)
+                found[i] = [token.id for token in model.tokenize(shape)]
+            else:
+                rest.append(i)
+        for i, x in zip(rest, tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False) if rest else ()):
+            found[i] = x.ids
+        return found
+
+    return encode
