@@ -6,7 +6,7 @@ a DataFrame with the columns of documents; the last one returns the packed seque
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm import exact_dedup, packing, quality, repeats, simhash, token_counts
@@ -24,23 +24,16 @@ def _free(docs: DataFrame, name: str) -> str:
     return name
 
 
-def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with ``found``, whose first two columns are the doc_id and row key of a document.
-
-    Rows of ``docs`` that repeat an id and its text are joined once. No name in ``found`` may be one of docs.
-    """
-    own_id, row = found.columns[:2]
-    key = _free(docs, f"own_{row}")
-    keyed = docs.withColumn(key, row_key())
-    if how == "left_semi":
-        keyed = keyed.dropDuplicates(["doc_id", key])
-    return keyed.join(found, (keyed[key] == found[row]) & keyed["doc_id"].eqNullSafe(found[own_id]), how)
+def _key(doc_id: str, row) -> Column:
+    """Tells documents apart; a null id equals another one within a structure."""
+    return F.struct(F.col(doc_id).cast("long").alias("id"), row.alias("row"))
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``kept`` has by doc_id and row key; rows that repeat an id and its text, once."""
-    keys = kept.select(F.col("doc_id").alias(_free(docs, "found_id")), F.col("row").alias(_free(docs, "found_row")))
-    return _matched(docs, keys, "left_semi").select(docs.columns)
+    key = _free(docs, "key")
+    return (docs.withColumn(key, _key("doc_id", row_key())).join(kept.select(_key("doc_id", F.col("row")).alias(key)), key, "left_semi")
+            .dropDuplicates([key]).select(docs.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +54,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once; every document stays, with the rest of its text."""
     found = repeats.remove_repeats(docs, REPEAT_BYTES).where("n_removed > 0")
-    text = _free(docs, "found_text")
-    cut = (repeats.as_text(found).dropDuplicates(["doc_id", "row"])
-           .select(F.col("doc_id").alias(_free(docs, "found_id")), F.col("row").alias(_free(docs, "found_row")), F.col("text").alias(text)))
-    return (_matched(docs, cut, "left").withColumn("text", F.coalesce(text, "text"))
+    key, text = _free(docs, "key"), _free(docs, "found_text")
+    cut = (repeats.as_text(found).select(_key("doc_id", F.col("row")).alias(key), F.col("text").alias(text)).dropDuplicates([key]))
+    return (docs.withColumn(key, _key("doc_id", row_key())).join(cut, key, "left")
+            .withColumn("text", F.coalesce(text, "text"))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
