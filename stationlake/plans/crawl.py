@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.urls import API_HOST
 from stationlake.operators import crawl, ingest
+from stationlake.operators.fields import response_fields
 from stationlake.operators.records import align, ok_responses, stamp, unwrap
 from stationlake.operators.sinks import land_days
 from stationlake.plans.common import table, tables
@@ -26,6 +27,12 @@ def unwrap_response_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("response_id", F.col("pos").cast("int").alias("pos"), "item", "unwrapped")
 
 
+def track_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that each kind of record carries, with their JSON types and the runs that had them."""
+    items = unwrap(ok_responses(table(spark, data_dir, "api_responses")))
+    return response_fields(items.select("kind", "run_id", "item"))
+
+
 def reject_non_ok_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request whose response was not status 200, with its reason."""
     return crawl.rejects(table(spark, data_dir, "api_responses"))

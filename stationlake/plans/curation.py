@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.urls import last_segment, url_suffix
-from stationlake.operators import dimensions, entities
+from stationlake.operators import dimensions, entities, mending
 from stationlake.operators.entities import OBSERVATION_COLUMNS, READING_KEY
 from stationlake.operators.reports import decode_reports
-from stationlake.operators.sinks import load, new_readings_only
+from stationlake.operators.sinks import load, new_readings_only, replace_table_location
 from stationlake.plans.common import (
     sql_iso_ts,
     GEOGRAPHY_SQL,
@@ -21,6 +21,7 @@ from stationlake.plans.common import (
     sql_segment,
     sql_stamp,
     sql_text_field,
+    sql_value,
     table,
     tables,
 )
@@ -126,6 +127,25 @@ def append_observations_without_repeats(spark: SparkSession, data_dir: str) -> D
     return scan_table(spark, target)
 
 
+def repair_curated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation table after mending the rows of faulty loads: cut ids, lost values, files loaded twice."""
+    landing, curated = tables(spark, data_dir, "observation_landing", "observation_curated")
+    target = seed_table(spark, curated, "observation")
+    mended = mending.mend_observations(spark.table(target), landing, entities.project_observation(landing))
+    replace_table_location(spark, target, mended, new_path(spark, "observation"))
+    return scan_table(spark, target)
+
+
+def load_archived_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation table after loading the archive, its values converted to the table's units."""
+    archive, curated = tables(spark, data_dir, "observation_archive", "observation_curated")
+    target = seed_table(spark, curated, "observation")
+    for row in mending.dropped_numbers(archive).orderBy(F.desc("numbers")).limit(100).collect():
+        log.warning("%s: %d numbers of %s dropped, unit %s", row["source_file"], row["numbers"], row["column"], row["unit"])
+    append_new_observations(mending.convert_archive(archive), target)
+    return scan_table(spark, target)
+
+
 def process_landing(spark: SparkSession, landings: dict[str, DataFrame], tables_by_entity: dict[str, str],
                     paths: dict[str, str] | None = None) -> dict[str, int]:
     """Landing zone -> four curated tables.
@@ -295,6 +315,50 @@ WHERE NOT EXISTS (
     AND c.windSpeedInKmpH IS NOT DISTINCT FROM f.windSpeedInKmpH
     AND c.relHumidityInPct IS NOT DISTINCT FROM f.relHumidityInPct)"""
 
+REPAIR_CURATED_OBSERVATIONS_SQL = f"""
+WITH ids AS (SELECT right(station, 5) AS cut, min({sql_segment('station')}) AS id FROM observation_landing
+             GROUP BY 1 HAVING count(DISTINCT {sql_segment('station')}) = 1),
+named AS (SELECT row_number() OVER () AS n, c.* REPLACE (coalesce(ids.id, c.stationId) AS stationId)
+          FROM observation_curated c LEFT JOIN ids ON ids.cut = c.stationId),
+landed AS (SELECT DISTINCT stationId, date_trunc('second', observationTime) AS sec, elevationInMeter AS e, tempInDegC AS t,
+                  windSpeedInKmpH AS w, relHumidityInPct AS h FROM ({PROJECTED_OBSERVATION_SQL})),
+fits AS (SELECT n, count(*) AS answers, min(e) AS e, min(t) AS t, min(w) AS w, min(h) AS h
+         FROM named c JOIN landed l ON l.stationId = c.stationId AND l.sec = date_trunc('second', c.observationTime)
+          AND (elevationInMeter IS NULL OR elevationInMeter = e) AND (tempInDegC IS NULL OR tempInDegC = t)
+          AND (windSpeedInKmpH IS NULL OR windSpeedInKmpH = w) AND (relHumidityInPct IS NULL OR relHumidityInPct = h)
+         GROUP BY n HAVING count(*) = 1)
+SELECT observationTime, stationId, coalesce(elevationInMeter, e) AS elevationInMeter, coalesce(tempInDegC, t) AS tempInDegC,
+       coalesce(windSpeedInKmpH, w) AS windSpeedInKmpH, coalesce(relHumidityInPct, h) AS relHumidityInPct,
+       min(ingestionDatetime) AS ingestionDatetime
+FROM named LEFT JOIN fits USING (n) GROUP BY 1, 2, 3, 4, 5, 6"""
+
+
+def _sql_converted(cell: str, *units: tuple[str, str]) -> str:
+    unit = sql_text_field(cell, "unitCode")
+    cases = " ".join(f"WHEN {unit} = '{code}' THEN {sql_value(cell)}{change}" for code, change in units)
+    return f"CASE {cases} END"
+
+
+LOAD_ARCHIVED_OBSERVATIONS_SQL = f"""
+WITH converted AS (
+  SELECT {sql_iso_ts('timestamp')} AS observationTime, {sql_segment('station')} AS stationId,
+         {_sql_converted('elevation', ('wmoUnit:m', ''), ('wmoUnit:ft', ' * 0.3048'))} AS elevationInMeter,
+         ({_sql_converted('temperature', ('wmoUnit:degC', ''), ('wmoUnit:degF', ' / 1.8 - 32 / 1.8'))}) AS tempInDegC,
+         {_sql_converted('"windSpeed"', ('wmoUnit:km_h-1', ''), ('wmoUnit:m_s-1', ' * 3.6'))} AS windSpeedInKmpH,
+         {_sql_converted('"relativeHumidity"', ('wmoUnit:percent', ''))} AS relHumidityInPct,
+         {sql_stamp('ingestionDatetime')} AS ingestionDatetime
+  FROM observation_archive)
+SELECT * FROM observation_curated
+UNION ALL
+SELECT * FROM (SELECT observationTime, stationId, elevationInMeter, tempInDegC, windSpeedInKmpH, relHumidityInPct,
+                      min(ingestionDatetime) AS ingestionDatetime FROM converted GROUP BY ALL) f
+WHERE NOT EXISTS (
+  SELECT 1 FROM observation_curated c
+  WHERE c.observationTime IS NOT DISTINCT FROM f.observationTime AND c.stationId IS NOT DISTINCT FROM f.stationId
+    AND c.elevationInMeter IS NOT DISTINCT FROM f.elevationInMeter AND c.tempInDegC IS NOT DISTINCT FROM f.tempInDegC
+    AND c.windSpeedInKmpH IS NOT DISTINCT FROM f.windSpeedInKmpH
+    AND c.relHumidityInPct IS NOT DISTINCT FROM f.relHumidityInPct)"""
+
 PROCESS_LANDING_TO_TABLES_SQL = f"""
 SELECT 'station' AS table_name, count(*) AS row_count FROM station_landing
 UNION ALL SELECT 'county', count(*) FROM county_landing

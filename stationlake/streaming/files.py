@@ -171,3 +171,42 @@ def incremental_load_handler(table: str, table_path: str | None = None) -> Calla
         append_new_observations(project_observation(batch), table, table_path)
 
     return handle
+
+
+#: Measurements whose latest value is kept per station, and the column for its time.
+CONDITIONS = {"tempInDegC": "temp_time", "windSpeedInKmpH": "wind_time", "relHumidityInPct": "humidity_time"}
+
+
+def latest_conditions(observations: DataFrame) -> DataFrame:
+    """Per station, each measurement's latest value with its time, as one structure per measurement.
+
+    Of several values at that time the one ingested last counts (nulls last), then the largest.
+    Results merge: the latest of two results is that of all their observations.
+    """
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("observationTime", "ingestionDatetime", F.col(c).alias("value")))).alias(c)
+              for c in CONDITIONS]
+    return observations.dropna(subset=["stationId", "observationTime"]).groupBy("stationId").agg(*latest)
+
+
+def current_conditions_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
+    """Batch handler that merges a batch into the stored table of latest conditions.
+
+    The table has two places, for even and odd batches. A batch reads the one that the batch before
+    wrote and replaces the other, so a batch replayed after a failure starts from the same table.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merged = latest_conditions(project_observation(batch))
+        if batch_id:
+            before = batch.sparkSession.read.parquet(f"{state_dir}/place={(batch_id - 1) % 2}")
+            merged = (merged.unionByName(before.drop("batch_id")).groupBy("stationId").agg(*(F.max(c).alias(c) for c in CONDITIONS)))
+        merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{state_dir}/place={batch_id % 2}")
+
+    return handle
+
+
+def current_conditions_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The table of latest conditions after the last committed batch."""
+    places = [p for p in (_read_or_none(spark, f"{state_dir}/place={i}") for i in (0, 1)) if p is not None]
+    newest = max(places, key=lambda p: p.agg(F.max("batch_id")).first()[0] or -1)
+    columns = [F.col(f"{c}.{field}").alias(name) for c, time in CONDITIONS.items() for field, name in (("value", c), ("observationTime", time))]
+    return newest.select("stationId", *columns)

@@ -34,3 +34,14 @@ def incremental_load(spark: SparkSession, landing_path: str, table: str, checkpo
     files.run_stream(files.landed_file_stream(spark, landing_path),
                      files.incremental_load_handler(table, table_path), checkpoint)
     return scan_table(spark, table)
+
+
+def stream_conditions(spark: SparkSession, landing_path: str, work_dir: str) -> DataFrame:
+    """Last known temperature, wind and humidity of each station, kept up to date as files land.
+
+    Late readings never replace newer ones. Rerunning with the same ``work_dir`` goes on after the last
+    committed file.
+    """
+    files.run_stream(files.landed_file_stream(spark, landing_path),
+                     files.current_conditions_handler(f"{work_dir}/state"), f"{work_dir}/checkpoint")
+    return files.current_conditions_result(spark, f"{work_dir}/state")

@@ -81,3 +81,18 @@ def test_incremental_load_each_file_once(spark, scratch):
     assert total.count() == 7                              # the re-landed copy adds nothing
     assert total.where(F.col("stationId") == "S1").count() == 4
     assert jobs.incremental_load(spark, landing, table, f"{scratch}/ckpt", path).count() == 7
+
+
+def test_current_conditions_ignore_late_readings_and_survive_a_restart(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    _land(spark, landing, FILES[1:2])
+    first = {r.stationId: r for r in jobs.stream_conditions(spark, landing, work).collect()}
+    assert (first["S1"].tempInDegC, first["S2"].tempInDegC) == (14, 8)
+    late = [_row("20260304", "2026-03-02T10:53:00+00:00", "S1", 15, "2026-03-02 00:30:00"),  # same time, ingested earlier
+            _row("20260304", "2026-03-02T11:53:00+00:00", "S1", "null", "2026-03-05 00:30:00"),  # newer, without a value
+            _row("20260304", "2026-03-02T05:00:00+00:00", "S3", "null", "2026-03-05 00:30:00")]
+    _land(spark, landing, [FILES[0], FILES[2], late])
+    for _ in range(2):  # the second run finds no new file
+        last = {r.stationId: r for r in jobs.stream_conditions(spark, landing, work).collect()}
+        assert {s: r.tempInDegC for s, r in last.items()} == {"S1": 14, "S2": 6, "S3": None}
+        assert last["S3"].temp_time is None and last["S1"].wind_time is None
