@@ -1,13 +1,15 @@
 """Reading landed CSV folders as text, matching columns by each file's own header.
 
-Spark's CSV reader applies one schema by position to every file. Landed files
-may come from writers with a different column order, so each file's header is
-read as data, and values are placed by name: the header row of a file is its
-first record (a multi-line CSV file is never split, so records keep file order).
+Spark's CSV reader applies one schema by position to every file. Landed files may come from
+writers with a different column order, so the first line of each file is looked at beforehand, and
+files with the same header are read together. The rows themselves are read once.
 """
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,18 +23,32 @@ def empty_text_frame(spark: SparkSession, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
 
 
-def _header_width(spark: SparkSession, path: str) -> int:
-    """Columns of the widest header under ``path``, counted in the first line of each file."""
-    lines = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_file"),
-                                          F.col("_metadata.file_block_start").alias("_block"),
-                                          F.monotonically_increasing_id().alias("_row")))
-    first = (lines.where("_block = 0").groupBy("_file").agg(F.min_by("value", "_row").alias("header")))
-    return first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 0
-
-
-def read_landing(spark: SparkSession, path: str, columns: list[str], width: int | None = None,
-                 partition_columns: list[str] | None = None, infer: bool = False,
-                 allow_extra: bool = False) -> DataFrame:
+def landed_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header; only the names of files and their first lines are read."""
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    java, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def header(file: str) -> tuple[str, ...]:
+        place = java.org.apache.hadoop.fs.Path(file)
+        stream = place.getFileSystem(settings).open(place)
+        try:
+            codec = codecs.getCodec(place)
+            text = java.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return tuple(next(csv.reader([java.java.io.BufferedReader(text).readLine() or ""]), ()))
+        finally:
+            stream.close()
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            if names:  # an empty file has neither header nor rows
+                found.setdefault(names, []).append(file)
+    return found
+
+
+def read_landing(spark: SparkSession, path: str, columns: list[str], partition_columns: list[str] | None = None,
+                 infer: bool = False, allow_extra: bool = False) -> DataFrame:
     """Rows of every CSV file under ``path`` as text columns ``columns``, matched by header name.
 
     * A file whose header names are not exactly ``columns`` (in any order) fails the read;
@@ -45,37 +61,21 @@ def read_landing(spark: SparkSession, path: str, columns: list[str], width: int
     """
     partition_columns = partition_columns or []
     try:
-        width = width or max(len(columns), _header_width(spark, path))
-        positional = ", ".join(f"_c{i} string" for i in range(width))
-        raw = (spark.read.options(**CSV_READ_OPTIONS).schema(positional).csv(path)
-               .select("*", F.col("_metadata.file_path").alias("_file"),
-                       F.monotonically_increasing_id().alias("_row")))
+        headers = landed_headers(spark, path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return empty_text_frame(spark, columns + partition_columns)
         raise
-    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    rows = raw.select("_file", "_row", values.alias("_v"), *partition_columns)
-    headers = (rows.groupBy("_file")
-               .agg(F.min(F.struct("_row", "_v")).alias("_h"))
-               .select("_file", F.col("_h._row").alias("_hrow"),
-                       F.col("_h._v").alias("_header")))
-    named = F.filter("_header", lambda x: x.isNotNull())  # a blank name keeps its place in the row
-    expected = F.array_sort(F.array(*[F.lit(c) for c in columns]))
-    if allow_extra:
-        headers = headers.withColumn("_ok", F.size(F.array_except(expected, "_header")) == 0)
-    else:
-        headers = headers.withColumn("_ok", F.array_sort(named) == expected)
-    data = rows.join(headers, "_file").where(F.col("_row") > F.col("_hrow"))
-    # A file whose header names differ from ``columns`` fails the job when it is read.
-    failure = F.raise_error(F.concat(F.lit(f"landed header does not match {columns}: "), F.col("_file")))
-    out = []
-    for name in columns:
-        pos = F.array_position("_header", name).cast("int")
-        value = F.nullif(F.get("_v", pos - 1), F.lit(""))
-        out.append(F.when(F.col("_ok"), value).otherwise(failure).alias(name))
-    out += [F.col(p).cast("string").alias(p) for p in partition_columns]
-    result = data.select(*out)
+    result = empty_text_frame(spark, columns + partition_columns) if not headers else None
+    for names, files in headers.items():
+        named = [n for n in names if n]  # a blank name keeps its place in the row
+        if set(columns) - set(named) if allow_extra else sorted(named) != sorted(columns):
+            raise ValueError(f"landed header does not match {columns}: {files[0]}")
+        reader = spark.read.options(**CSV_READ_OPTIONS | {"header": "true"}).schema(", ".join(f"_c{i} string" for i in range(len(names))))
+        rows = (reader.option("basePath", path) if partition_columns else reader).csv(files)
+        rows = rows.select(*(F.nullif(F.col(f"_c{names.index(c)}"), F.lit("")).alias(c) for c in columns),
+                           *(F.col(p).cast("string").alias(p) for p in partition_columns))
+        result = rows if result is None else result.unionByName(rows)
     return infer_types(result) if infer else result
 
 

@@ -39,3 +39,9 @@ def test_requests_with_one_url_get_their_own_answers(spark):
     requests = spark.createDataFrame(rows, "key int, url string, recorded array<struct<status int, reason string, body string>>")
     found = fetch(requests.coalesce(1), RecordedTransport(), retries=2).collect()
     assert {r.key: (r.body, r.attempts) for r in found} == {1: ("b", 2), 2: ("c", 1)}
+
+
+def test_rows_are_read_once(spark, scratch):
+    path = _land(scratch, "id,name\n1,Ann\n")
+    plan = read_landing(spark, path, ["name", "id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "FileScan text" not in plan and "Join" not in plan
