@@ -36,7 +36,7 @@ def _check(found, labels, label, n):
 def test_toxicity_of_held_out_texts(spark):
     def insult(words, draw):
         place = draw.randrange(len(words))
-        return [*words[:place], draw.choice(["you 1d1ot", "such a mоron", "what vermin", "grumblefink"]), *words[place:]]
+        return [*words[:place], draw.choice(["you 1d1ot", "such a mоron", "what scum", "grumblefink"]), *words[place:]]
 
     docs, labels = _tables(spark, "toxic", insult)
     _check(toxicity.score(docs, labels).collect(), labels, "toxic", docs.count())
