@@ -48,9 +48,16 @@ def repair_literal(c) -> Column:
     for word, json_word in _KEYWORDS:
         fixed = F.regexp_replace(fixed, _outside_quotes(word), "$1" + json_word)
     fixed = F.regexp_replace(fixed, r"(?<!\\)\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    fixed = F.regexp_replace(fixed, r"(?<!\\)((?:\\\\)*)\\'", r"$1\\u0027")
     return F.when(c.contains("'"), fixed).otherwise(c)
 
 
+def literal_to_json(c) -> Column:
+    """A JSON or Python-literal object as JSON text; null for anything else, also where text follows the object."""
+    text = repair_literal(c)
+    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.get_json_object(text, "$"))
+
+
 def decode_cell(c, schema: str, repair: bool = True) -> Column:
     """A nested cell -> struct of ``schema``. Unparsable cells give a struct of nulls."""
     text = repair_literal(c) if repair else _col(c)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.cells import MEASUREMENT, QUANTITY, finite
 from stationlake.functions.times import DAY_LABEL, REQUEST_BOUND, STAMP, parse_iso_utc, previous_day_bounds
-from stationlake.functions.urls import API_HOST, last_segment, request_url
+from stationlake.functions.urls import API_HOST, last_segment, request_url, url_id
 from stationlake.operators.records import ok_responses, rejected_responses, response_items, unwrap
 
 # Response kind -> landed entity.
@@ -83,15 +83,15 @@ def kept_item_count(body: Column) -> Column:
     items = response_items(body)
     first_props = F.get_json_object(F.get(items, 0), "$.properties")
     unwrapped = F.coalesce(F.size(F.json_object_keys(first_props)) > 0, F.lit(False))
-    with_props = F.size(F.filter(items, lambda x: F.json_object_keys(
+    with_props = F.array_size(F.filter(items, lambda x: F.json_object_keys(
         F.get_json_object(x, "$.properties")).isNotNull()))
-    return F.coalesce(F.when(unwrapped, with_props).otherwise(F.size(items)), F.lit(0))
+    return F.coalesce(F.when(unwrapped, with_props).otherwise(F.array_size(items)), F.lit(0))
 
 
 def run_health(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per crawl run: requests, failures, records, empty observation collections and run time."""
     ok = F.coalesce(F.col("status") == 200, F.lit(False))
-    n_items = F.coalesce(F.size(response_items(F.col("body"))), F.lit(0))
+    n_items = F.coalesce(F.array_size(response_items(F.col("body"))), F.lit(0))
     per_response = responses.select(
         "run_id", ok.alias("_ok"), F.when(ok, kept_item_count(F.col("body"))).otherwise(0).alias("_records"),
         (ok & (F.col("kind") == "observations") & (n_items == 0)).alias("_empty"))
@@ -148,7 +148,7 @@ def never_succeeded(responses: DataFrame) -> DataFrame:
 def station_id_frame(spark, station_ids) -> DataFrame:
     """Station ids as a one-column frame (``stationId``) from a string, a list or a DataFrame.
 
-    A single string is one id, not a sequence of characters. Null ids are dropped
+    A single string is one id, not a sequence of characters. Null and empty ids are dropped
     and repeats collapsed. Fails when no id is left: there is nothing to fetch.
     """
     if isinstance(station_ids, DataFrame):
@@ -156,7 +156,7 @@ def station_id_frame(spark, station_ids) -> DataFrame:
     else:
         ids = [station_ids] if isinstance(station_ids, str) else list(station_ids)
         frame = spark.createDataFrame([(i,) for i in ids], "stationId string")
-    frame = frame.where(F.col("stationId").isNotNull()).distinct()
+    frame = frame.where(F.col("stationId") != "").distinct()
     if frame.isEmpty():
         raise ValueError("no station ids to fetch observations for")
     return frame
@@ -176,18 +176,29 @@ def station_list_requests(runs: DataFrame, host: str = API_HOST) -> DataFrame:
         F.lit("stations").alias("kind"), F.substring_index("url", "?", -1).alias("request_key"), "url")
 
 
-def linked_requests(links: DataFrame, column: str, kind: str, endpoint: str, host: str = API_HOST) -> DataFrame:
-    """One ``endpoint/{id}`` request per distinct id that the links in ``column`` end with; null links ask nothing."""
-    ids = links.select(last_segment(column).alias("request_key")).where(F.col("request_key").isNotNull()).distinct()
+def linked_requests(links: DataFrame, column: str, kind: str, endpoint: str, width: int, host: str = API_HOST,
+                    id_mode: str = "segment") -> DataFrame:
+    """One ``endpoint/{id}`` request per distinct id that the links in ``column`` end with; null and empty links ask nothing.
+
+    ``id_mode`` is that of ``url_id``: the last path segment or the last ``width`` characters.
+    """
+    ids = links.select(url_id(column, width, id_mode).alias("request_key")).where(F.col("request_key") != "").distinct()
     return ids.select(F.lit(kind).alias("kind"), "request_key",
                       request_url(F.lit(host), F.concat(F.lit(f"{endpoint}/"), "request_key")).alias("url"))
 
 
-def county_requests(stations: DataFrame, host: str = API_HOST) -> DataFrame:
+def county_requests(stations: DataFrame, host: str = API_HOST, id_mode: str = "segment") -> DataFrame:
     """One request per county that a station record links to."""
-    return linked_requests(stations, "county", "county", "zones/county", host)
+    return linked_requests(stations, "county", "county", "zones/county", 6, host, id_mode)
 
 
-def office_requests(counties: DataFrame, host: str = API_HOST) -> DataFrame:
+def office_requests(counties: DataFrame, host: str = API_HOST, id_mode: str = "segment") -> DataFrame:
     """One request per forecast office that a county record links to."""
-    return linked_requests(counties, "forecastOffice", "office", "offices", host)
+    return linked_requests(counties, "forecastOffice", "office", "offices", 3, host, id_mode)
+
+
+def request_report(responses: DataFrame) -> DataFrame:
+    """Per request: its URL without the query, the answer's status and how many records it held (0 unless 200)."""
+    records = F.when(F.col("status") == 200, kept_item_count(F.col("body"))).otherwise(0)
+    return responses.select("kind", F.substring_index("url", "?", 1).alias("url"), F.col("status").cast("int").alias("status"),
+                            records.cast("bigint").alias("records"))

@@ -78,14 +78,13 @@ def land_entity(staged: DataFrame, kind: str, path: str, run_ts, day_label: str
     return land_days(rows.withColumn("day", F.lit(day_label)), path, skip_empty=False)
 
 
-def write_rejects(staged: DataFrame, path: str) -> bool:
-    """Rejected requests and items, with status and reason, in a per-run partition."""
-    rej = staged.where("rejected").select("run_id", "response_id", "kind", "request_key", "status", "reason", "pos")
-    if rej.isEmpty():
-        return False
-    (rej.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**CSV_WRITE_OPTIONS).partitionBy("run_id").csv(path))
-    return True
+def write_rejects(staged: DataFrame, path: str, run_id: int) -> None:
+    """Rejected requests and items of one run, with status and reason, in the run's partition.
+
+    A run without rejects leaves only a header, so that repeating a run never keeps rejects of its earlier attempt.
+    """
+    rej = staged.where("rejected").select("response_id", "kind", "request_key", "status", "reason", "pos")
+    rej.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{path}/run_id={run_id}")
 
 
 def entity_counts(staged: DataFrame) -> DataFrame:

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import json
-import ast
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
-from stationlake.functions.cells import MEASUREMENT, cell_field, cell_state, cell_value, is_object_cell
+from stationlake.functions.cells import MEASUREMENT, cell_field, cell_state, cell_value, is_object_cell, literal_to_json
 from stationlake.functions.times import day_start_of_label, parse_iso_utc, utc_day
 from stationlake.functions.urls import last_segment
-from stationlake.session import ship_package
 
 # The nested measurement cells of an observation landing, in report order.
 MEASUREMENTS = ["elevation", "temperature", "windSpeed", "relativeHumidity"]
@@ -132,41 +125,11 @@ def condition_counts(landing: DataFrame) -> DataFrame:
     return rows.where(F.col("day").isNotNull()).groupBy("day", "condition").agg(F.count("*").alias("rows"))
 
 
-def _literal_to_json(text: str | None) -> str | None:
-    """A JSON or Python-literal object -> JSON text (key order kept); anything else -> None."""
-    if text is None:
-        return None
-
-    def _no_constants(name):
-        raise ValueError(name)
-
-    try:
-        value = json.loads(text, parse_constant=_no_constants)
-    except ValueError:
-        try:
-            value = ast.literal_eval(text)
-        except (ValueError, SyntaxError, MemoryError, RecursionError, TypeError):
-            return None
-    if not isinstance(value, dict):
-        return None
-    try:
-        return json.dumps(value, ensure_ascii=False, allow_nan=False)
-    except (TypeError, ValueError):
-        return None
-
-
-@pandas_udf(StringType())
-def literal_to_json(cells: pd.Series) -> pd.Series:
-    """Vectorised wrapper of the per-cell rewrite (Arrow batches, no per-row JVM round trip)."""
-    return cells.map(_literal_to_json)
-
-
 def repair_literal_cells(landing: DataFrame, column: str = "temperature") -> DataFrame:
     """Distinct non-null cells of ``column`` with their JSON rewrite (null when not an object).
 
     Distinct first, so each cell text is rewritten once however often it repeats.
     """
-    ship_package(landing.sparkSession)
     cells = landing.select(F.col(column).alias("cell")).where(F.col("cell").isNotNull()).distinct()
     return cells.select("cell", literal_to_json("cell").alias("json"))
 

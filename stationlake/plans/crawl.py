@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.urls import API_HOST
@@ -121,7 +121,7 @@ def ingest_run(spark: SparkSession, responses: DataFrame, runs: DataFrame, run_i
     for kind, folder in LANDING_FOLDERS.items():
         day = run["target_day"] if kind == "observations" else None
         ingest.land_entity(staged, kind, f"{root}/{folder}", run["run_ts"], day, headers.get(kind, []))
-    ingest.write_rejects(staged, f"{root}/rejects")
+    ingest.write_rejects(staged, f"{root}/rejects", run_id)
     return ingest.entity_counts(staged)
 
 
@@ -204,6 +204,42 @@ def fetch_api_responses(spark: SparkSession, data_dir: str, retries: int = 2, pa
     return fetched.select("target_day", "kind", "request_key", "url", "status", "reason", "body", "attempts", "error")
 
 
+def request_day(spark: SparkSession, run: Row, send: Callable[[DataFrame], DataFrame], host: str = API_HOST,
+                id_mode: str = "segment") -> DataFrame:
+    """The answers to all requests of one run (run_id, run_ts, states, station_limit, obs_limit), stored step by step.
+
+    Each step asks for what the answers before it link to. Fails when no station is found.
+    """
+    steps = []
+
+    def answers(requests: DataFrame) -> DataFrame:
+        # Ids follow the stored order within a step, and steps take separate ranges.
+        response_id = F.monotonically_increasing_id() + F.lit(len(steps) << 60)
+        sent = send(requests).select(response_id.alias("response_id"), F.lit(run.run_id).cast("long").alias("run_id"),
+                                     "kind", "request_key", "url", "status", "reason", "body")
+        steps.append(persist_responses(sent, new_path(spark, "responses")))
+        return steps[-1]
+
+    stations = crawl.station_records(answers(crawl.station_list_requests(_run_frame(spark, run), host)))
+    observations = crawl.observation_requests(spark, stations.select("stationIdentifier"), run.run_ts, run.obs_limit, host)
+    counties = crawl.county_records(answers(crawl.county_requests(stations, host, id_mode)))
+    answers(crawl.office_requests(counties, host, id_mode))
+    answers(observations)
+    return reduce(DataFrame.unionByName, steps)
+
+
+def _run_frame(spark: SparkSession, run: Row) -> DataFrame:
+    return spark.createDataFrame([(run.run_id, run.run_ts, run.states, run.station_limit)],
+                                 "run_id long, run_ts timestamp, states string, station_limit int")
+
+
+def land_day(spark: SparkSession, run: Row, responses: DataFrame, root: str) -> DataFrame:
+    """Land the answers of ``request_day``, observations as the UTC day before ``run_ts``; counts as in ``ingest_run``."""
+    runs = _run_frame(spark, run)
+    runs = runs.join(crawl.day_windows(runs).select("run_id", F.col("day_label").alias("target_day")), "run_id")
+    return ingest_run(spark, responses, runs, run.run_id, root)
+
+
 def crawl_day(spark: SparkSession, run_id: int, run_ts: datetime, states: str, station_limit: int,
               observation_limit: int, send: Callable[[DataFrame], DataFrame], root: str,
               host: str = API_HOST) -> DataFrame:
@@ -219,25 +255,37 @@ def crawl_day(spark: SparkSession, run_id: int, run_ts: datetime, states: str, s
     ``lambda requests: fetch(requests, UrlTransport(), parallelism=16)``. Each answer is stored
     before anything is derived from it, so no later failure repeats a request.
     """
-    run = spark.createDataFrame([(run_id, run_ts, states, station_limit)],
-                                "run_id long, run_ts timestamp, states string, station_limit int")
-    steps = []
+    run = Row(run_id=run_id, run_ts=run_ts, states=states, station_limit=station_limit, obs_limit=observation_limit)
+    return land_day(spark, run, request_day(spark, run, send, host), root)
 
-    def answers(requests: DataFrame) -> DataFrame:
-        # Ids follow the stored order within a step, and steps take separate ranges.
-        response_id = F.monotonically_increasing_id() + F.lit(len(steps) << 60)
-        sent = send(requests).select(response_id.alias("response_id"), F.lit(run_id).cast("long").alias("run_id"),
-                                     "kind", "request_key", "url", "status", "reason", "body")
-        steps.append(persist_responses(sent, new_path(spark, "responses")))
-        return steps[-1]
 
-    stations = crawl.station_records(answers(crawl.station_list_requests(run, host)))
-    observations = crawl.observation_requests(spark, stations.select("stationIdentifier"), run_ts, observation_limit, host)
-    counties = crawl.county_records(answers(crawl.county_requests(stations, host)))
-    answers(crawl.office_requests(counties, host))
-    answers(observations)
-    runs = run.join(crawl.day_windows(run).select("run_id", F.col("day_label").alias("target_day")), "run_id")
-    return ingest_run(spark, reduce(DataFrame.unionByName, steps), runs, run_id, root)
+def find_run(runs: DataFrame, run_id: int) -> Row:
+    run = runs.where(F.col("run_id") == run_id).first()
+    if run is None:
+        raise ValueError(f"unknown crawl run {run_id}")
+    return run
+
+
+def run_dependent_crawl(spark: SparkSession, data_dir: str, run_id: int = 2026032501) -> DataFrame:
+    """Crawl a past run again from its station list, land all four entities, and report every request.
+
+    The run's recorded responses stand in for the API. A request is answered by the response with
+    the same URL up to its query: the first successful one, else the last. A request without an
+    answer has no status. Responses that no request leads to play no part.
+    """
+    responses, runs = tables(spark, data_dir, "api_responses", "crawl_runs")
+    run = find_run(runs, run_id)
+    answer, order = F.struct("status", "reason", "body"), F.struct("fetched_at", "response_id")
+    known = (responses.where(F.col("run_id") == run_id).groupBy(F.substring_index("url", "?", 1).alias("path"))
+             .agg(F.coalesce(F.min_by(answer, F.when(F.col("status") == 200, order)), F.max_by(answer, order)).alias("answer")))
+
+    def send(requests: DataFrame) -> DataFrame:
+        path = F.substring_index("url", "?", 1)
+        return requests.join(known, path == F.col("path"), "left").select("kind", "request_key", "url", "answer.*")
+
+    answers = request_day(spark, run, send, id_mode="suffix")
+    land_day(spark, run, answers, new_path(spark, "landing"))
+    return crawl.request_report(answers)
 
 
 def crawl_recorded_day(spark: SparkSession, data_dir: str, run_id: int = 2026032501, retries: int = 2) -> DataFrame:
@@ -246,9 +294,7 @@ def crawl_recorded_day(spark: SparkSession, data_dir: str, run_id: int = 2026032
     A request that the past run never sent has no answer and counts as failed.
     """
     responses, runs = tables(spark, data_dir, "api_responses", "crawl_runs")
-    run = runs.where(F.col("run_id") == run_id).first()
-    if run is None:
-        raise ValueError(f"unknown crawl run {run_id}")
+    run = find_run(runs, run_id)
     known = recorded_answers(responses.where(F.col("run_id") == run_id), ["kind", "request_key"], retries)
 
     def send(requests: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Nested-cell decoding, URL ids and time parsing on small rows, including odd cells."""
 
+import ast
 import json
 import math
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import cells, times, urls
 from stationlake.operators.entities import project_observation, project_office
-from stationlake.operators.quality import _literal_to_json
+from stationlake.operators.quality import repair_literal_cells
 
 
 def _one_column(spark, values, name="c"):
@@ -47,6 +48,23 @@ def test_quality_code_field(spark):
     assert [r[0] for r in df.select(cells.cell_field("c", "qualityControl")).collect()] == ["S", "V", None, None]
 
 
+def _literal_to_json(text):
+    """The object that a cell holds by Python's own parsers, as JSON text; None where it holds none."""
+    def no_constants(name):
+        raise ValueError(name)
+
+    if text is None:
+        return None
+    try:
+        value = json.loads(text, parse_constant=no_constants)
+    except ValueError:
+        try:
+            value = ast.literal_eval(text)
+        except (ValueError, SyntaxError):
+            return None
+    return json.dumps(value) if isinstance(value, dict) else None
+
+
 def test_jvm_decoding_agrees_with_python_literal_parsing(spark, odd_dir):
     """Brute force: every distinct measurement cell of the odd data, decoded by Python's own parsers."""
     landing = spark.read.parquet(f"{odd_dir}/observation_landing.parquet")
@@ -65,13 +83,26 @@ def test_jvm_decoding_agrees_with_python_literal_parsing(spark, odd_dir):
                                                         and math.isclose(row.v, expected)), row.c
 
 
-def test_literal_rewrite_to_json():
-    assert json.loads(_literal_to_json("{'a': None, 'b': True, 'c': 'it''s'}".replace("''", "\\'"))) == {
-        "a": None, "b": True, "c": "it's"}
-    assert _literal_to_json('{"x": 1}') == '{"x": 1}'
-    assert _literal_to_json("{'s': 'None'}") == '{"s": "None"}'
-    assert _literal_to_json("junk") is None and _literal_to_json("[1, 2]") is None
-    assert _literal_to_json('{"value": NaN}') is None
+def test_literal_rewrite_to_json(spark):
+    # Made-up cells for the test.
+    expected = {
+        r"{'a': None, 'b': True, 'c': 'it\'s'}": {"a": None, "b": True, "c": "it's"},
+        r"""{'a': 'both \' and "', 'b': {'c': [1, False]}}""": {"a": "both ' and \"", "b": {"c": [1, False]}},
+        '{"x": 1}': {"x": 1}, "{'s': 'None'}": {"s": "None"}, '{"s": "it\'s None"}': {"s": "it's None"}, "{}": {},
+        r"{'path': 'end\\'}": {"path": "end\\"},
+        "junk": None, "[1, 2]": None, "": None, "5": None, '{"value": NaN}': None, '{"value": 1': None, '{"a": 1} x': None,
+    }
+    got = repair_literal_cells(_one_column(spark, [*expected, None, "junk"]), "c").collect()
+    assert {r.cell: r.json and json.loads(r.json) for r in got} == expected and len(got) == len(expected)
+
+
+def test_rewritten_cells_agree_with_python_parsing(spark, odd_dir):
+    for column in ("temperature", "elevation"):
+        got = repair_literal_cells(spark.read.parquet(f"{odd_dir}/observation_landing.parquet"), column).collect()
+        assert len(got) > 50
+        for row in got:
+            known = _literal_to_json(row.cell)
+            assert (row.json and json.loads(row.json)) == (known and json.loads(known)), row.cell
 
 
 def test_office_address_with_apostrophe_comma_and_none(spark):

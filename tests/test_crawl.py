@@ -119,6 +119,13 @@ def test_ingest_run_keeps_old_landing_when_entity_is_empty(spark, scratch):
     assert spark.read.option("header", True).csv(f"{scratch}/counties").count() == before == 1
 
 
+def test_repeated_run_without_rejects_leaves_none_of_the_first(spark, scratch):
+    responses = _bodies(spark, _run_rows())
+    ingest_run(spark, responses, _runs(spark), 2026032401, scratch)
+    ingest_run(spark, responses.where("kind IN ('stations', 'county')"), _runs(spark), 2026032401, scratch)
+    assert spark.read.option("header", True).csv(f"{scratch}/rejects").count() == 0
+
+
 def test_ingest_run_fails_without_station_ids(spark, scratch):
     responses = _bodies(spark, [r for r in _run_rows() if r[2] != "stations"])
     with pytest.raises(ValueError, match="no station ids"):

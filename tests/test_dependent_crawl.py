@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from stationlake.plans.crawl import crawl_day, crawl_recorded_day
+from stationlake.plans.crawl import crawl_day, crawl_recorded_day, run_dependent_crawl
 from stationlake.sources.http import fetch
 from stationlake.sources.landing import read_landing
 
@@ -76,3 +76,33 @@ def test_recorded_day_asks_for_what_its_stations_link_to(spark, sf001):
     assert got["station"] == (len(stations), 0)
     # A station that the past run never asked for has no answer to replay: a failed request.
     assert got["observation"] == (sum(map(len, answered.values())), len(stations - set(answered)))
+
+
+def test_report_of_a_crawl_that_replays_a_run(spark, scratch):
+    def at(minute):
+        return dt.datetime(2026, 3, 25, 1, minute, tzinfo=dt.timezone.utc)
+
+    recorded = [  # (url, status, minute, body)
+        ("stations?state=CA&limit=5", 200, 0, {"features": [_station("S0001", "CAC001"), _station("S0002", "CAC002"),
+                                                             _station("S0001", "CAC001"), _station("", None)]}),
+        ("zones/county/CAC001", 500, 1, {}),
+        ("zones/county/CAC001", 200, 2, ANSWERS["zones/county/CAC001"]),
+        ("zones/county/CAC001", 200, 3, {"properties": {"id": "CAC001", "forecastOffice": f"{HOST}offices/LATE"}}),
+        ("zones/county/CAC002", 503, 1, {}),
+        ("zones/county/CAC002", 404, 2, {}),
+        ("offices/AHO", 200, 4, ANSWERS["offices/AHO"]),
+        ("offices/XXX", 200, 4, ANSWERS["offices/AHO"]),  # no county leads here
+        (f"stations/S0001/observations?{DAY}", 200, 5, {"features": [{"properties": {"station": "S0001"}}] * 2}),
+    ]
+    rows = [(i, 1, "any", url, HOST + url, status, "", at(minute), json.dumps(body))
+            for i, (url, status, minute, body) in enumerate(recorded)]
+    spark.createDataFrame(rows, "response_id long, run_id long, kind string, request_key string, url string, status int, "
+                                "reason string, fetched_at timestamp, body string").write.parquet(f"{scratch}/api_responses.parquet")
+    spark.createDataFrame([(1, RUN_TS, "CA", 5, 100)], "run_id long, run_ts timestamp, states string, station_limit int, "
+                                                       "obs_limit int").write.parquet(f"{scratch}/crawl_runs.parquet")
+    got = run_dependent_crawl(spark, scratch, 1)
+    assert sorted((r.kind, r.url[len(HOST):], r.status, r.records) for r in got.collect()) == [
+        ("county", "zones/county/CAC001", 200, 1), ("county", "zones/county/CAC002", 404, 0), ("observations", "stations/S0001/observations", 200, 2),
+        ("observations", "stations/S0002/observations", None, 0), ("office", "offices/AHO", 200, 1), ("stations", "stations", 200, 4)]
+    with pytest.raises(ValueError, match="unknown crawl run"):
+        run_dependent_crawl(spark, scratch, 2)
