@@ -25,8 +25,12 @@ def _free(docs: DataFrame, name: str) -> str:
 
 
 def _key(doc_id: str, row) -> Column:
-    """Tells documents apart; a null id equals another one within a structure."""
-    return F.struct(F.col(doc_id).cast("long").alias("id"), row.alias("row"))
+    """Tells documents apart; a null id equals another one within a structure.
+
+    The cast makes the type the same for computed and stored keys, whose fields differ in whether they
+    can be null. Else a join casts the key itself, and grouping by it afterwards shuffles all texts again.
+    """
+    return F.struct(F.col(doc_id).cast("long").alias("id"), row.alias("row")).cast("struct<id: bigint, row: bigint>")
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
