@@ -106,3 +106,13 @@ def test_report_of_a_crawl_that_replays_a_run(spark, scratch):
         ("observations", "stations/S0002/observations", None, 0), ("office", "offices/AHO", 200, 1), ("stations", "stations", 200, 4)]
     with pytest.raises(ValueError, match="unknown crawl run"):
         run_dependent_crawl(spark, scratch, 2)
+
+
+def test_recorded_day_whose_station_list_was_asked_for_other_states(spark, scratch):
+    rows = [(i, 1, "any", str(i), HOST + url, 200, "", RUN_TS, json.dumps(body)) for i, (url, body) in enumerate(ANSWERS.items())]
+    spark.createDataFrame(rows, "response_id long, run_id long, kind string, request_key string, url string, status int, "
+                                "reason string, fetched_at timestamp, body string").write.parquet(f"{scratch}/api_responses.parquet")
+    spark.createDataFrame([(1, RUN_TS, "ca, nv", 200, 500)], "run_id long, run_ts timestamp, states string, station_limit int, "
+                                                            "obs_limit int").write.parquet(f"{scratch}/crawl_runs.parquet")
+    got = {r.entity: (r.records, r.rejected) for r in crawl_recorded_day(spark, scratch, 1).collect()}
+    assert got == {"station": (4, 0), "county": (1, 1), "office": (1, 0), "observation": (2, 0)}
