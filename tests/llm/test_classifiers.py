@@ -3,9 +3,10 @@
 import random
 import zlib
 
-import pytest
+import numpy as np
 
 from stationlake.llm import quality, toxicity
+from stationlake.llm.samples import fit_in_groups
 
 WORDS = [f"{a}{b}" for a in ("lan", "mer", "tol", "ves", "rin", "dor") for b in ("a", "en", "ish", "or", "um", "ette", "ing")]
 
@@ -55,3 +56,13 @@ def test_quality_of_held_out_texts(spark):
     _check(quality.score(docs, labels).collect(), labels, "quality", docs.count())
     assert quality.score(docs.limit(0), labels).count() == 0
     assert quality.score(docs, labels.limit(0)).where("predicted = 0").count() == 0
+
+
+def test_every_labelled_row_takes_part_in_a_fit(spark):
+    rows = [(i, int(i % 50 != 0), [float(i)]) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, label int, features array<double>")
+    mean = fit_in_groups(table, lambda ones, zeros, totals: [1.0, ones.sum(), len(ones), len(zeros), *totals], size=500, rarest=20)
+    good = [i for i, label, _ in rows if label]
+    assert np.allclose(mean[[1, 2, 4, 5]], [sum(good) / 6, len(good) / 6, 2940, 60])  # six groups
+    assert mean[3] == 20  # rare rows are repeated, so that each group has enough
+    assert fit_in_groups(table.where("label = 1"), lambda *_: [1.0]) is None
