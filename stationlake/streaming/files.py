@@ -1,6 +1,6 @@
 """Structured Streaming over landed observation files.
 
-The landing folder is read as a file stream, one file per micro-batch, and each
+The landing folder is read as a file stream, one file (or all parts of one) per micro-batch, and each
 batch is handled in ``foreachBatch``. Progress (which files were committed) lives
 in the stream's checkpoint; every batch writes its output keyed by batch id with
 partition overwrite, so a batch replayed after a failure replaces its own output
@@ -32,12 +32,15 @@ OBSERVATION_LANDING_COLUMNS = ["source_file", "timestamp", "station", "elevation
 
 def landed_file_stream(spark: SparkSession, path: str, columns: list[str] = OBSERVATION_LANDING_COLUMNS,
                        files_per_batch: int = 1) -> DataFrame:
-    """A stream of landed CSV files (oldest first), ``files_per_batch`` files per micro-batch."""
+    """A stream of landed CSV files (oldest first), ``files_per_batch`` files per micro-batch.
+
+    The stream lists many files ahead; a multiple of the batch keeps each batch whole there.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     opts = dict(CSV_READ_OPTIONS, header="true")
     return (spark.readStream.options(**opts).schema(schema)
             .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
-            .csv(path))
+            .option("maxCachedFiles", 100 * files_per_batch).csv(path))
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -59,20 +62,33 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def watermark_before(state: DataFrame | None, batch_id: int, delay_hours: float):
-    """Latest event time of batches before ``batch_id`` minus the delay; None before any event.
+class EventClock:
+    """The latest event time of the batches written to ``path``, kept up to date from batch to batch.
 
-    Batch outputs carry the event times they were built from. Rows a batch dropped
-    as late lie below the running maximum, and a suppressed repeat has the event
-    time of its emitted copy, so the maximum over the outputs is the maximum over
-    everything earlier batches read.
+    Batch outputs carry the event times they were built from as ``max_event``. Rows a batch dropped
+    as late lie below the running maximum, and a suppressed repeat has the event time of its emitted
+    copy, so the maximum over the outputs is the maximum over everything earlier batches read. It is
+    read from the committed outputs once, on the first batch a run handles (so a batch replayed
+    after a restart sees only earlier batches); later it comes with each write.
     """
-    if state is None:
-        return None
-    latest = state.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
-    if latest is None:
-        return None
-    return latest - dt.timedelta(hours=delay_hours)
+
+    def __init__(self, path: str, delay_hours: float):
+        self.path, self.delay = path, dt.timedelta(hours=delay_hours)
+        self.latest, self.started = None, False
+
+    def watermark(self, spark: SparkSession, batch_id: int):
+        """Latest event time of batches before ``batch_id`` minus the delay; None before any event."""
+        if not self.started:
+            state = _read_or_none(spark, self.path)
+            if state is not None:
+                self.latest = state.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+            self.started = True
+        return None if self.latest is None else self.latest - self.delay
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        seen = Observation(f"batch_{batch_id}")
+        _write_batch(df.observe(seen, F.max("max_event").alias("m")), self.path, batch_id)
+        self.latest = max((t for t in (self.latest, seen.get.get("m")) if t is not None), default=None)
 
 
 def with_event_time(batch: DataFrame) -> DataFrame:
@@ -82,31 +98,18 @@ def with_event_time(batch: DataFrame) -> DataFrame:
 def hourly_temperature_handler(state_dir: str, delay_hours: float = 6) -> Callable[[DataFrame, int], None]:
     """Batch handler keeping per-batch partial hourly sums of the rows within the watermark.
 
-    The latest event time seen so far is held between batches; it is read from
-    the committed outputs once, on the first batch a run handles (so a batch
-    replayed after a restart sees only earlier batches). Each batch then runs a
-    single job: its write, which also reports the batch's latest event time.
+    Each batch runs a single job: its write, which also reports the batch's latest event time.
     """
-    latest = {}
+    clock = EventClock(f"{state_dir}/partials", delay_hours)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if "value" not in latest:
-            state = _read_or_none(spark, f"{state_dir}/partials")
-            latest["value"] = (None if state is None else
-                               state.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0])
-        mark = None if latest["value"] is None else latest["value"] - dt.timedelta(hours=delay_hours)
+        mark = clock.watermark(batch.sparkSession, batch_id)
         events = with_event_time(batch)
         kept = events if mark is None else events.where(F.col("_event") >= F.lit(mark))
         projected = project_observation(kept, keep=["_event"])
-        partial = (projected.groupBy("stationId", F.date_trunc("hour", "_event").alias("window_start"))
-                   .agg(F.count("*").alias("readings"), F.sum("tempInDegC").alias("temp_sum"),
-                        F.count("tempInDegC").alias("temp_n"), F.max("_event").alias("max_event")))
-        seen = Observation(f"hourly_batch_{batch_id}")
-        _write_batch(partial.observe(seen, F.max("max_event").alias("m")), f"{state_dir}/partials", batch_id)
-        batch_max = seen.get.get("m")
-        if batch_max is not None and (latest["value"] is None or batch_max > latest["value"]):
-            latest["value"] = batch_max
+        clock.write(projected.groupBy("stationId", F.date_trunc("hour", "_event").alias("window_start"))
+                    .agg(F.count("*").alias("readings"), F.sum("tempInDegC").alias("temp_sum"),
+                         F.count("tempInDegC").alias("temp_n"), F.max("_event").alias("max_event")), batch_id)
 
     return handle
 
@@ -129,11 +132,12 @@ def dedupe_handler(state_dir: str, delay_hours: float = 48,
     are only consulted back to the watermark, which bounds the state read.
     """
     key = [c for c in columns if c not in ("ingestionDatetime", "source_file")]
+    clock = EventClock(f"{state_dir}/emitted", delay_hours)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        emitted = _read_or_none(spark, f"{state_dir}/emitted")
-        mark = watermark_before(emitted, batch_id, delay_hours)
+        emitted = _read_or_none(spark, clock.path)
+        mark = clock.watermark(spark, batch_id)
         events = with_event_time(batch)
         kept = events if mark is None else events.where(F.col("_event") >= F.lit(mark))
         order = F.struct(F.col("ingestionDatetime").isNull(), "ingestionDatetime", "source_file", "_event")
@@ -149,7 +153,7 @@ def dedupe_handler(state_dir: str, delay_hours: float = 48,
                 cond = term if cond is None else cond & term
             first = (first.alias("n").join(earlier.select(*key).alias("e"), cond, "left_anti")
                      .select(*[F.col(f"n.`{c}`").alias(c) for c in first.columns]))
-        _write_batch(first.select(*columns, F.col("_event").alias("max_event")), f"{state_dir}/emitted", batch_id)
+        clock.write(first.select(*columns, F.col("_event").alias("max_event")), batch_id)
 
     return handle
 
