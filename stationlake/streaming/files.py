@@ -167,12 +167,16 @@ def incremental_load_handler(table: str, table_path: str | None = None) -> Calla
     """Batch handler appending a file's new observations to the curated table.
 
     The append skips rows already in the table (apart from ingestion time), so a
-    replayed batch adds nothing twice.
+    replayed batch adds nothing twice. A file is decoded once and kept while it is compared and loaded.
     """
     from stationlake.plans.curation import append_new_observations
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new_observations(project_observation(batch), table, table_path)
+        observations = project_observation(batch).persist()
+        try:
+            append_new_observations(observations, table, table_path)
+        finally:
+            observations.unpersist()
 
     return handle
 
