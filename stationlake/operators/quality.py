@@ -119,10 +119,15 @@ def condition(text) -> F.Column:
 
 
 def condition_counts(landing: DataFrame) -> DataFrame:
-    """Daily counts of reported conditions over distinct landed rows with a parsable time."""
-    rows = landing.distinct().select(utc_day(parse_iso_utc("timestamp")).alias("day"),
-                                     condition("textDescription").alias("condition"))
-    return rows.where(F.col("day").isNotNull()).groupBy("day", "condition").agg(F.count("*").alias("rows"))
+    """Daily counts of reported conditions over distinct landed rows with a parsable time.
+
+    Rows are told apart by a digest of all their columns, which takes far less memory than the rows.
+    Few repeat, so they are dealt out by it first and not collapsed where they are read.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    rows = landing.select(utc_day(parse_iso_utc("timestamp")).alias("day"), condition("textDescription").alias("condition"),
+                          digest.alias("digest")).where(F.col("day").isNotNull())
+    return rows.repartition("digest").distinct().groupBy("day", "condition").agg(F.count("*").alias("rows"))
 
 
 def repair_literal_cells(landing: DataFrame, column: str = "temperature") -> DataFrame:
