@@ -134,3 +134,9 @@ def test_empty_table(docs):
     assert exact_dedup.exact_duplicates(none).count() == 0
     assert repeats.remove_repeats(none, 400).count() == 0
     assert simhash.near_duplicates(none, 4, 4).count() == 0
+
+
+def test_frequent_words_are_those_of_all_texts(spark):
+    rows = [(i, "start" + f" w{i}" * 3 + " common" * (i % 2)) for i in range(3000)] + [(3000, "x" + " once" * 4000)]
+    found = token_counts.frequent_words(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), (), 3)
+    assert found == [" once", "start", " common"]
