@@ -19,6 +19,9 @@ log = logging.getLogger("stationlake")
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Day partitions that one task writes side by side.
+OPEN_DAYS = 100
+
 LOAD_MODES = ("overwrite", "append")
 
 
@@ -45,11 +48,20 @@ def land_append(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
 
 
 def land_days(df: DataFrame, path: str, day: str = "day", skip_empty: bool = True) -> bool:
-    """Land rows as one CSV partition per ``yyyyMMdd`` day, replacing only the days written."""
+    """Land rows as one CSV partition per ``yyyyMMdd`` day, replacing only the days written.
+
+    Tasks keep the files of up to ``OPEN_DAYS`` days open, so that they need not sort their rows by day.
+    """
     if skip_empty and not has_rows(df):
         return False
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**CSV_WRITE_OPTIONS).partitionBy(day).csv(path))
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, OPEN_DAYS)
+    try:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .options(**CSV_WRITE_OPTIONS).partitionBy(day).csv(path))
+    finally:
+        conf.set(setting, before)
     return True
 
 

@@ -187,3 +187,12 @@ def test_overwritten_table_lies_in_the_shared_folder(spark):
     details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
     assert shared_dir(spark).removeprefix("file:") in details["Location"]
     assert [r.a for r in spark.table(name).collect()] == [2]
+
+
+def test_landing_days_does_not_sort_rows_by_day(spark, scratch):
+    rows = spark.range(40, numPartitions=1).selectExpr("cast(id AS string) AS id", "cast(20260301 + id % 2 AS string) AS day")
+    land_days(rows, f"{scratch}/days")
+    for day in (0, 1):
+        landed = spark.read.option("header", True).csv(f"{scratch}/days/day={20260301 + day}").collect()
+        assert [int(r.id) for r in landed] == list(range(day, 40, 2))
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
