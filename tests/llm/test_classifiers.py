@@ -66,3 +66,17 @@ def test_every_labelled_row_takes_part_in_a_fit(spark):
     assert np.allclose(mean[[1, 2, 4, 5]], [sum(good) / 6, len(good) / 6, 2940, 60])  # six groups
     assert mean[3] == 20  # rare rows are repeated, so that each group has enough
     assert fit_in_groups(table.where("label = 1"), lambda *_: [1.0]) is None
+
+
+def test_only_terms_common_in_toxic_texts_are_counted(spark):
+    rows = [("grumblefink here", 1), ("grumblefink there", 1), ("grumblefink garden", 0), ("quiet garden", 0), ("there", 0)]
+    found = toxicity.count_terms(spark.createDataFrame(rows, "text string, label int"), 2)
+    assert {(r.term, r.toxic, r.clean) for r in found.collect()} == {(t, 2, 1) for t in ("grumblefink", "grum", "grumb", "grumbl", "grumblef")}
+
+
+def test_labels_are_joined_alike_at_every_size(spark):
+    docs, labels = _tables(spark, "toxic", lambda words, draw: words)
+    found = toxicity.labelled_texts(docs, labels)
+    assert "SortMergeJoin" in found._jdf.queryExecution().toString()
+    known = {i: label for i, label in labels.collect() if i is not None and label is not None and zlib.crc32(str(i).encode()) % 5}
+    assert sorted((r.doc_id, r.text, r.label) for r in found.collect()) == sorted((d.doc_id, d.text, known[d.doc_id]) for d in docs.collect() if d.doc_id in known)
