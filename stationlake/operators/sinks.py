@@ -7,6 +7,7 @@ Every writer skips empty input so earlier output survives a run with no records.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,21 +48,25 @@ def land_append(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
     return True
 
 
-def land_days(df: DataFrame, path: str, day: str = "day", skip_empty: bool = True) -> bool:
-    """Land rows as one CSV partition per ``yyyyMMdd`` day, replacing only the days written.
+@contextmanager
+def open_partitions(spark: SparkSession, most: int):
+    """Within it, a task writes up to ``most`` partitions side by side, and need not sort its rows by partition."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
-    Tasks keep the files of up to ``OPEN_DAYS`` days open, so that they need not sort their rows by day.
-    """
+
+def land_days(df: DataFrame, path: str, day: str = "day", skip_empty: bool = True) -> bool:
+    """Land rows as one CSV partition per ``yyyyMMdd`` day, replacing only the days written."""
     if skip_empty and not has_rows(df):
         return False
-    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    before = conf.get(setting)
-    conf.set(setting, OPEN_DAYS)
-    try:
+    with open_partitions(df.sparkSession, OPEN_DAYS):
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .options(**CSV_WRITE_OPTIONS).partitionBy(day).csv(path))
-    finally:
-        conf.set(setting, before)
     return True
 
 
